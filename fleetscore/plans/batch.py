@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscore.functions.expressions import band_order, decode_hours, parse_number
-from fleetscore.operators import metrics
+from fleetscore.functions.expressions import band_order, decode_hours, parse_number, pct, round_half_even
+from fleetscore.operators import anomaly, carriers, insights, landing, metrics, ml, quality, ranking, selection, stats
 from fleetscore.operators.clean import clean_columns
 from fleetscore.operators.features import (
     cost_per_kg,
@@ -26,15 +26,18 @@ from fleetscore.operators.features import (
     time_gap as time_gap_expr,
     weight_band as weight_band_expr,
 )
-from fleetscore.plans.common import clean_records, feature_rows, raw_deliveries
+from fleetscore.plans.common import clean_records, clean_uploads, feature_rows, raw_deliveries
 from fleetscore.schema import (
     CATEGORY_COLUMNS,
     DISTANCE_BANDS,
     HOUR_COLUMNS,
+    LANDING_COLUMNS,
     NUMERIC_COLUMNS,
     RATING_BANDS,
+    SOURCE_COLUMNS,
     WEIGHT_BANDS,
 )
+from fleetscore.sources.readers import read_carriers, read_saved_views
 from fleetscore.session import results_dir
 
 # ---------------------------------------------------------------- cleaning
@@ -198,3 +201,327 @@ def all_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's twelve-measure scorecards for five dimensions, means unrounded."""
     return metrics.report_scorecards(clean_records(spark, data_dir))
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def dq_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows, source columns and final rows."""
+    return quality.shape(raw_deliveries(spark, data_dir))
+
+
+def dq_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows repeating an earlier row in all fifteen source columns."""
+    return quality.duplicate_rows(raw_deliveries(spark, data_dir))
+
+
+def dq_missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null or missing-token cells in the fifteen source columns."""
+    return quality.missing_cells(raw_deliveries(spark, data_dir))
+
+
+def dq_hours_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded hours outside 0 to 72, per duration column."""
+    return quality.hours_range(clean_records(spark, data_dir))
+
+
+def dq_non_positive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed cost, distance and weight at or below zero."""
+    return quality.non_positive(clean_records(spark, data_dir))
+
+
+def dq_rating_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings missing or outside 1 to 5."""
+    return quality.rating_range(clean_records(spark, data_dir))
+
+
+def dq_id_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows beyond the number of distinct parsed delivery ids."""
+    return quality.id_surplus(clean_records(spark, data_dir))
+
+
+def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the audit table (twelve checks and a verdict) and return it."""
+    path = results_dir(spark, "dq_report")
+    quality.audit_report(raw_deliveries(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, columns, duplicates, missing cells and label cardinalities."""
+    return quality.dataset_profile(raw_deliveries(spark, data_dir))
+
+
+# ---------------------------------------------------------------- distributions
+
+
+def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and share per cleaned status, ranked by count."""
+    return ranking.value_distribution(clean_records(spark, data_dir), "delivery_status")
+
+
+def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and share per non-null rating value."""
+    return ranking.value_distribution(
+        clean_records(spark, data_dir), "delivery_rating", position=False, skip_null=True
+    )
+
+
+def rating_high_low(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings >= 4 and <= 2 as counts and shares of all rows."""
+    return ranking.rating_high_low(clean_records(spark, data_dir))
+
+
+def rating_by_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating per performance category."""
+    return (
+        feature_rows(spark, data_dir)
+        .groupBy("performance_category")
+        .agg(F.avg("delivery_rating").alias("avg_rating"), F.count(F.lit(1)).alias("deliveries"))
+    )
+
+
+def partner_mode_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean cost per observed partner and mode pair."""
+    return (
+        clean_records(spark, data_dir)
+        .groupBy("delivery_partner", "delivery_mode")
+        .agg(F.avg("delivery_cost").alias("avg_cost"), F.count(F.lit(1)).alias("deliveries"))
+    )
+
+
+def partner_mode_cost_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partners down, modes across, mean cost in the cells (absent pairs null).
+
+    The mode values are listed by a small distinct query first so the pivot
+    needs no discovery pass of its own.
+    """
+    clean = clean_records(spark, data_dir)
+    modes = [r[0] for r in clean.select("delivery_mode").distinct().orderBy("delivery_mode").collect()]
+    return clean.groupBy("delivery_partner").pivot("delivery_mode", modes).agg(F.avg("delivery_cost"))
+
+
+def cost_distance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares line of cost against distance per delivery mode."""
+    return stats.least_squares(clean_records(spark, data_dir), "delivery_mode", "distance_km", "delivery_cost")
+
+
+def cost_distance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded sample of min(2000, n) (distance, cost, mode) rows."""
+    return stats.seeded_sample(
+        feature_rows(spark, data_dir), ["distance_km", "delivery_cost", "delivery_mode"]
+    )
+
+
+def approx_delivery_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 of actual hours per partner."""
+    return stats.approx_quantiles(
+        clean_records(spark, data_dir), ["delivery_partner"], "delivery_time_hours",
+        [0.5, 0.9, 0.99], ["p50", "p90", "p99"],
+    )
+
+
+def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles and p99 of cost per mode and region."""
+    return stats.approx_quantiles(
+        clean_records(spark, data_dir), ["delivery_mode", "region"], "delivery_cost",
+        [0.25, 0.5, 0.75, 0.99], ["p25", "p50", "p75", "p99"],
+    )
+
+
+def approx_distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct ids and id surplus per partner."""
+    return stats.approx_distinct_ids(clean_records(spark, data_dir))
+
+
+# ---------------------------------------------------------------- rankings
+
+
+def ranked_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scorecards ordered by the fifteen measure-direction pairs."""
+    return ranking.ranked_scorecards(metrics.all_scorecards(clean_records(spark, data_dir)))
+
+
+def dimension_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twelve best and worst members."""
+    return ranking.dimension_extremes(metrics.all_scorecards(clean_records(spark, data_dir)))
+
+
+def performance_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best-minus-worst spreads of partner on-time, partner cost and region delay."""
+    sc = metrics.all_scorecards(clean_records(spark, data_dir), ("delivery_partner", "region"))
+    return ranking.performance_spreads(sc)
+
+
+def network_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region and partner values beside the network values."""
+    clean = clean_records(spark, data_dir)
+    sc = metrics.all_scorecards(clean, ("delivery_partner", "region"))
+    partials = metrics.network_partials(clean)
+    network = partials.select(
+        *metrics.kpi_projection(),
+        round_half_even(pct("_k_delayed_flag", "_n"), 1).alias("delayed_flag_pct"),
+    )
+    return ranking.network_comparison(sc, network)
+
+
+def weather_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather conditions tiered by delay rate."""
+    return ranking.weather_severity(metrics.scorecard(clean_records(spark, data_dir), "weather_condition"))
+
+
+def kpi_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time status pill and absolute mean time gap with its direction."""
+    return ranking.kpi_status(metrics.network_kpis(clean_records(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- insights
+
+
+def _facts(spark: SparkSession, data_dir: str, round_means: bool = True) -> DataFrame:
+    return insights.facts(clean_records(spark, data_dir), round_means)
+
+
+def executive_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five key findings."""
+    return insights.executive_findings(_facts(spark, data_dir))
+
+
+def headline_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first three findings."""
+    return insights.headline_findings(_facts(spark, data_dir))
+
+
+def executive_risks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three operational risks."""
+    return insights.executive_risks(_facts(spark, data_dir))
+
+
+def executive_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three opportunities (dashboard variant)."""
+    return insights.executive_opportunities(_facts(spark, data_dir))
+
+
+def recommended_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five recommended actions (dashboard variant)."""
+    return insights.recommended_actions(_facts(spark, data_dir))
+
+
+def risk_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five risk cards."""
+    return insights.risk_register(_facts(spark, data_dir))
+
+
+def opportunity_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four opportunity cards (dashboard variant)."""
+    return insights.opportunity_register(_facts(spark, data_dir))
+
+
+def report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts of the report's summary, picks on unrounded means."""
+    return insights.report_summary(_facts(spark, data_dir, round_means=False))
+
+
+def kpi_display(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven labelled KPIs as display text."""
+    return insights.kpi_display(metrics.network_kpis(clean_records(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- selections
+
+
+def display_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned values of the seven filter columns with their display labels."""
+    return selection.display_labels(clean_records(spark, data_dir))
+
+
+def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Selectable labels per filter dimension."""
+    return selection.filter_options(clean_records(spark, data_dir))
+
+
+def filtered_deliveries(spark: SparkSession, data_dir: str, selection_dict=None) -> DataFrame:
+    """Feature rows matching a selection (default: no filter)."""
+    cols = [c for c in feature_rows(spark, data_dir).columns if c not in LANDING_COLUMNS]
+    return selection.filter_deliveries(feature_rows(spark, data_dir), selection_dict).select(*cols)
+
+
+def saved_view_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows each saved view keeps."""
+    return selection.saved_view_deliveries(clean_records(spark, data_dir), read_saved_views(spark, data_dir))
+
+
+def saved_view_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen KPIs for every saved view."""
+    return selection.saved_view_kpis(clean_records(spark, data_dir), read_saved_views(spark, data_dir))
+
+
+def saved_view_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partner scorecards for every saved view."""
+    return selection.saved_view_scorecards(clean_records(spark, data_dir), read_saved_views(spark, data_dir))
+
+
+# ---------------------------------------------------------------- landing zone
+
+
+def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, late rows and worst lag per landing file."""
+    return landing.arrival_lag_profile(raw_deliveries(spark, data_dir))
+
+
+def replayed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Originals that landed again later, per original file."""
+    return landing.replayed_rows(raw_deliveries(spark, data_dir))
+
+
+def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily volume, status rates and cost by recorded day."""
+    return landing.daily_kpis(clean_records(spark, data_dir))
+
+
+def union_source_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """KPIs for landed files, manual uploads and both together."""
+    landed = clean_records(spark, data_dir).select(*SOURCE_COLUMNS).withColumn("source", F.lit("landed"))
+    manual = clean_uploads(spark, data_dir).select(*SOURCE_COLUMNS).withColumn("source", F.lit("manual"))
+    both = landed.unionByName(manual).withColumn("all", F.lit("all"))
+    return (
+        metrics.stack_dimensions(both, ("source", "all"))
+        .groupBy(F.col("dim_value").alias("source"))
+        .agg(*metrics.partial_measures())
+        .select("source", *metrics.kpi_projection())
+    )
+
+
+def ingest_manual_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalise upload headers, clean the values, append them to the clean
+    table (as its ``source=manual`` part; a rerun replaces that part) and
+    return the cleaned uploads."""
+    path = results_dir(spark, "clean_deliveries/source=manual")
+    clean_uploads(spark, data_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def carrier_sla_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active carriers' on-time rate against their contracted target."""
+    partners = metrics.scorecard(clean_records(spark, data_dir), "delivery_partner")
+    return carriers.carrier_sla(partners, read_carriers(spark, data_dir))
+
+
+# ---------------------------------------------------------------- anomalies and models
+
+
+def cost_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries whose cost per km or time gap is far outside their peer group's."""
+    return anomaly.cost_anomaly_flags(feature_rows(spark, data_dir))
+
+
+def delay_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of being flagged delayed for every delivery, from a model
+    trained on a seeded 80% of the rows."""
+    return ml.delay_risk_scores(feature_rows(spark, data_dir))
+
+
+def delivery_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """K-means segments of deliveries with sizes and centres."""
+    return ml.delivery_segments(feature_rows(spark, data_dir))
