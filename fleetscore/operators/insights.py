@@ -40,16 +40,26 @@ def _pick(dimension: str, measure: str, direction: str) -> Column:
     return best
 
 
-def facts(clean: DataFrame, round_means: bool = True) -> DataFrame:
-    """One row: network KPIs, the flag-based delay share, rating shares and the
-    picks E1..E12 (each a struct of member, value and a few of its measures).
-    No row for empty input."""
-    partials = (
-        metrics.stack_dimensions(clean.withColumn(NETWORK, F.lit("all")), (NETWORK, *FACT_DIMENSIONS))
+def fact_partials(clean: DataFrame, dimensions=FACT_DIMENSIONS) -> DataFrame:
+    """Partial measures per (dimension, dim_value) for the network slice and the
+    fact dimensions, from one scan and one exchange."""
+    return (
+        metrics.stack_dimensions(clean.withColumn(NETWORK, F.lit("all")), (NETWORK, *dimensions))
         .where(F.col("dim_value").isNotNull())
         .groupBy("dimension", "dim_value")
         .agg(*metrics.partial_measures())
     )
+
+
+def facts(clean: DataFrame, round_means: bool = True) -> DataFrame:
+    """One row: network KPIs, the flag-based delay share, rating shares and the
+    picks E1..E12 (each a struct of member, value and a few of its measures).
+    No row for empty input."""
+    return facts_from_partials(fact_partials(clean), round_means)
+
+
+def facts_from_partials(partials: DataFrame, round_means: bool = True) -> DataFrame:
+    """The facts row from partial measures that include the network slice."""
     n = F.col("_n")
     sc = partials.select(
         "dimension",

@@ -213,6 +213,11 @@ def value_distribution(df: DataFrame, column: str, position: bool = True, skip_n
     """
     base = df.where(F.col(column).isNotNull()) if skip_null else df
     counts = base.groupBy(column).agg(F.count(F.lit(1)).alias("deliveries"))
+    return shares(counts, column, position)
+
+
+def shares(counts: DataFrame, column: str, position: bool = True) -> DataFrame:
+    """Percent share of each value's ``deliveries``; optionally its rank by count."""
     total = counts.agg(F.sum("deliveries")).scalar()
     out = counts.withColumn("share_pct", pct(F.col("deliveries"), total))
     if position:

@@ -26,6 +26,7 @@ from fleetscore.operators.features import (
     time_gap as time_gap_expr,
     weight_band as weight_band_expr,
 )
+from fleetscore.plans import report
 from fleetscore.plans.common import clean_records, clean_uploads, feature_rows, raw_deliveries
 from fleetscore.schema import (
     CATEGORY_COLUMNS,
@@ -525,3 +526,71 @@ def delay_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """K-means segments of deliveries with sizes and centres."""
     return ml.delivery_segments(feature_rows(spark, data_dir))
+
+
+# ---------------------------------------------------------------- report and pages
+
+
+def _view_choice(spark: SparkSession, data_dir: str, view_id: int | None = None):
+    """The selection of a saved view (the lowest view id by default); one small row."""
+    views = read_saved_views(spark, data_dir)
+    if view_id is not None:
+        views = views.where(F.col("view_id") == view_id)
+    row = views.orderBy("view_id").first()
+    return selection.view_selection(row) if row is not None else None
+
+
+def dashboard_overview(spark: SparkSession, data_dir: str, view_id: int | None = None) -> DataFrame:
+    """Command-centre page for a saved view, as (part, payload) rows."""
+    return report.as_long_table(report.overview_page(clean_records(spark, data_dir), _view_choice(spark, data_dir, view_id)))
+
+
+def dashboard_service(spark: SparkSession, data_dir: str, view_id: int | None = None) -> DataFrame:
+    """Service page for a saved view, as (part, payload) rows."""
+    return report.as_long_table(report.service_page(clean_records(spark, data_dir), _view_choice(spark, data_dir, view_id)))
+
+
+def dashboard_cost(spark: SparkSession, data_dir: str, view_id: int | None = None) -> DataFrame:
+    """Cost page for a saved view, as (part, payload) rows."""
+    return report.as_long_table(report.cost_page(clean_records(spark, data_dir), _view_choice(spark, data_dir, view_id)))
+
+
+def dashboard_ratings(spark: SparkSession, data_dir: str, view_id: int | None = None) -> DataFrame:
+    """Ratings page for a saved view, as (part, payload) rows."""
+    return report.as_long_table(report.ratings_page(clean_records(spark, data_dir), _view_choice(spark, data_dir, view_id)))
+
+
+def dashboard_risk(spark: SparkSession, data_dir: str, view_id: int | None = None) -> DataFrame:
+    """Risk page for a saved view plus the unfiltered audit, as (part, payload) rows."""
+    raw = raw_deliveries(spark, data_dir)
+    return report.as_long_table(report.risk_page(raw, clean_records(spark, data_dir), _view_choice(spark, data_dir, view_id)))
+
+
+def _clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean table, written once and read by every report table."""
+    return ingest_delivery_records(spark, data_dir)
+
+
+def report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every report result table to its own folder; (table_name, row_count).
+
+    Tables are the registered jobs' results (dashboard variants), so each
+    written table holds as many rows as its job returns.
+    """
+    out_dir = results_dir(spark, "report_tables")
+    return report.write_report(
+        spark, raw_deliveries(spark, data_dir), _clean_table(spark, data_dir), out_dir, variant="dashboard"
+    )
+
+
+def executive_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch report (report variants), written table by table and read back
+    as (table_name, payload) rows."""
+    out_dir = results_dir(spark, "executive_report")
+    manifest = report.write_report(
+        spark, raw_deliveries(spark, data_dir), _clean_table(spark, data_dir), out_dir, variant="report"
+    )
+    names = [r["table_name"] for r in manifest.collect()]
+    if not names:
+        return manifest.select(F.col("table_name"), F.lit(None).cast("string").alias("payload"))
+    return report.read_report(spark, out_dir, names)
