@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscore.functions.expressions import pct, round_half_even
+from fleetscore.operators import metrics
 from fleetscore.schema import SOURCE_COLUMNS
 
 LATE_AFTER_HOURS = 24
@@ -75,19 +76,20 @@ def replayed_rows(records: DataFrame) -> DataFrame:
 
 def daily_kpis(clean: DataFrame) -> DataFrame:
     """Per UTC day of recorded_at: volume, status rates, mean cost and rating, total cost."""
-    n = F.count(F.lit(1))
-    status = F.col("delivery_status")
+    n = F.col("_n")
     return (
         clean.where(F.col("recorded_at").isNotNull())
         .groupBy(utc_day("recorded_at").alias("day"))
-        .agg(
+        .agg(*metrics.partial_measures())
+        .select(
+            "day",
             n.alias("deliveries"),
-            round_half_even(pct(F.count_if(status == "delivered"), n), 1).alias("on_time_pct"),
-            round_half_even(pct(F.count_if(status == "delayed"), n), 1).alias("delayed_pct"),
-            round_half_even(pct(F.count_if(status == "failed"), n), 1).alias("failed_pct"),
-            round_half_even(F.avg("delivery_cost"), 2).alias("avg_delivery_cost"),
-            round_half_even(F.avg("delivery_rating"), 2).alias("avg_rating"),
-            F.coalesce(F.sum("delivery_cost"), F.lit(0.0)).alias("total_delivery_cost"),
+            round_half_even(pct("_k_delivered", n), 1).alias("on_time_pct"),
+            round_half_even(pct("_k_delayed_status", n), 1).alias("delayed_pct"),
+            round_half_even(pct("_k_failed", n), 1).alias("failed_pct"),
+            round_half_even(metrics.mean_of("cost"), 2).alias("avg_delivery_cost"),
+            round_half_even(metrics.mean_of("rating"), 2).alias("avg_rating"),
+            metrics.total_cost().alias("total_delivery_cost"),
         )
     )
 

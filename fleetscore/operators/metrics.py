@@ -120,11 +120,19 @@ _COUNTS = {
     "rating_low": lambda: F.col("delivery_rating") <= 2,
 }
 
+# Costs carry cents, so their double sums would depend on summation order and
+# move a mean that sits on a rounding tie. They are also summed exactly as
+# decimals; the double sum is used only where the decimal sum overflows.
+EXACT_SUM = "decimal(38,8)"
+_EXACT = ("cost",)
+
 PARTIAL_COLUMNS = (
     ["_n"]
     + [f"_k_{k}" for k in _COUNTS]
     + [f"_s_{k}" for k in _MEAN_INPUTS]
     + [f"_c_{k}" for k in _MEAN_INPUTS]
+    + [f"_e_{k}" for k in _EXACT]
+    + [f"_x_{k}" for k in _EXACT]
 )
 
 
@@ -135,6 +143,10 @@ def partial_measures() -> list[Column]:
     for k, expr in _MEAN_INPUTS.items():
         aggs.append(F.sum(expr()).alias(f"_s_{k}"))
         aggs.append(F.count(expr()).alias(f"_c_{k}"))
+    for k in _EXACT:
+        exact = _MEAN_INPUTS[k]().try_cast(EXACT_SUM)
+        aggs.append(F.try_sum(exact).alias(f"_e_{k}"))
+        aggs.append(F.count_if(_MEAN_INPUTS[k]().isNotNull() & exact.isNull()).alias(f"_x_{k}"))
     return aggs
 
 
@@ -145,11 +157,35 @@ def merged_measures() -> list[Column]:
     for k in _MEAN_INPUTS:
         aggs.append(F.sum(f"_s_{k}").alias(f"_s_{k}"))
         aggs.append(F.sum(f"_c_{k}").alias(f"_c_{k}"))
+    for k in _EXACT:
+        aggs.append(F.try_sum(f"_e_{k}").alias(f"_e_{k}"))
+        # A partial whose exact sum overflowed counts as overflowed here too.
+        aggs.append(
+            (F.sum(f"_x_{k}") + F.count_if(F.col(f"_e_{k}").isNull() & (F.col(f"_c_{k}") > 0))).alias(f"_x_{k}")
+        )
     return aggs
 
 
+def _sum(k: str) -> Column:
+    """Sum of a measure input: exact where kept exactly and it did not overflow."""
+    if k in _EXACT:
+        exact_ok = (F.col(f"_x_{k}") == 0) & F.col(f"_e_{k}").isNotNull()
+        return F.when(exact_ok, F.col(f"_e_{k}").cast("double")).otherwise(F.col(f"_s_{k}"))
+    return F.col(f"_s_{k}")
+
+
 def _mean(k: str) -> Column:
-    return F.try_divide(F.col(f"_s_{k}"), F.col(f"_c_{k}").cast("double"))
+    return F.try_divide(_sum(k), F.col(f"_c_{k}").cast("double"))
+
+
+def mean_of(k: str) -> Column:
+    """Mean of a measure input (``time``, ``cost``, ``rating`` ...) from partial measures."""
+    return _mean(k)
+
+
+def total_cost() -> Column:
+    """Sum of cost from partial measures, 0 when every cost is missing."""
+    return _total_cost()
 
 
 def _r(x: Column, decimals: int, rounded: bool = True) -> Column:
@@ -157,7 +193,7 @@ def _r(x: Column, decimals: int, rounded: bool = True) -> Column:
 
 
 def _total_cost() -> Column:
-    return F.coalesce(F.col("_s_cost"), F.lit(0.0))
+    return F.coalesce(_sum("cost"), F.lit(0.0))
 
 
 def kpi_projection() -> list[Column]:

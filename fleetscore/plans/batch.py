@@ -288,7 +288,9 @@ def partner_mode_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         clean_records(spark, data_dir)
         .groupBy("delivery_partner", "delivery_mode")
-        .agg(F.avg("delivery_cost").alias("avg_cost"), F.count(F.lit(1)).alias("deliveries"))
+        .agg(*metrics.partial_measures())
+        .select("delivery_partner", "delivery_mode", metrics.mean_of("cost").alias("avg_cost"),
+                F.col("_n").alias("deliveries"))
     )
 
 

@@ -109,8 +109,8 @@ def kpi_select(having: bool = True) -> str:
   {r2('avg(delivery_time_hours)')} AS avg_delivery_time,
   {r2('avg(expected_time_hours)')} AS avg_expected_time,
   {r2('avg(delivery_time_hours - expected_time_hours)')} AS avg_time_gap,
-  {r2('avg(delivery_cost)')} AS avg_delivery_cost,
-  {r2('coalesce(sum(delivery_cost), 0)')} AS total_delivery_cost,
+  {r2('(CAST(sum(CAST(delivery_cost AS DECIMAL(38,8))) AS DOUBLE) / count(delivery_cost))')} AS avg_delivery_cost,
+  {r2('coalesce(CAST(sum(CAST(delivery_cost AS DECIMAL(38,8))) AS DOUBLE), 0)')} AS total_delivery_cost,
   {r2('avg(CASE WHEN distance_km <> 0 THEN delivery_cost / distance_km END)')} AS avg_cost_per_km,
   {r2('avg(CASE WHEN package_weight_kg <> 0 THEN delivery_cost / package_weight_kg END)')} AS avg_cost_per_kg,
   {r2('avg(delivery_rating)')} AS avg_rating"""
@@ -125,8 +125,8 @@ def scorecard_select() -> str:
   count(*) FILTER (WHERE delivery_status = 'failed') AS failed_count,
   {r2('avg(delivery_time_hours)')} AS avg_delivery_time,
   avg(expected_time_hours) AS avg_expected_time,
-  {r2('avg(delivery_cost)')} AS avg_cost,
-  coalesce(sum(delivery_cost), 0) AS total_cost,
+  {r2('(CAST(sum(CAST(delivery_cost AS DECIMAL(38,8))) AS DOUBLE) / count(delivery_cost))')} AS avg_cost,
+  coalesce(CAST(sum(CAST(delivery_cost AS DECIMAL(38,8))) AS DOUBLE), 0) AS total_cost,
   {r2('avg(delivery_rating)')} AS avg_rating,
   {r2('avg(cost_per_km)')} AS avg_cost_per_km,
   {r2('avg(cost_per_kg)')} AS avg_cost_per_kg,
@@ -192,8 +192,8 @@ REPORT_SCORECARD_SQL = (
   count(*) FILTER (WHERE delayed = 'yes') AS delayed,
   count(*) FILTER (WHERE delivery_status = 'failed') AS failed,
   avg(delivery_time_hours) AS avg_time,
-  avg(delivery_cost) AS avg_cost,
-  coalesce(sum(delivery_cost), 0) AS total_cost,
+  (CAST(sum(CAST(delivery_cost AS DECIMAL(38,8))) AS DOUBLE) / count(delivery_cost)) AS avg_cost,
+  coalesce(CAST(sum(CAST(delivery_cost AS DECIMAL(38,8))) AS DOUBLE), 0) AS total_cost,
   avg(delivery_rating) AS avg_rating,
   avg(cost_per_km) AS avg_cpkm,
   {r1(pct("count(*) FILTER (WHERE delivery_status = 'delivered')", 'count(*)'))} AS on_time_pct,
@@ -236,3 +236,352 @@ RATING_BAND_SQL = (
 PERFORMANCE_CATEGORY_SQL = WITH_CLEAN + "SELECT delivery_status, performance_category FROM features"
 
 DELIVERY_FEATURES_SQL = WITH_CLEAN + "SELECT * FROM features"
+
+
+# ------------------------------------------------------------ data quality
+
+_MISSING_ROW = " + ".join(f"CASE WHEN {c} IS NULL OR {c} IN ({_NA_LIST}) THEN 1 ELSE 0 END" for c in SOURCE_COLUMNS)
+
+DQ_SHAPE_SQL = (
+    "SELECT count(*) AS raw_rows, CAST(15 AS INTEGER) AS raw_columns, count(*) AS final_rows FROM delivery_records"
+)
+
+DQ_MISSING_CELLS_SQL = f"SELECT CAST(coalesce(sum({_MISSING_ROW}), 0) AS BIGINT) AS value FROM delivery_records"
+
+DQ_HOURS_RANGE_SQL = (
+    WITH_CLEAN
+    + """SELECT count(*) FILTER (WHERE delivery_time_hours < 0 OR delivery_time_hours > 72) AS actual_out_of_range,
+  count(*) FILTER (WHERE expected_time_hours < 0 OR expected_time_hours > 72) AS expected_out_of_range
+FROM clean"""
+)
+
+DQ_NON_POSITIVE_SQL = (
+    WITH_CLEAN
+    + """SELECT count(*) FILTER (WHERE delivery_cost <= 0) AS cost_non_positive,
+  count(*) FILTER (WHERE distance_km <= 0) AS distance_non_positive,
+  count(*) FILTER (WHERE package_weight_kg <= 0) AS weight_non_positive
+FROM clean"""
+)
+
+DQ_RATING_RANGE_SQL = (
+    WITH_CLEAN
+    + "SELECT count(*) FILTER (WHERE delivery_rating IS NULL OR delivery_rating < 1 OR delivery_rating > 5) AS value FROM clean"
+)
+
+DQ_ID_SURPLUS_SQL = WITH_CLEAN + "SELECT CAST(count(*) - count(DISTINCT delivery_id) AS BIGINT) AS value FROM clean"
+
+_NUMERIC_FLAGS = ",\n  ".join(
+    f"count(*) FILTER (WHERE NOT ({c} IS NULL OR {c} IN ({_NA_LIST})) AND NOT regexp_full_match({_strip(c)}, '{_NUM}')) = 0 AS n_{c}"
+    for c in SOURCE_COLUMNS
+)
+_DEDUP_KEYS = ",\n  ".join(
+    f"CASE WHEN f.n_{c} THEN CAST({_number(c)} AS VARCHAR) WHEN {c} IN ({_NA_LIST}) THEN NULL ELSE {c} END AS k_{c}"
+    for c in SOURCE_COLUMNS
+)
+_DUPLICATES_CTE = f"""flags AS (SELECT {_NUMERIC_FLAGS} FROM delivery_records),
+dedup AS (SELECT {_DEDUP_KEYS} FROM delivery_records, flags f),
+dups AS (SELECT CAST((SELECT count(*) FROM dedup) - (SELECT count(*) FROM (SELECT DISTINCT * FROM dedup)) AS BIGINT) AS value)
+"""
+
+DQ_DUPLICATE_ROWS_SQL = "WITH " + _DUPLICATES_CTE + "SELECT value FROM dups"
+
+_AUDIT_COUNTS = f"""counts AS (SELECT
+  (SELECT count(*) FROM delivery_records) AS raw_rows,
+  (SELECT value FROM dups) AS duplicate_rows,
+  (SELECT CAST(coalesce(sum({_MISSING_ROW}), 0) AS BIGINT) FROM delivery_records) AS missing_cells,
+  (SELECT count(*) FILTER (WHERE delivery_time_hours < 0 OR delivery_time_hours > 72) FROM clean) AS a_hours,
+  (SELECT count(*) FILTER (WHERE expected_time_hours < 0 OR expected_time_hours > 72) FROM clean) AS e_hours,
+  (SELECT count(*) FILTER (WHERE delivery_cost <= 0) FROM clean) AS cost_np,
+  (SELECT count(*) FILTER (WHERE distance_km <= 0) FROM clean) AS dist_np,
+  (SELECT count(*) FILTER (WHERE package_weight_kg <= 0) FROM clean) AS weight_np,
+  (SELECT count(*) FILTER (WHERE delivery_rating IS NULL OR delivery_rating < 1 OR delivery_rating > 5) FROM clean) AS rating_bad,
+  (SELECT count(*) - count(DISTINCT delivery_id) FROM clean) AS id_surplus)
+"""
+
+
+def _status(v: str) -> str:
+    return f"CASE WHEN {v} = 0 THEN 'PASS' ELSE 'WARN' END"
+
+
+DQ_REPORT_SQL = (
+    WITH_CLEAN
+    + ", "
+    + _DUPLICATES_CTE
+    + ", "
+    + _AUDIT_COUNTS
+    + f"""SELECT CAST(ordinal AS INTEGER) AS ordinal, "check", CAST(value AS BIGINT) AS value, status FROM (
+  SELECT 1 AS ordinal, 'raw_rows' AS "check", raw_rows AS value, 'INFO' AS status FROM counts UNION ALL
+  SELECT 2, 'raw_columns', 15, 'INFO' FROM counts UNION ALL
+  SELECT 3, 'duplicate_rows', duplicate_rows, {_status('duplicate_rows')} FROM counts UNION ALL
+  SELECT 4, 'missing_cells', missing_cells, {_status('missing_cells')} FROM counts UNION ALL
+  SELECT 5, 'actual_hours_out_of_range', a_hours, {_status('a_hours')} FROM counts UNION ALL
+  SELECT 6, 'expected_hours_out_of_range', e_hours, {_status('e_hours')} FROM counts UNION ALL
+  SELECT 7, 'cost_non_positive', cost_np, {_status('cost_np')} FROM counts UNION ALL
+  SELECT 8, 'distance_non_positive', dist_np, {_status('dist_np')} FROM counts UNION ALL
+  SELECT 9, 'weight_non_positive', weight_np, {_status('weight_np')} FROM counts UNION ALL
+  SELECT 10, 'rating_out_of_range', rating_bad, {_status('rating_bad')} FROM counts UNION ALL
+  SELECT 11, 'id_surplus', id_surplus, 'INFO' FROM counts UNION ALL
+  SELECT 12, 'final_rows', raw_rows, 'INFO' FROM counts UNION ALL
+  SELECT 13, 'verdict', NULL, CASE WHEN greatest(duplicate_rows, missing_cells, a_hours, e_hours, cost_np, dist_np,
+    weight_np, rating_bad) > 0 THEN 'WARN' ELSE 'PASS' END FROM counts)"""
+)
+
+DATASET_PROFILE_SQL = (
+    WITH_CLEAN
+    + ", "
+    + _DUPLICATES_CTE
+    + f"""SELECT (SELECT count(*) FROM delivery_records) AS rows, CAST(15 AS INTEGER) AS columns,
+  (SELECT value FROM dups) AS duplicate_rows,
+  (SELECT CAST(coalesce(sum({_MISSING_ROW}), 0) AS BIGINT) FROM delivery_records) AS missing_cells,
+  count(DISTINCT delivery_partner) AS partners, count(DISTINCT package_type) AS package_types,
+  count(DISTINCT vehicle_type) AS vehicle_types, count(DISTINCT delivery_mode) AS modes,
+  count(DISTINCT region) AS regions, count(DISTINCT weather_condition) AS weather_conditions
+FROM clean"""
+)
+
+# ------------------------------------------------------------ distributions
+
+STATUS_DISTRIBUTION_SQL = (
+    WITH_CLEAN
+    + """SELECT delivery_status, count(*) AS deliveries,
+  CAST(count(*) AS DOUBLE) / sum(count(*)) OVER () * 100 AS share_pct,
+  CAST(row_number() OVER (ORDER BY count(*) DESC, delivery_status) AS INTEGER) AS position
+FROM clean GROUP BY delivery_status"""
+)
+
+RATING_DISTRIBUTION_SQL = (
+    WITH_CLEAN
+    + """SELECT delivery_rating, count(*) AS deliveries,
+  CAST(count(*) AS DOUBLE) / sum(count(*)) OVER () * 100 AS share_pct
+FROM clean WHERE delivery_rating IS NOT NULL GROUP BY delivery_rating"""
+)
+
+RATING_HIGH_LOW_SQL = (
+    WITH_CLEAN
+    + """SELECT count(*) FILTER (WHERE delivery_rating >= 4) AS high_count,
+  count(*) FILTER (WHERE delivery_rating <= 2) AS low_count,
+  CAST(count(*) FILTER (WHERE delivery_rating >= 4) AS DOUBLE) / count(*) * 100 AS high_pct,
+  CAST(count(*) FILTER (WHERE delivery_rating <= 2) AS DOUBLE) / count(*) * 100 AS low_pct
+FROM clean"""
+)
+
+RATING_BY_PERFORMANCE_SQL = (
+    WITH_CLEAN
+    + "SELECT performance_category, avg(delivery_rating) AS avg_rating, count(*) AS deliveries FROM features GROUP BY 1"
+)
+
+PARTNER_MODE_COST_SQL = (
+    WITH_CLEAN
+    + "SELECT delivery_partner, delivery_mode, (CAST(sum(CAST(delivery_cost AS DECIMAL(38,8))) AS DOUBLE) / count(delivery_cost)) AS avg_cost, count(*) AS deliveries FROM clean GROUP BY 1, 2"
+)
+
+COST_DISTANCE_TREND_SQL = (
+    WITH_CLEAN
+    + """, pairs AS (SELECT delivery_mode,
+    CASE WHEN distance_km IS NOT NULL AND delivery_cost IS NOT NULL THEN distance_km END AS x,
+    CASE WHEN distance_km IS NOT NULL AND delivery_cost IS NOT NULL THEN delivery_cost END AS y FROM clean),
+fit AS (SELECT delivery_mode, count(x) AS points, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
+    corr(x, y) AS r, var_pop(x) AS vx FROM pairs GROUP BY delivery_mode)
+SELECT delivery_mode, points,
+  CASE WHEN points >= 2 AND vx > 0 THEN slope END AS slope,
+  CASE WHEN points >= 2 AND vx > 0 THEN intercept END AS intercept,
+  CASE WHEN points >= 2 AND vx > 0 AND NOT isnan(r) THEN r * r END AS r2
+FROM fit"""
+)
+
+# ------------------------------------------------------------ rankings
+
+_SCORECARDS_CTE = ", " + _stacked(_DIMS8) + f", sc AS (SELECT dimension, dim_value, {scorecard_select()}\nFROM stacked GROUP BY dimension, dim_value)\n"
+
+_PICKS = (
+    ("E1", "delivery_partner", "on_time_pct", "max"),
+    ("E2", "delivery_partner", "on_time_pct", "min"),
+    ("E3", "delivery_partner", "avg_cost", "max"),
+    ("E4", "delivery_partner", "avg_cost", "min"),
+    ("E5", "region", "delayed_pct", "max"),
+    ("E6", "region", "delayed_pct", "min"),
+    ("E7", "region", "on_time_pct", "max"),
+    ("E8", "weather_condition", "delayed_pct", "max"),
+    ("E9", "weather_condition", "delayed_pct", "min"),
+    ("E10", "vehicle_type", "avg_delivery_time", "max"),
+    ("E11", "delivery_mode", "avg_rating", "max"),
+    ("E12", "delivery_mode", "avg_cost", "max"),
+)
+
+DIMENSION_EXTREMES_SQL = (
+    WITH_CLEAN
+    + _SCORECARDS_CTE
+    + ", picks AS ("
+    + "\nUNION ALL\n".join(
+        f"SELECT '{p}' AS pick, '{d}' AS dimension, '{m}' AS measure, '{dirn}' AS direction, dim_value, "
+        f"CAST({m} AS DOUBLE) AS metric_value, row_number() OVER (ORDER BY {m} {'DESC' if dirn == 'max' else 'ASC'}, dim_value) AS rk "
+        f"FROM sc WHERE dimension = '{d}' AND {m} IS NOT NULL"
+        for p, d, m, dirn in _PICKS
+    )
+    + ")\nSELECT pick, dimension, measure, direction, dim_value, metric_value FROM picks WHERE rk = 1"
+)
+
+_ORDERINGS = (
+    ("delivery_partner", "on_time_pct", "asc"),
+    ("delivery_partner", "on_time_pct", "desc"),
+    ("delivery_partner", "avg_delivery_time", "asc"),
+    ("delivery_partner", "avg_cost", "asc"),
+    ("delivery_partner", "avg_cost_per_km", "asc"),
+    ("delivery_partner", "avg_rating", "desc"),
+    ("delivery_partner", "avg_rating", "asc"),
+    ("region", "on_time_pct", "desc"),
+    ("region", "avg_rating", "desc"),
+    ("vehicle_type", "on_time_pct", "desc"),
+    ("vehicle_type", "avg_rating", "desc"),
+    ("weather_condition", "delayed_pct", "desc"),
+    ("delivery_mode", "avg_rating", "desc"),
+    ("delivery_mode", "avg_cost", "desc"),
+    ("package_type", "avg_rating", "desc"),
+)
+
+RANKED_SCORECARDS_SQL = (
+    WITH_CLEAN
+    + _SCORECARDS_CTE
+    + "\nUNION ALL\n".join(
+        f"SELECT '{d}' AS dimension, '{m}' AS measure, '{dirn}' AS direction, dim_value, CAST({m} AS DOUBLE) AS metric_value, "
+        f"CAST(row_number() OVER (ORDER BY {m} {dirn.upper()} NULLS LAST, dim_value) AS INTEGER) AS position "
+        f"FROM sc WHERE dimension = '{d}'"
+        for d, m, dirn in _ORDERINGS
+    )
+)
+
+PERFORMANCE_SPREADS_SQL = (
+    WITH_CLEAN
+    + _SCORECARDS_CTE
+    + """SELECT max(on_time_pct) FILTER (WHERE dimension = 'delivery_partner') - min(on_time_pct) FILTER (WHERE dimension = 'delivery_partner') AS partner_on_time_spread,
+  max(avg_cost) FILTER (WHERE dimension = 'delivery_partner') - min(avg_cost) FILTER (WHERE dimension = 'delivery_partner') AS partner_cost_spread,
+  max(delayed_pct) FILTER (WHERE dimension = 'region') - min(delayed_pct) FILTER (WHERE dimension = 'region') AS region_delay_spread
+FROM sc"""
+)
+
+WEATHER_SEVERITY_SQL = (
+    WITH_CLEAN
+    + f"""SELECT weather_condition, {r1(pct("count(*) FILTER (WHERE delayed = 'yes')", 'count(*)'))} AS delayed_pct,
+  CASE WHEN {r1(pct("count(*) FILTER (WHERE delayed = 'yes')", 'count(*)'))} > 30 THEN 'high'
+       WHEN {r1(pct("count(*) FILTER (WHERE delayed = 'yes')", 'count(*)'))} > 20 THEN 'medium' ELSE 'low' END AS severity
+FROM features GROUP BY weather_condition"""
+)
+
+_FLAG_SHARE = r1(pct("count(*) FILTER (WHERE delayed = 'yes')", "count(*)"))
+_KPIS_CTE = f", kpis AS (SELECT {kpi_select()},\n  {_FLAG_SHARE} AS delayed_flag_pct\nFROM clean HAVING count(*) > 0)\n"
+
+KPI_STATUS_SQL = (
+    WITH_CLEAN
+    + _KPIS_CTE
+    + """SELECT on_time_pct, CASE WHEN on_time_pct >= 70 THEN 'green' ELSE 'amber' END AS on_time_status,
+  CAST(80 AS DOUBLE) AS target_pct, abs(avg_time_gap) AS abs_time_gap,
+  CASE WHEN avg_time_gap < 0 THEN 'early' WHEN avg_time_gap > 0 THEN 'late' WHEN avg_time_gap = 0 THEN 'on time' END AS gap_direction
+FROM kpis"""
+)
+
+NETWORK_COMPARISON_SQL = (
+    WITH_CLEAN
+    + _SCORECARDS_CTE
+    + _KPIS_CTE
+    + """, cmp AS (
+  SELECT 'region_delay_status' AS comparison, s.dim_value, s.delayed_pct AS member_value, k.delayed_pct AS network_value FROM sc s, kpis k WHERE s.dimension = 'region' UNION ALL
+  SELECT 'region_delay_flag', s.dim_value, s.delayed_pct, k.delayed_flag_pct FROM sc s, kpis k WHERE s.dimension = 'region' UNION ALL
+  SELECT 'partner_on_time', s.dim_value, s.on_time_pct, k.on_time_pct FROM sc s, kpis k WHERE s.dimension = 'delivery_partner' UNION ALL
+  SELECT 'partner_cost', s.dim_value, s.avg_cost, k.avg_delivery_cost FROM sc s, kpis k WHERE s.dimension = 'delivery_partner' UNION ALL
+  SELECT 'partner_rating', s.dim_value, s.avg_rating, k.avg_rating FROM sc s, kpis k WHERE s.dimension = 'delivery_partner')
+SELECT comparison, dim_value, CAST(member_value AS DOUBLE) AS member_value, CAST(network_value AS DOUBLE) AS network_value,
+  member_value - network_value AS gap FROM cmp"""
+)
+
+# ------------------------------------------------------------ landing zone and sources
+
+DAILY_KPIS_SQL = (
+    WITH_CLEAN
+    + f"""SELECT CAST(recorded_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS deliveries,
+  {r1(pct("count(*) FILTER (WHERE delivery_status = 'delivered')", 'count(*)'))} AS on_time_pct,
+  {r1(pct("count(*) FILTER (WHERE delivery_status = 'delayed')", 'count(*)'))} AS delayed_pct,
+  {r1(pct("count(*) FILTER (WHERE delivery_status = 'failed')", 'count(*)'))} AS failed_pct,
+  {r2('(CAST(sum(CAST(delivery_cost AS DECIMAL(38,8))) AS DOUBLE) / count(delivery_cost))')} AS avg_delivery_cost, {r2('avg(delivery_rating)')} AS avg_rating,
+  coalesce(CAST(sum(CAST(delivery_cost AS DECIMAL(38,8))) AS DOUBLE), 0) AS total_delivery_cost
+FROM clean WHERE recorded_at IS NOT NULL GROUP BY 1"""
+)
+
+ARRIVAL_LAG_PROFILE_SQL = """SELECT source_file, count(*) AS rows,
+  count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(recorded_at) > 86400000000) AS late_rows,
+  max((epoch_us(received_at) - epoch_us(recorded_at)) / 3600000000.0) AS max_lag_hours,
+  min(received_at) AS first_received, max(received_at) AS last_received
+FROM delivery_records GROUP BY source_file"""
+
+_IDENTITY = ", ".join([*SOURCE_COLUMNS, "recorded_at"])
+
+REPLAYED_ROWS_SQL = f"""WITH ranked AS (
+  SELECT *, min(received_at) OVER (PARTITION BY {_IDENTITY}) AS first_at FROM delivery_records),
+groups AS (
+  SELECT {_IDENTITY}, min(source_file) FILTER (WHERE received_at = first_at) AS original_file,
+    count(*) FILTER (WHERE received_at > first_at) AS copies
+  FROM ranked GROUP BY {_IDENTITY})
+SELECT original_file AS source_file, count(*) AS replayed, sum(copies) AS copies
+FROM groups WHERE copies > 0 GROUP BY original_file"""
+
+INGEST_MANUAL_UPLOADS_SQL = f"WITH clean_uploads AS (\n{CLEAN_UPLOADS_SQL}\n) SELECT * FROM clean_uploads"
+
+UNION_SOURCE_KPIS_SQL = (
+    f"WITH clean AS (\n{CLEAN_RECORDS_SQL}\n), uploads AS (\n{CLEAN_UPLOADS_SQL}\n),\n"
+    + "both_sources AS (SELECT 'landed' AS source, " + ", ".join(SOURCE_COLUMNS) + " FROM clean UNION ALL "
+    + "SELECT 'manual', " + ", ".join(SOURCE_COLUMNS) + " FROM uploads),\n"
+    + "stacked AS (SELECT * FROM both_sources UNION ALL SELECT 'all' AS source, " + ", ".join(SOURCE_COLUMNS)
+    + " FROM both_sources)\n"
+    + f"SELECT source, {kpi_select()}\nFROM stacked GROUP BY source"
+)
+
+FILTERED_DELIVERIES_SQL = WITH_CLEAN + "SELECT * EXCLUDE (source_file, recorded_at, received_at) FROM features"
+
+# ------------------------------------------------------------ saved views
+
+_VIEW_DIMS = (
+    ("partner", "delivery_partner"),
+    ("region", "region"),
+    ("mode", "delivery_mode"),
+    ("vehicle", "vehicle_type"),
+    ("weather", "weather_condition"),
+    ("package", "package_type"),
+    ("status", "delivery_status"),
+)
+_VIEW_NORM = ",\n  ".join(
+    f"CASE WHEN {k}_picks IS NULL THEN NULL ELSE list_filter(list_transform({k}_picks, lambda x: lower({_strip('x')})), lambda x: x IS NOT NULL) END AS {k}_picks"
+    for k, _ in _VIEW_DIMS
+)
+_VIEW_MATCH = " AND ".join(f"(v.{k}_picks IS NULL OR list_contains(v.{k}_picks, c.{col}))" for k, col in _VIEW_DIMS)
+_VIEWS_CTE = f""", views AS (SELECT DISTINCT ON (view_id) view_id,
+  {_VIEW_NORM}
+FROM saved_views),
+matched AS (SELECT v.view_id, c.* FROM features c JOIN views v ON {_VIEW_MATCH})
+"""
+
+SAVED_VIEW_DELIVERIES_SQL = (
+    WITH_CLEAN
+    + _VIEWS_CTE
+    + """SELECT v.view_id, CAST(coalesce(m.n, 0) AS BIGINT) AS matched_rows
+FROM (SELECT DISTINCT view_id FROM saved_views) v LEFT JOIN (SELECT view_id, count(*) AS n FROM matched GROUP BY view_id) m
+  ON v.view_id = m.view_id"""
+)
+
+SAVED_VIEW_KPIS_SQL = WITH_CLEAN + _VIEWS_CTE + f"SELECT view_id, {kpi_select()}\nFROM matched GROUP BY view_id"
+
+SAVED_VIEW_SCORECARDS_SQL = (
+    WITH_CLEAN + _VIEWS_CTE + f"SELECT view_id, delivery_partner, {scorecard_select()}\nFROM matched GROUP BY view_id, delivery_partner"
+)
+
+CARRIER_SLA_SCORECARD_SQL = (
+    WITH_CLEAN
+    + f""", partners AS (SELECT delivery_partner, count(*) AS total_deliveries,
+    {r1(pct("count(*) FILTER (WHERE delivery_status = 'delivered')", 'count(*)'))} AS on_time_pct
+  FROM clean GROUP BY delivery_partner),
+contracts AS (SELECT *, lower({_strip('partner_label')}) AS partner,
+    row_number() OVER (PARTITION BY lower({_strip('partner_label')}) ORDER BY contract_start DESC, carrier_id) AS rk
+  FROM carriers WHERE active)
+SELECT c.carrier_id, c.display_name, CAST(coalesce(p.total_deliveries, 0) AS BIGINT) AS deliveries, p.on_time_pct,
+  c.on_time_target_pct,
+  CASE WHEN p.on_time_pct IS NOT NULL AND c.on_time_target_pct IS NOT NULL THEN p.on_time_pct >= c.on_time_target_pct END AS meets_target
+FROM contracts c LEFT JOIN partners p ON p.delivery_partner = c.partner WHERE c.rk = 1"""
+)

@@ -212,9 +212,10 @@ def cost_page(clean: DataFrame, choice: Mapping | None = None) -> dict[str, Data
         "distance_bands": scorecard_of(partials, "distance_band"),
         "weight_bands": scorecard_of(partials, "weight_band"),
         "cost_distance_sample": stats.seeded_sample(chosen, ["distance_km", "delivery_cost", "delivery_mode"]),
-        "partner_mode_cost": chosen.groupBy("delivery_partner", "delivery_mode").agg(
-            F.avg("delivery_cost").alias("avg_cost"), F.count(F.lit(1)).alias("deliveries")
-        ),
+        "partner_mode_cost": chosen.groupBy("delivery_partner", "delivery_mode")
+        .agg(*metrics.partial_measures())
+        .select("delivery_partner", "delivery_mode", metrics.mean_of("cost").alias("avg_cost"),
+                F.col("_n").alias("deliveries")),
     }
 
 

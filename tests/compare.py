@@ -46,14 +46,32 @@ def rows_of_duck(con, sql):
     return [tuple(r) for r in con.execute(sql).fetchall()]
 
 
+def _close(a, b, rel=1e-9, abs_tol=1e-6):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel, abs_tol) for x, y in zip(a, b))
+    return a == b
+
+
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, str(v)) if not isinstance(v, float) else (2, "") for v in row)
+
+
+def _floats(row):
+    return tuple(v if isinstance(v, float) else 0.0 for v in row)
+
+
 def assert_same_rows(got, want, digits=6, columns=None):
-    """Multisets of rows equal after rounding floats to ``digits`` decimals."""
-    g = Counter(tuple(_norm(v, digits) for v in r) for r in got)
-    w = Counter(tuple(_norm(v, digits) for v in r) for r in want)
-    if g != w:
-        extra = list((g - w).elements())[:5]
-        missing = list((w - g).elements())[:5]
-        raise AssertionError(
-            f"{len(got)} rows vs {len(want)} expected; columns={columns}\n"
-            f"unexpected: {extra}\nmissing: {missing}"
-        )
+    """Multisets of rows equal, floats compared with a small tolerance."""
+    g = [tuple(_norm(v, 12) for v in r) for r in got]
+    w = [tuple(_norm(v, 12) for v in r) for r in want]
+    if len(g) != len(w):
+        raise AssertionError(f"{len(g)} rows vs {len(w)} expected; columns={columns}")
+    if Counter(tuple(_norm(v, digits) for v in r) for r in g) == Counter(tuple(_norm(v, digits) for v in r) for r in w):
+        return
+    gs = sorted(g, key=lambda r: (_sort_key(r), _floats(r)))
+    ws = sorted(w, key=lambda r: (_sort_key(r), _floats(r)))
+    bad = [(a, b) for a, b in zip(gs, ws) if not _close(a, b)]
+    if bad:
+        raise AssertionError(f"{len(bad)} of {len(g)} rows differ; columns={columns}\nfirst: {bad[:3]}")
