@@ -122,3 +122,30 @@ def _by(c: str):
     from pyspark.sql import Window
 
     return Window.partitionBy(c)
+
+
+def read_spreadsheet_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Headered CSV with untidy headers (spreadsheet exports, manual uploads).
+
+    Every field is read as text; headers are normalised before any column is
+    read by name (a collision is an error); source-column fields that are
+    exactly a missing-value token become null; other columns pass through.
+    """
+    from fleetscore.operators.clean import normalize_headers
+
+    df = _read(
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("multiLine", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv,
+        path,
+    )
+    df = normalize_headers(df)
+    require_columns(df)
+    return df.select(
+        *[null_na_tokens(F.col(c)).alias(c) if c in SOURCE_COLUMNS else F.col(c) for c in df.columns]
+    )
