@@ -28,9 +28,24 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The same characters, listed for trim(): tab, newline, vertical tab, form feed,
+# carriage return, space, the four information separators, next line,
+# no-break space, ogham space mark, en quad to hair space, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic space.
+WS_CHARS = (
+    "\t\n\x0b\x0c\r \x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def strip_ws(c: str | Column) -> Column:
-    """Remove leading and trailing white space, Unicode spaces included."""
-    return F.regexp_replace(col(c), OUTER_WS_PATTERN, "")
+    """Remove leading and trailing white space, Unicode spaces included.
+
+    A character-set trim, not a regular expression: it runs per row on every
+    label and number column, so it has to be cheap.
+    """
+    return F.trim(col(c), F.lit(WS_CHARS))
 
 
 def is_na_token(c: str | Column) -> Column:
@@ -56,20 +71,40 @@ def normalize_pick(c: str | Column) -> Column:
     return F.lower(strip_ws(c))
 
 
+def _only(text: Column, allowed: str) -> Column:
+    """True when every character of ``text`` is one of ``allowed``."""
+    return F.translate(text, allowed, "") == ""
+
+
 def decode_hours(c: str | Column) -> Column:
-    """Digits after the final '.' that ends the text, as whole hours; else null."""
-    digits = F.regexp_extract(col(c), HOUR_DIGITS_PATTERN, 1)
-    return F.when(digits != "", digits.try_cast("long"))
+    """Digits after the final '.' that ends the text, as whole hours; else null.
+
+    Equivalent to matching ``HOUR_DIGITS_PATTERN`` but without a regular
+    expression: the text after the last '.' must be a non-empty run of digits.
+    """
+    c = col(c)
+    tail = F.substring_index(c, ".", -1)
+    ok = F.contains(c, F.lit(".")) & (tail != "") & _only(tail, "0123456789")
+    return F.when(ok, tail.try_cast("long"))
+
+
+_NUMBER_CHARS = "0123456789+-.eE"
 
 
 def parse_number(c: str | Column) -> Column:
-    """Plain decimal text as a double; anything else (junk, 'inf', '1,250') is null."""
+    """Plain decimal text as a double; anything else (junk, 'inf', '1,250') is null.
+
+    Equivalent to matching ``PLAIN_NUMBER_PATTERN``: text made only of digits,
+    signs, '.' and 'e' either parses as a plain decimal or not at all, and the
+    character check shuts out what a cast would otherwise accept ('NaN',
+    'Infinity', '1d', hexadecimal).
+    """
     text = strip_ws(col(c))
-    return F.when(text.rlike(PLAIN_NUMBER_PATTERN), text.try_cast("double"))
+    return F.when(_only(text, _NUMBER_CHARS), text.try_cast("double"))
 
 
 def is_plain_number(c: str | Column) -> Column:
-    return strip_ws(col(c)).rlike(PLAIN_NUMBER_PATTERN)
+    return parse_number(c).isNotNull()
 
 
 def round_half_even(x: str | Column, decimals: int) -> Column:

@@ -36,6 +36,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _read(spark.read.parquet, table_path(data_dir, name))
 
 
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer splits than the session's
+    parallelism.
+
+    Parquet splits at row-group boundaries, so a small table written as one
+    row group is read by a single task, and the text cleaning that follows is
+    CPU-bound. Such an input is redistributed round-robin (filters and column
+    pruning still reach the scan). A large input has far more splits than
+    cores and is left untouched: it never pays for this extra exchange.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_delivery_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed delivery records: 15 text source columns plus landing metadata."""
     df = read_table(spark, data_dir, "delivery_records")
@@ -43,7 +59,7 @@ def read_delivery_records(spark: SparkSession, data_dir: str) -> DataFrame:
         require_columns(df)
     except MissingColumnsError as exc:
         raise MissingColumnsError(f"{table_path(data_dir, 'delivery_records')}: {exc}") from exc
-    return df
+    return spread_narrow_scan(df)
 
 
 def read_manual_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,7 @@ def test_all_scorecards_scan_once(spark, sf0001):
     df = batch.all_scorecards(spark, sf0001)
     plan = plan_of(df)
     assert plan.count("FileScan parquet") == 1
+    # One shuffle for the aggregate (a small input may also be spread round-robin).
     assert plan.count("Exchange hashpartitioning") == 1
 
 
