@@ -212,7 +212,11 @@ def audit_counts(raw: DataFrame, numeric: Sequence[str] | None = None) -> DataFr
 
 def audit_report(raw: DataFrame, numeric: Sequence[str] | None = None) -> DataFrame:
     """The twelve ordered checks and a verdict: (ordinal, check, value, status)."""
-    counts = audit_counts(raw, numeric)
+    return report_from_counts(audit_counts(raw, numeric))
+
+
+def report_from_counts(counts: DataFrame) -> DataFrame:
+    """The audit table from the one-row result of :func:`audit_counts`."""
     values = {
         "raw_rows": F.col("raw_rows"),
         "raw_columns": F.lit(len(SOURCE_COLUMNS)).cast("long"),
@@ -247,16 +251,20 @@ def audit_report(raw: DataFrame, numeric: Sequence[str] | None = None) -> DataFr
     return counts.select(F.inline(F.array(*structs, verdict)))
 
 
-def label_cardinalities(raw: DataFrame, dimensions=PROFILE_DIMENSIONS) -> DataFrame:
+def label_cardinalities(df: DataFrame, dimensions=PROFILE_DIMENSIONS, cleaned: bool = False) -> DataFrame:
     """One row: number of distinct cleaned labels per dimension ('nan' counts).
 
     Each row is stacked into (dimension, label) pairs and de-duplicated
-    map-side, so only the few distinct labels per task are shuffled.
+    map-side, so only the few distinct labels per task are shuffled. Pass
+    ``cleaned=True`` for a table whose labels are already clean.
     """
     pairs = F.array(
-        *[F.struct(F.lit(name).alias("dimension"), clean_label(c).alias("label")) for name, c in dimensions]
+        *[
+            F.struct(F.lit(name).alias("dimension"), (F.col(c) if cleaned else clean_label(c)).alias("label"))
+            for name, c in dimensions
+        ]
     )
-    distinct = raw.select(F.inline(pairs)).groupBy("dimension", "label").agg(F.lit(1).alias("one"))
+    distinct = df.select(F.inline(pairs)).groupBy("dimension", "label").agg(F.lit(1).alias("one"))
     per_dim = distinct.groupBy("dimension").agg(F.count(F.lit(1)).alias("n"))
     return per_dim.agg(
         *[F.coalesce(F.max(F.when(F.col("dimension") == name, F.col("n"))), F.lit(0)).cast("long").alias(name)
@@ -268,13 +276,17 @@ def dataset_profile(raw: DataFrame, numeric: Sequence[str] | None = None) -> Dat
     """Rows, source columns, duplicate rows, missing cells and label cardinalities."""
     if numeric is None:
         numeric = numeric_source_columns(raw)
-    counts = audit_counts(raw, numeric).select(
+    return profile_from_counts(audit_counts(raw, numeric), label_cardinalities(raw))
+
+
+def profile_from_counts(audit: DataFrame, labels: DataFrame) -> DataFrame:
+    """The profile row from :func:`audit_counts` and :func:`label_cardinalities`."""
+    counts = audit.select(
         F.col("raw_rows").alias("rows"),
         F.lit(len(SOURCE_COLUMNS)).cast("int").alias("columns"),
         "duplicate_rows",
         "missing_cells",
     )
-    labels = label_cardinalities(raw)
     stacked = counts.unionByName(labels, allowMissingColumns=True)
     out = [
         F.max("rows").cast("long").alias("rows"),

@@ -12,6 +12,7 @@ the deliveries, and executor loss cannot force a recomputation from the scan.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,12 +96,17 @@ def report_scorecard_of(partials: DataFrame, dimension: str) -> DataFrame:
 
 
 def report_tables(raw: DataFrame, clean: DataFrame, partials: DataFrame, variant: str = "report") -> dict[str, DataFrame]:
-    """Every result table of the batch report, keyed by table name."""
+    """Every result table of the batch report, keyed by table name.
+
+    The audit's grouped pass runs once and is checkpointed (one row); the audit
+    table and the profile both read it.
+    """
     facts_rounded = insights.facts_from_partials(partials, round_means=True)
     facts_unrounded = insights.facts_from_partials(partials, round_means=False)
+    audit = quality.audit_counts(raw).checkpoint(eager=True)
     tables = {
-        "dq_report": quality.audit_report(raw),
-        "dataset_profile": quality.dataset_profile(raw),
+        "dq_report": quality.report_from_counts(audit),
+        "dataset_profile": quality.profile_from_counts(audit, quality.label_cardinalities(clean, cleaned=True)),
         "network_kpis": kpis_of(partials),
         "executive_findings": insights.executive_findings(facts_rounded),
         "executive_risks": insights.executive_risks(facts_rounded),
@@ -124,7 +130,12 @@ MANIFEST_SCHEMA = T.StructType(
 
 
 def write_report(
-    spark: SparkSession, raw: DataFrame, clean: DataFrame, out_dir: str, variant: str = "report"
+    spark: SparkSession,
+    raw: DataFrame,
+    clean: DataFrame,
+    out_dir: str,
+    variant: str = "report",
+    max_parallel_jobs: int = 6,
 ) -> DataFrame:
     """Write each report table to ``out_dir/<table_name>`` (replacing any earlier
     run) and return (table_name, row_count) as read back. Writes nothing and
@@ -133,11 +144,17 @@ def write_report(
         return spark.createDataFrame([], MANIFEST_SCHEMA)
     checkpoint_dir(spark)
     partials = page_partials(clean).checkpoint(eager=True)
-    manifest = []
-    for name, table in report_tables(raw, clean, partials, variant).items():
+    tables = report_tables(raw, clean, partials, variant)
+
+    def write(name: str) -> tuple[str, int]:
         path = f"{out_dir.rstrip('/')}/{name}"
-        table.write.mode("overwrite").parquet(path)
-        manifest.append((name, spark.read.parquet(path).count()))
+        tables[name].write.mode("overwrite").parquet(path)
+        return name, spark.read.parquet(path).count()
+
+    # The tables are independent jobs; submitting them together lets the
+    # scheduler fill idle cores with the small ones while the audit runs.
+    with ThreadPoolExecutor(max_workers=max_parallel_jobs) as pool:
+        manifest = list(pool.map(write, tables))
     return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
 
 
