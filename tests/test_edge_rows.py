@@ -124,3 +124,18 @@ def test_missing_column_fails_clearly(spark):
     df = spark.createDataFrame([("1",)], "delivery_id string")
     with pytest.raises(MissingColumnsError):
         clean_deliveries(df)
+
+
+def test_typed_input_skips_text_decoding(spark):
+    # Made-up rows whose numbers and hours already arrive typed.
+    df = spark.createDataFrame(
+        [(7.0, " Alpha ", "books", "van", "express", "north", "clear", 10.0, 2.0, 8, 6, "YES", "delayed", 4.0, float("nan"))],
+        "delivery_id double, delivery_partner string, package_type string, vehicle_type string, delivery_mode string, "
+        "region string, weather_condition string, distance_km double, package_weight_kg double, "
+        "delivery_time_hours long, expected_time_hours long, delayed string, delivery_status string, "
+        "delivery_rating double, delivery_cost double",
+    )
+    row = clean_deliveries(df).first()
+    assert row["delivery_time_hours"] == 8 and row["expected_time_hours"] == 6
+    assert row["delivery_partner"] == "alpha" and row["delayed"] == "yes"
+    assert row["delivery_cost"] is None
