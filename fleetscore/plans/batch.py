@@ -38,7 +38,7 @@ from fleetscore.schema import (
     SOURCE_COLUMNS,
     WEIGHT_BANDS,
 )
-from fleetscore.sources.readers import read_carriers, read_saved_views
+from fleetscore.sources.readers import read_carriers, read_delivery_records, read_saved_views
 from fleetscore.session import results_dir
 
 # ---------------------------------------------------------------- cleaning
@@ -470,12 +470,12 @@ def saved_view_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, late rows and worst lag per landing file."""
-    return landing.arrival_lag_profile(raw_deliveries(spark, data_dir))
+    return landing.arrival_lag_profile(read_delivery_records(spark, data_dir, spread=False))
 
 
 def replayed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Originals that landed again later, per original file."""
-    return landing.replayed_rows(raw_deliveries(spark, data_dir))
+    return landing.replayed_rows(read_delivery_records(spark, data_dir, spread=False))
 
 
 def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

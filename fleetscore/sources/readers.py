@@ -52,14 +52,18 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_delivery_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed delivery records: 15 text source columns plus landing metadata."""
+def read_delivery_records(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
+    """Landed delivery records: 15 text source columns plus landing metadata.
+
+    ``spread=False`` skips :func:`spread_narrow_scan`, for jobs that shuffle
+    the raw rows straight away without per-row cleaning work.
+    """
     df = read_table(spark, data_dir, "delivery_records")
     try:
         require_columns(df)
     except MissingColumnsError as exc:
         raise MissingColumnsError(f"{table_path(data_dir, 'delivery_records')}: {exc}") from exc
-    return spread_narrow_scan(df)
+    return spread_narrow_scan(df) if spread else df
 
 
 def read_manual_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
