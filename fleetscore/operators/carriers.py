@@ -35,3 +35,54 @@ def carrier_sla(partner_scorecard: DataFrame, carriers: DataFrame) -> DataFrame:
         target.alias("on_time_target_pct"),
         F.when(on_time.isNotNull() & target.isNotNull(), on_time >= target).alias("meets_target"),
     )
+
+
+# The carriers table is broadcast to the delivery rows only up to this many rows.
+MAX_BROADCAST_CONTRACTS = 100_000
+
+
+def carrier_cost_caps(features: DataFrame, carriers: DataFrame, max_broadcast: int = MAX_BROADCAST_CONTRACTS) -> DataFrame:
+    """Each current contract's agreed cost-per-km cap against its partner's deliveries.
+
+    Per contract: deliveries of the partner, priced deliveries (cost per km
+    known), mean cost per km (half to even, 2 decimals), the cap, deliveries
+    above the cap and their share of priced deliveries, and whether the mean is
+    within the cap (null when the cap or the mean is missing).
+
+    Delivery rows stream through a hash join against the contracts, which are
+    broadcast once their row count is checked, so the large side is never
+    shuffled for the join (a partner with a large share of rows included); the
+    per-contract sums are partial aggregates. Contracts without deliveries are
+    attached afterwards by a join of two small tables.
+    """
+    contracts = current_contracts(carriers).select("carrier_id", "display_name", "partner", "cost_per_km_cap")
+    lookup = contracts.select("carrier_id", "partner", "cost_per_km_cap")
+    if lookup.count() <= max_broadcast:
+        lookup = F.broadcast(lookup)
+    rows = features.select(F.col("delivery_partner").alias("partner"), "cost_per_km")
+    cpk, cap = F.col("cost_per_km"), F.col("cost_per_km_cap")
+    per_contract = (
+        rows.join(lookup, "partner", "inner")
+        .groupBy("carrier_id")
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            F.count(cpk).alias("priced_deliveries"),
+            F.avg(cpk).alias("_mean"),
+            F.count_if(cpk > cap).alias("over_cap_deliveries"),
+        )
+    )
+    joined = contracts.join(per_contract, "carrier_id", "left")
+    mean = F.rint(F.col("_mean") * F.lit(100.0)) / F.lit(100.0)
+    priced = F.coalesce(F.col("priced_deliveries"), F.lit(0))
+    over = F.coalesce(F.col("over_cap_deliveries"), F.lit(0))
+    return joined.select(
+        "carrier_id",
+        "display_name",
+        F.coalesce(F.col("deliveries"), F.lit(0)).cast("long").alias("deliveries"),
+        priced.cast("long").alias("priced_deliveries"),
+        mean.alias("avg_cost_per_km"),
+        cap.alias("cost_per_km_cap"),
+        over.cast("long").alias("over_cap_deliveries"),
+        (F.try_divide(over.cast("double"), priced.cast("double")) * F.lit(100.0)).alias("over_cap_pct"),
+        F.when(mean.isNotNull() & cap.isNotNull(), mean <= cap).alias("within_cap"),
+    )

@@ -511,6 +511,11 @@ def carrier_sla_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return carriers.carrier_sla(partners, read_carriers(spark, data_dir))
 
 
+def carrier_cost_cap_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active carriers' cost per km against their contracted cap."""
+    return carriers.carrier_cost_caps(feature_rows(spark, data_dir), read_carriers(spark, data_dir))
+
+
 # ---------------------------------------------------------------- anomalies and models
 
 

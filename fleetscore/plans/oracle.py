@@ -585,3 +585,19 @@ SELECT c.carrier_id, c.display_name, CAST(coalesce(p.total_deliveries, 0) AS BIG
   CASE WHEN p.on_time_pct IS NOT NULL AND c.on_time_target_pct IS NOT NULL THEN p.on_time_pct >= c.on_time_target_pct END AS meets_target
 FROM contracts c LEFT JOIN partners p ON p.delivery_partner = c.partner WHERE c.rk = 1"""
 )
+
+CARRIER_COST_CAP_BREACHES_SQL = (
+    WITH_CLEAN
+    + f""", contracts AS (SELECT *, lower({_strip('partner_label')}) AS partner,
+    row_number() OVER (PARTITION BY lower({_strip('partner_label')}) ORDER BY contract_start DESC, carrier_id) AS rk
+  FROM carriers WHERE active),
+per AS (SELECT c.carrier_id, count(*) AS deliveries, count(f.cost_per_km) AS priced,
+    avg(f.cost_per_km) AS m, count(*) FILTER (WHERE f.cost_per_km > c.cost_per_km_cap) AS over_cap
+  FROM features f JOIN contracts c ON f.delivery_partner = c.partner AND c.rk = 1 GROUP BY c.carrier_id)
+SELECT c.carrier_id, c.display_name, CAST(coalesce(p.deliveries, 0) AS BIGINT) AS deliveries,
+  CAST(coalesce(p.priced, 0) AS BIGINT) AS priced_deliveries, {r2('p.m')} AS avg_cost_per_km, c.cost_per_km_cap,
+  CAST(coalesce(p.over_cap, 0) AS BIGINT) AS over_cap_deliveries,
+  CAST(coalesce(p.over_cap, 0) AS DOUBLE) / NULLIF(CAST(coalesce(p.priced, 0) AS DOUBLE), 0) * 100 AS over_cap_pct,
+  CASE WHEN p.m IS NOT NULL AND c.cost_per_km_cap IS NOT NULL THEN {r2('p.m')} <= c.cost_per_km_cap END AS within_cap
+FROM contracts c LEFT JOIN per p ON c.carrier_id = p.carrier_id WHERE c.rk = 1"""
+)

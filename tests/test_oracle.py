@@ -60,6 +60,7 @@ CASES = {
     "saved_view_kpis": (batch.saved_view_kpis, oracle.SAVED_VIEW_KPIS_SQL),
     "saved_view_scorecards": (batch.saved_view_scorecards, oracle.SAVED_VIEW_SCORECARDS_SQL),
     "carrier_sla_scorecard": (batch.carrier_sla_scorecard, oracle.CARRIER_SLA_SCORECARD_SQL),
+    "carrier_cost_cap_breaches": (batch.carrier_cost_cap_breaches, oracle.CARRIER_COST_CAP_BREACHES_SQL),
 }
 
 # The dirtiest tables run every case; the larger clean-ish ones a core subset.
