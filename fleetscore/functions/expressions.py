@@ -11,11 +11,6 @@ from pyspark.sql import functions as F
 
 from fleetscore.schema import MISSING_LABEL, NA_TOKENS
 
-# Characters Python's str.strip() removes: Unicode white space, vertical tab
-# and the four ASCII information separators.
-_WS = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-OUTER_WS_PATTERN = rf"^{_WS}+|{_WS}+$"
-
 # A plain decimal number: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent. No 'inf', 'nan', separators or suffixes.
 PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -28,8 +23,9 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# The same characters, listed for trim(): tab, newline, vertical tab, form feed,
-# carriage return, space, the four information separators, next line,
+# Characters Python's str.strip() removes, listed for trim(): tab, newline,
+# vertical tab, form feed, carriage return, space, the four information
+# separators, next line,
 # no-break space, ogham space mark, en quad to hair space, line and paragraph
 # separators, narrow no-break space, medium mathematical space, ideographic space.
 WS_CHARS = (
@@ -159,11 +155,6 @@ def title_case(c: str | Column) -> Column:
     )
 
 
-def format_thousands(x: str | Column, decimals: int) -> Column:
-    """Number with comma thousands separators and fixed decimals."""
-    return F.format_number(col(x), decimals)
-
-
 def shortest_decimal(x: str | Column) -> Column:
     """The shortest text that reads back as the same double (73.3, 5.0, 12.0)."""
     return col(x).cast("double").cast("string")

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetscore.functions.expressions import band, band_order, safe_ratio
+from fleetscore.functions.expressions import band, safe_ratio
 from fleetscore.schema import (
     DELAYED_YES,
     DISTANCE_BANDS,
@@ -105,6 +105,3 @@ def add_features(
         }
     )
 
-
-def with_band_order(df: DataFrame, band_column: str, spec) -> DataFrame:
-    return df.withColumn("band_order", band_order(band_column, spec))

@@ -126,16 +126,6 @@ _COUNTS = {
 EXACT_SUM = "decimal(38,8)"
 _EXACT = ("cost",)
 
-PARTIAL_COLUMNS = (
-    ["_n"]
-    + [f"_k_{k}" for k in _COUNTS]
-    + [f"_s_{k}" for k in _MEAN_INPUTS]
-    + [f"_c_{k}" for k in _MEAN_INPUTS]
-    + [f"_e_{k}" for k in _EXACT]
-    + [f"_x_{k}" for k in _EXACT]
-)
-
-
 def partial_measures() -> list[Column]:
     """Aggregates over delivery rows that every measure is derived from."""
     aggs = [F.count(F.lit(1)).alias("_n")]

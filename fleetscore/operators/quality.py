@@ -154,7 +154,7 @@ def id_surplus(clean: DataFrame) -> DataFrame:
     )
 
 
-def shape(raw: DataFrame, clean: DataFrame | None = None) -> DataFrame:
+def shape(raw: DataFrame) -> DataFrame:
     """Raw rows, the fifteen source columns, and final rows (cleaning keeps every row)."""
     rows = F.count(F.lit(1))
     return raw.agg(

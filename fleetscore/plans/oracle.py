@@ -22,7 +22,7 @@ from fleetscore.schema import (
 )
 
 _WS = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-_NA_LIST = ", ".join("'" + t.replace("'", "''") + "'" for t in NA_TOKENS)
+NA_LIST_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in NA_TOKENS)
 _NUM = PLAIN_NUMBER_PATTERN.lstrip("^").rstrip("$")
 
 
@@ -31,7 +31,7 @@ def _strip(x: str) -> str:
 
 
 def _label(x: str) -> str:
-    return f"CASE WHEN {x} IS NULL OR {x} IN ({_NA_LIST}) THEN 'nan' ELSE lower({_strip(x)}) END"
+    return f"CASE WHEN {x} IS NULL OR {x} IN ({NA_LIST_SQL}) THEN 'nan' ELSE lower({_strip(x)}) END"
 
 
 def _hours(x: str) -> str:
@@ -240,7 +240,7 @@ DELIVERY_FEATURES_SQL = WITH_CLEAN + "SELECT * FROM features"
 
 # ------------------------------------------------------------ data quality
 
-_MISSING_ROW = " + ".join(f"CASE WHEN {c} IS NULL OR {c} IN ({_NA_LIST}) THEN 1 ELSE 0 END" for c in SOURCE_COLUMNS)
+_MISSING_ROW = " + ".join(f"CASE WHEN {c} IS NULL OR {c} IN ({NA_LIST_SQL}) THEN 1 ELSE 0 END" for c in SOURCE_COLUMNS)
 
 DQ_SHAPE_SQL = (
     "SELECT count(*) AS raw_rows, CAST(15 AS INTEGER) AS raw_columns, count(*) AS final_rows FROM delivery_records"
@@ -271,11 +271,11 @@ DQ_RATING_RANGE_SQL = (
 DQ_ID_SURPLUS_SQL = WITH_CLEAN + "SELECT CAST(count(*) - count(DISTINCT delivery_id) AS BIGINT) AS value FROM clean"
 
 _NUMERIC_FLAGS = ",\n  ".join(
-    f"count(*) FILTER (WHERE NOT ({c} IS NULL OR {c} IN ({_NA_LIST})) AND NOT regexp_full_match({_strip(c)}, '{_NUM}')) = 0 AS n_{c}"
+    f"count(*) FILTER (WHERE NOT ({c} IS NULL OR {c} IN ({NA_LIST_SQL})) AND NOT regexp_full_match({_strip(c)}, '{_NUM}')) = 0 AS n_{c}"
     for c in SOURCE_COLUMNS
 )
 _DEDUP_KEYS = ",\n  ".join(
-    f"CASE WHEN f.n_{c} THEN CAST({_number(c)} AS VARCHAR) WHEN {c} IN ({_NA_LIST}) THEN NULL ELSE {c} END AS k_{c}"
+    f"CASE WHEN f.n_{c} THEN CAST({_number(c)} AS VARCHAR) WHEN {c} IN ({NA_LIST_SQL}) THEN NULL ELSE {c} END AS k_{c}"
     for c in SOURCE_COLUMNS
 )
 _DUPLICATES_CTE = f"""flags AS (SELECT {_NUMERIC_FLAGS} FROM delivery_records),

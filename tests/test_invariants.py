@@ -85,3 +85,24 @@ def test_filter_options_positions(spark, odd):
         items.sort()
         assert [p for p, _ in items] == list(range(1, len(items) + 1))
         assert [lbl.encode("utf-32-be") for _, lbl in items] == sorted(lbl.encode("utf-32-be") for _, lbl in items)
+
+
+def title_case_rule(text: str) -> str:
+    """Brute-force statement of the display-label rule: a letter at the start or
+    after a non-letter is upper-cased, every other letter lower-cased."""
+    out, prev_letter = [], False
+    for ch in text:
+        if ch.isalpha():
+            out.append(ch.lower() if prev_letter else ch.upper())
+            prev_letter = True
+        else:
+            out.append(ch)
+            prev_letter = False
+    return "".join(out)
+
+
+def test_display_labels_follow_the_rule(spark, odd):
+    rows = batch.display_labels(spark, odd).collect()
+    assert rows
+    bad = [(r["value"], r["label"]) for r in rows if r["label"] != title_case_rule(r["value"])]
+    assert not bad, bad[:5]
