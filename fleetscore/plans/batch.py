@@ -359,10 +359,13 @@ def performance_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def network_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region and partner values beside the network values."""
-    clean = clean_records(spark, data_dir)
-    sc = metrics.all_scorecards(clean, ("delivery_partner", "region"))
-    partials = metrics.network_partials(clean)
-    network = partials.select(
+    # Member and network values come from one grouped pass (the network is one
+    # more slice of it), so the scalar network row reuses the same exchange.
+    partials = insights.fact_partials(clean_records(spark, data_dir), ("delivery_partner", "region"))
+    sc = partials.where(F.col("dimension") != insights.NETWORK).select(
+        "dimension", "dim_value", *metrics.scorecard_projection()
+    )
+    network = partials.where(F.col("dimension") == insights.NETWORK).select(
         *metrics.kpi_projection(),
         round_half_even(pct("_k_delayed_flag", "_n"), 1).alias("delayed_flag_pct"),
     )
