@@ -187,26 +187,20 @@ def audit_groups(raw: DataFrame, numeric: Sequence[str]) -> DataFrame:
 
 
 def audit_counts(raw: DataFrame, numeric: Sequence[str] | None = None) -> DataFrame:
-    """One row holding every audit count, from one scan and one shuffle."""
+    """One row holding every audit count, from one scan.
+
+    The grouped rows feed a single aggregate: the sums, and the distinct ids,
+    which Spark plans as one more exchange keyed by id. Two separate
+    aggregates would prune the grouped rows differently and recompute them.
+    """
     if numeric is None:
         numeric = numeric_source_columns(raw)
     groups = audit_groups(raw, numeric)
-    totals = groups.agg(
-        F.sum("n").alias("raw_rows"),
-        F.sum(F.col("n") - 1).alias("duplicate_rows"),
-        *[F.sum(f).alias(f) for f in ["missing_cells", *ROW_CHECKS]],
-        F.lit(None).cast("long").alias("distinct_ids"),
-    )
-    ids = (
-        groups.where(F.col("_id").isNotNull())
-        .groupBy("_id")
-        .agg(F.lit(1).alias("one"))
-        .agg(F.count(F.lit(1)).alias("distinct_ids"))
-    )
-    stacked = totals.unionByName(ids, allowMissingColumns=True)
-    return stacked.agg(
-        *[F.coalesce(F.max(c), F.lit(0)).cast("long").alias(c) for c in totals.columns if c != "distinct_ids"],
-        F.coalesce(F.max("distinct_ids"), F.lit(0)).cast("long").alias("distinct_ids"),
+    return groups.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("raw_rows"),
+        F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("duplicate_rows"),
+        *[F.coalesce(F.sum(f), F.lit(0)).cast("long").alias(f) for f in ["missing_cells", *ROW_CHECKS]],
+        F.count_distinct("_id").cast("long").alias("distinct_ids"),
     )
 
 

@@ -50,6 +50,17 @@ def page_partials(clean: DataFrame, dimensions: Sequence[str] = PAGE_DIMENSIONS)
     return insights.fact_partials(clean, dimensions)
 
 
+def shared_partials(clean: DataFrame, dimensions: Sequence[str] = PAGE_DIMENSIONS) -> DataFrame:
+    """Page partials computed once and checkpointed to the shared folder.
+
+    A page reads them in several differently-pruned branches, which Spark
+    would otherwise each recompute from the deliveries. The result holds one
+    row per label, so the checkpoint is small.
+    """
+    checkpoint_dir(clean.sparkSession)
+    return page_partials(clean, dimensions).checkpoint(eager=True)
+
+
 def _dim(partials: DataFrame, dimension: str) -> DataFrame:
     return partials.where(F.col("dimension") == dimension)
 
@@ -182,7 +193,7 @@ def _ranked(partials: DataFrame, orderings) -> DataFrame:
 def overview_page(clean: DataFrame, choice: Mapping | None = None) -> dict[str, DataFrame]:
     """Command centre: KPIs with status, status shares, ranked partners, region
     and mode scorecards and the first three findings."""
-    partials = page_partials(selection.filter_deliveries(clean, choice))
+    partials = shared_partials(selection.filter_deliveries(clean, choice))
     kpis = kpis_of(partials)
     return {
         "kpis": kpis,
@@ -197,7 +208,7 @@ def overview_page(clean: DataFrame, choice: Mapping | None = None) -> dict[str,
 
 def service_page(clean: DataFrame, choice: Mapping | None = None) -> dict[str, DataFrame]:
     """Service: KPIs; partner, region, vehicle and weather scorecards ranked; mode scorecard."""
-    partials = page_partials(selection.filter_deliveries(clean, choice))
+    partials = shared_partials(selection.filter_deliveries(clean, choice))
     return {
         "kpis": kpis_of(partials),
         "ranked": _ranked(
@@ -218,7 +229,7 @@ def cost_page(clean: DataFrame, choice: Mapping | None = None) -> dict[str, Data
     """Cost: KPIs, partner cost ranking, region, mode and band scorecards, the
     cost-distance sample and the partner-by-mode cost matrix (long form)."""
     chosen = selection.filter_deliveries(clean, choice)
-    partials = page_partials(chosen)
+    partials = shared_partials(chosen)
     return {
         "kpis": kpis_of(partials),
         "partners_by_cost": _ranked(
@@ -242,7 +253,7 @@ def ratings_page(clean: DataFrame, choice: Mapping | None = None) -> dict[str, D
     from fleetscore.operators.features import performance_category
 
     chosen = selection.filter_deliveries(clean, choice)
-    partials = page_partials(chosen)
+    partials = shared_partials(chosen)
     return {
         "kpis": kpis_of(partials),
         "rating_distribution": rating_distribution_of(partials),
@@ -265,7 +276,7 @@ def ratings_page(clean: DataFrame, choice: Mapping | None = None) -> dict[str, D
 
 def risk_page(raw: DataFrame, clean: DataFrame, choice: Mapping | None = None) -> dict[str, DataFrame]:
     """Risk: the insight tables for the selection plus the unfiltered audit."""
-    facts_row = insights.facts_from_partials(page_partials(selection.filter_deliveries(clean, choice)))
+    facts_row = insights.facts_from_partials(shared_partials(selection.filter_deliveries(clean, choice)))
     return {
         "executive_findings": insights.executive_findings(facts_row),
         "executive_risks": insights.executive_risks(facts_row),
