@@ -44,10 +44,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write tables")
-    folder = tempfile.mkdtemp(prefix="fleetscore-")
-    sc.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="fleetscore-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def results_dir(spark: SparkSession, name: str) -> str:
