@@ -87,9 +87,14 @@ def facts_from_partials(partials: DataFrame, round_means: bool = True) -> DataFr
 # ------------------------------------------------------------ formatting
 
 
+def member(pick: str) -> Column:
+    """A pick's member: the cleaned label of its dimension value."""
+    return F.col(pick)["member"]
+
+
 def label(pick: str) -> Column:
-    """Display label of a pick's member."""
-    return title_case(F.col(pick)["member"])
+    """Display label of a pick's member, for messages."""
+    return title_case(member(pick))
 
 
 def value(pick: str, measure: str | None = None) -> Column:
@@ -144,28 +149,28 @@ def _finding_rows() -> list[Column]:
             ),
         ),
         _row(
-            2, label("E1"), value("E1"), label("E2"), value("E2"),
+            2, member("E1"), value("E1"), member("E2"), value("E2"),
             F.concat(
                 label("E1"), F.lit(" has the best on-time rate among partners at "), p1(value("E1")),
                 F.lit("%, against "), p1(value("E2")), F.lit("% for "), label("E2"), F.lit("."),
             ),
         ),
         _row(
-            3, label("E5"), value("E5"), label("E6"), value("E6"),
+            3, member("E5"), value("E5"), member("E6"), value("E6"),
             F.concat(
                 F.lit("Delays concentrate in the "), label("E5"), F.lit(" region at "), p1(value("E5")),
                 F.lit("%; the "), label("E6"), F.lit(" region is lowest at "), p1(value("E6")), F.lit("%."),
             ),
         ),
         _row(
-            4, label("E8"), value("E8"), label("E9"), value("E9"),
+            4, member("E8"), value("E8"), member("E9"), value("E9"),
             F.concat(
                 label("E8"), F.lit(" weather shows the highest delay rate ("), p1(value("E8")),
                 F.lit("%), "), label("E9"), F.lit(" the lowest ("), p1(value("E9")), F.lit("%)."),
             ),
         ),
         _row(
-            5, label("E3"), value("E3"), label("E4"), value("E4"),
+            5, member("E3"), value("E3"), member("E4"), value("E4"),
             F.concat(
                 F.lit("Average delivery cost is "), money(F.col("avg_delivery_cost")), F.lit(" across the network; "),
                 label("E3"), F.lit(" is dearest at "), money(value("E3")), F.lit(" and "), label("E4"),
@@ -190,14 +195,14 @@ def executive_risks(facts_row: DataFrame) -> DataFrame:
     spread = value("E1") - value("E2")
     rows = [
         _row(
-            1, label("E5"), F.col("failed_pct"), None, value("E5"),
+            1, member("E5"), F.col("failed_pct"), None, value("E5"),
             F.concat(
                 p1(F.col("failed_pct")), F.lit("% of deliveries fail; the "), label("E5"),
                 F.lit(" region needs watching with a delay rate of "), p1(value("E5")), F.lit("%."),
             ),
         ),
         _row(
-            2, label("E1"), spread, label("E2"), None,
+            2, member("E1"), spread, member("E2"), None,
             F.concat(
                 F.lit("Partner on-time rates spread "), p1(spread), F.lit(" points from "), label("E1"),
                 F.lit(" ("), p1(value("E1")), F.lit("%) to "), label("E2"), F.lit(" ("), p1(value("E2")),
@@ -205,7 +210,7 @@ def executive_risks(facts_row: DataFrame) -> DataFrame:
             ),
         ),
         _row(
-            3, label("E8"), value("E8"), None, None,
+            3, member("E8"), value("E8"), None, None,
             F.concat(
                 label("E8"), F.lit(" weather comes with a "), p1(value("E8")),
                 F.lit("% delay rate; without contingency routing, service suffers in such spells."),
@@ -220,14 +225,14 @@ def executive_opportunities(facts_row: DataFrame, variant: str = "dashboard") ->
     gap = value("E1") - value("E2")
     rows = [
         _row(
-            1, label("E2"), gap, label("E1"), None,
+            1, member("E2"), gap, member("E1"), None,
             F.concat(
                 F.lit("Closing the "), p1(gap), F.lit("-point on-time gap by sharing "), label("E1"),
                 F.lit("'s practices with "), label("E2"), F.lit(" would lift the network rate."),
             ),
         ),
         _row(
-            2, label("E3"), value("E3"), label("E4"), value("E4"),
+            2, member("E3"), value("E3"), member("E4"), value("E4"),
             F.concat(
                 F.lit("Partner costs range from "), money(value("E4")), F.lit(" ("), label("E4"), F.lit(") to "),
                 money(value("E3")), F.lit(" ("), label("E3"), F.lit("); renegotiating or reallocating would cut cost."),
@@ -237,7 +242,7 @@ def executive_opportunities(facts_row: DataFrame, variant: str = "dashboard") ->
     if variant == "report":
         rows.append(
             _row(
-                3, label("E6"), value("E6", "on_time_pct"), None, None,
+                3, member("E6"), value("E6", "on_time_pct"), None, None,
                 F.concat(
                     F.lit("The "), label("E6"), F.lit(" region reaches "), p1(value("E6", "on_time_pct")),
                     F.lit("% on time; its practices are a model for other regions."),
@@ -247,7 +252,7 @@ def executive_opportunities(facts_row: DataFrame, variant: str = "dashboard") ->
     else:
         rows.append(
             _row(
-                3, label("E5"), value("E5"), None, None,
+                3, member("E5"), value("E5"), None, None,
                 F.concat(
                     F.lit("A focused review of the "), label("E5"), F.lit(" region ("), p1(value("E5")),
                     F.lit("% delayed) could raise the network on-time rate without broad investment."),
@@ -261,22 +266,22 @@ def recommended_actions(facts_row: DataFrame, variant: str = "dashboard") -> Dat
     """Five actions; ``variant='report'`` targets the costliest partner instead of mode in row 5."""
     rows = [
         _row(
-            1, label("E2"), value("E2"), None, None,
+            1, member("E2"), value("E2"), None, None,
             F.concat(F.lit("Review volume given to "), label("E2"), F.lit(" ("), p1(value("E2")),
                      F.lit("% on time) and set an improvement plan with on-time targets.")),
         ),
         _row(
-            2, label("E5"), value("E5"), None, None,
+            2, member("E5"), value("E5"), None, None,
             F.concat(F.lit("Investigate the root causes of delays in the "), label("E5"), F.lit(" region ("),
                      p1(value("E5")), F.lit("% delayed): partner mix, routes and capacity.")),
         ),
         _row(
-            3, label("E8"), value("E8"), None, None,
+            3, member("E8"), value("E8"), None, None,
             F.concat(F.lit("Prepare contingency plans for "), label("E8"), F.lit(" weather ("), p1(value("E8")),
                      F.lit("% delayed): early customer notices and rescheduling.")),
         ),
         _row(
-            4, label("E1"), value("E1"), None, None,
+            4, member("E1"), value("E1"), None, None,
             F.concat(F.lit("Benchmark the practices of "), label("E1"), F.lit(" ("), p1(value("E1")),
                      F.lit("% on time) and extend them to weaker partners.")),
         ),
@@ -284,7 +289,7 @@ def recommended_actions(facts_row: DataFrame, variant: str = "dashboard") -> Dat
     if variant == "report":
         rows.append(
             _row(
-                5, label("E3"), value("E3"), None, None,
+                5, member("E3"), value("E3"), None, None,
                 F.concat(F.lit("Analyse cost per km for the costliest partner, "), label("E3"), F.lit(" ("),
                          money(value("E3")), F.lit(" per delivery).")),
             )
@@ -292,7 +297,7 @@ def recommended_actions(facts_row: DataFrame, variant: str = "dashboard") -> Dat
     else:
         rows.append(
             _row(
-                5, label("E12"), value("E12"), None, None,
+                5, member("E12"), value("E12"), None, None,
                 F.concat(F.lit("Analyse cost per km and per kg for the "), label("E12"),
                          F.lit(" mode (average "), money(value("E12")), F.lit(") to find pricing gaps.")),
             )
@@ -304,19 +309,19 @@ def risk_register(facts_row: DataFrame) -> DataFrame:
     """Five risk cards with fixed severities."""
     rows = [
         _row(
-            1, label("E5"), value("E5"), None, F.col("delayed_pct"),
+            1, member("E5"), value("E5"), None, F.col("delayed_pct"),
             F.concat(label("E5"), F.lit(" region: "), p1(value("E5")), F.lit("% delayed against "),
                      p1(F.col("delayed_pct")), F.lit("% network-wide.")),
             "red",
         ),
         _row(
-            2, label("E2"), value("E2"), None, F.col("on_time_pct"),
+            2, member("E2"), value("E2"), None, F.col("on_time_pct"),
             F.concat(label("E2"), F.lit(": "), p1(value("E2")), F.lit("% on time against "),
                      p1(F.col("on_time_pct")), F.lit("% network-wide.")),
             "amber",
         ),
         _row(
-            3, label("E8"), value("E8"), None, None,
+            3, member("E8"), value("E8"), None, None,
             F.concat(label("E8"), F.lit(" weather: "), p1(value("E8")), F.lit("% delayed.")),
             "amber",
         ),
@@ -327,7 +332,7 @@ def risk_register(facts_row: DataFrame) -> DataFrame:
             "red",
         ),
         _row(
-            5, label("E3"), value("E3"), None, F.col("avg_delivery_cost"),
+            5, member("E3"), value("E3"), None, F.col("avg_delivery_cost"),
             F.concat(label("E3"), F.lit(" averages "), money(value("E3")), F.lit(" per delivery against "),
                      money(F.col("avg_delivery_cost")), F.lit(" network-wide.")),
             "amber",
@@ -342,19 +347,19 @@ def opportunity_register(facts_row: DataFrame, variant: str = "dashboard") -> Da
     cost_gap = value("E3") - value("E4")
     rows = [
         _row(
-            1, label("E2"), gap, label("E1"), None,
+            1, member("E2"), gap, member("E1"), None,
             F.concat(F.lit("Lift "), label("E2"), F.lit(" towards "), label("E1"), F.lit(": a "), p1(gap),
                      F.lit("-point on-time gap.")),
             "green",
         ),
         _row(
-            2, label("E3"), cost_gap, label("E4"), None,
+            2, member("E3"), cost_gap, member("E4"), None,
             F.concat(F.lit("Cost spread of "), money(cost_gap), F.lit(" per delivery between "), label("E3"),
                      F.lit(" and "), label("E4"), F.lit(".")),
             "green",
         ),
         _row(
-            3, label("E7"), value("E7"), None, None,
+            3, member("E7"), value("E7"), None, None,
             F.concat(F.lit("The "), label("E7"), F.lit(" region leads with "), p1(value("E7")),
                      F.lit("% on time; replicate its practices.")),
             "green",
@@ -363,7 +368,7 @@ def opportunity_register(facts_row: DataFrame, variant: str = "dashboard") -> Da
     if variant != "report":
         rows.append(
             _row(
-                4, label("E11"), value("E11"), None, None,
+                4, member("E11"), value("E11"), None, None,
                 F.concat(F.lit("The "), label("E11"), F.lit(" mode earns the best rating ("),
                          F.format_number(value("E11"), 2), F.lit("/5).")),
                 "blue",

@@ -18,7 +18,6 @@ skipped. No watermark drops rows, so late rows still count.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetscore.operators import landing, metrics
