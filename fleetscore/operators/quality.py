@@ -8,7 +8,7 @@ scan and one shuffle give every count, and a group of identical rows, however
 large, collapses map-side before the shuffle. Distinct ids come from the same
 shuffled groups.
 
-Only one small result reaches the driver: a row of fifteen booleans saying
+Only one small result reaches the Spark driver: a row of fifteen booleans saying
 which source columns hold nothing but plain numbers, because such columns
 compare as numbers ('1.0' equals '1.00') when rows are matched.
 """
@@ -82,7 +82,7 @@ def missing_cells_in_row(columns: Sequence[str] = SOURCE_COLUMNS) -> Column:
 def numeric_source_columns(raw: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> list[str]:
     """Source columns whose every non-missing value is plain decimal text.
 
-    A single one-row aggregate; the only result of the audit that the driver
+    A single one-row aggregate; the only result of the audit that the Spark driver
     reads.
     """
     row = raw.agg(
