@@ -51,27 +51,37 @@ def replayed_rows(records: DataFrame) -> DataFrame:
     originals were replayed and how many later copies followed.
 
     Rows are the same delivery row when the fifteen source columns and
-    recorded_at agree (null equal to null). Three aggregations, no join and no
-    window: (1) rows per identity and arrival time, where partial aggregation
-    folds exact repeats map-side; (2) per identity, the earliest arrival with
-    its row count and file, and the total; (3) per original file, the sum.
-    A group of copies holding any share of the table never sits in one task
-    as rows, only as one partial state per task.
+    recorded_at agree (null equal to null); the original is the earliest
+    arrival. Aggregations only, no window over rows:
+
+    1. rows per identity and arrival time: partial aggregation folds exact
+       repeats map-side, so a group of copies holding any share of the table
+       crosses the shuffle as one row per task;
+    2. per identity, the earliest arrival's row count and file, and the total;
+    3. per original file, the replayed originals and their later copies.
+
+    Every aggregate buffer is fixed-width (counts, timestamps, a 64-bit hash
+    standing in for the file name), so all three run as hash aggregates with
+    no sort; file names come back through a join with the distinct files.
     """
     identity = [*SOURCE_COLUMNS, "recorded_at"]
+    file_key = F.xxhash64("source_file")
     per_arrival = records.groupBy(*identity, "received_at").agg(
-        F.count(F.lit(1)).alias("n"), F.min("source_file").alias("source_file")
+        F.count(F.lit(1)).alias("n"), F.min(file_key).alias("file_key")
     )
     per_row = per_arrival.groupBy(*identity).agg(
-        F.min(F.struct("received_at", "n", "source_file")).alias("first"),
         F.sum("n").alias("total"),
+        F.min_by("n", "received_at").alias("first_n"),
+        F.min_by("file_key", "received_at").alias("file_key"),
     )
-    copies = F.col("total") - F.col("first.n")
-    return (
+    copies = F.col("total") - F.col("first_n")
+    per_file = (
         per_row.where(copies > 0)
-        .groupBy(F.col("first.source_file").alias("source_file"))
+        .groupBy("file_key")
         .agg(F.count(F.lit(1)).alias("replayed"), F.sum(copies).alias("copies"))
     )
+    files = records.select(file_key.alias("file_key"), "source_file").distinct()
+    return per_file.join(files, "file_key").select("source_file", "replayed", "copies")
 
 
 def daily_kpis(clean: DataFrame) -> DataFrame:
