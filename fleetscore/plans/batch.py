@@ -360,8 +360,9 @@ def performance_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
 def network_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region and partner values beside the network values."""
     # Member and network values come from one grouped pass (the network is one
-    # more slice of it), so the scalar network row reuses the same exchange.
-    partials = insights.fact_partials(clean_records(spark, data_dir), ("delivery_partner", "region"))
+    # more slice of it), checkpointed so both read it and the deliveries are
+    # scanned once.
+    partials = report.shared_partials(clean_records(spark, data_dir), ("delivery_partner", "region"))
     sc = partials.where(F.col("dimension") != insights.NETWORK).select(
         "dimension", "dim_value", *metrics.scorecard_projection()
     )
