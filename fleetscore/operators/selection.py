@@ -156,3 +156,58 @@ def view_selection(view_row) -> dict[str, list[str] | None]:
     """A saved-view row (as returned by ``first()``) as a selection dict."""
     return {key: (list(view_row[f"{key}_picks"]) if view_row[f"{key}_picks"] is not None else None)
             for key, _, _ in FILTER_DIMENSIONS}
+
+
+VIEW_RANKINGS = (
+    ("delivery_partner", "on_time_pct", "desc"),
+    ("region", "on_time_pct", "desc"),
+    ("delivery_mode", "avg_cost", "desc"),
+)
+
+
+def saved_view_ranked_scorecards(clean: DataFrame, views: DataFrame, orderings=VIEW_RANKINGS) -> DataFrame:
+    """Per saved view, the partner, region and mode scorecards ranked as the
+    overview shows them: (view_id, dimension, measure, direction, dim_value,
+    metric_value, position), ties by member, nulls last.
+
+    Matched slices are re-stacked per dimension and merged per (view, member);
+    the ranking window partitions by view and ordering, so each window holds
+    one view's members of one dimension.
+    """
+    from pyspark.sql import Window
+
+    matched = match_views(slice_partials(clean), views)
+    dims = sorted({d for d, _, _ in orderings})
+    stacked = matched.select(
+        "view_id",
+        F.inline(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("dim_value")) for d in dims])),
+        *[c for c in matched.columns if c.startswith("_")],
+    )
+    cards = (
+        stacked.groupBy("view_id", "dimension", "dim_value")
+        .agg(*metrics.merged_measures())
+        .select("view_id", "dimension", "dim_value", *metrics.scorecard_projection())
+    )
+    structs = [
+        F.struct(
+            F.lit(d).alias("dimension_"),
+            F.lit(m).alias("measure"),
+            F.lit(dirn).alias("direction"),
+            (F.col("dimension") == d).alias("hit"),
+            F.col(m).cast("double").alias("metric_value"),
+        )
+        for d, m, dirn in orderings
+    ]
+    ranked = (
+        cards.select("view_id", "dim_value", F.inline(F.array(*structs)))
+        .where("hit")
+        .withColumnRenamed("dimension_", "dimension")
+        .withColumn("_key", F.when(F.col("direction") == "desc", -F.col("metric_value")).otherwise(F.col("metric_value")))
+    )
+    w = Window.partitionBy("view_id", "dimension", "measure", "direction").orderBy(
+        F.col("_key").asc_nulls_last(), F.col("dim_value").asc()
+    )
+    return ranked.select(
+        "view_id", "dimension", "measure", "direction", "dim_value", "metric_value",
+        F.row_number().over(w).cast("int").alias("position"),
+    )

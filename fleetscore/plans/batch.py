@@ -469,6 +469,11 @@ def saved_view_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.saved_view_scorecards(clean_records(spark, data_dir), read_saved_views(spark, data_dir))
 
 
+def view_ranked_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked partner, region and mode scorecards for every saved view."""
+    return selection.saved_view_ranked_scorecards(clean_records(spark, data_dir), read_saved_views(spark, data_dir))
+
+
 # ---------------------------------------------------------------- landing zone
 
 

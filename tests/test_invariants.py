@@ -106,3 +106,19 @@ def test_display_labels_follow_the_rule(spark, odd):
     assert rows
     bad = [(r["value"], r["label"]) for r in rows if r["label"] != title_case_rule(r["value"])]
     assert not bad, bad[:5]
+
+
+def test_view_rankings_match_filtering_each_view(spark, sf0001):
+    from fleetscore.operators import ranking
+    from fleetscore.operators.selection import VIEW_RANKINGS, saved_view_ranked_scorecards
+
+    clean = clean_records(spark, sf0001)
+    views = batch.read_saved_views(spark, sf0001)
+    got = saved_view_ranked_scorecards(clean, views).collect()
+    by_view = {}
+    for r in got:
+        by_view.setdefault(r["view_id"], []).append(tuple(r)[1:])
+    for row in views.orderBy("view_id").limit(6).collect():
+        chosen = selection.filter_deliveries(clean, selection.view_selection(row))
+        want = ranking.ranked_scorecards(metrics.all_scorecards(chosen), VIEW_RANKINGS).collect()
+        assert_same_rows(by_view.get(row["view_id"], []), [tuple(r) for r in want])
