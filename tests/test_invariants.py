@@ -122,3 +122,40 @@ def test_view_rankings_match_filtering_each_view(spark, sf0001):
         chosen = selection.filter_deliveries(clean, selection.view_selection(row))
         want = ranking.ranked_scorecards(metrics.all_scorecards(chosen), VIEW_RANKINGS).collect()
         assert_same_rows(by_view.get(row["view_id"], []), [tuple(r) for r in want])
+
+
+def test_kpi_display_matches_python_formatting(spark, sf001):
+    from decimal import ROUND_HALF_EVEN, Decimal
+
+    def fixed(x, places):
+        # Half to even on the stored double, as the display rule asks.
+        return Decimal(x).quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_EVEN)
+
+    k = batch.network_kpis(spark, sf001).first().asDict()
+    shown = {r["label"]: r["display"] for r in batch.kpi_display(spark, sf001).collect()}
+    assert shown["Total Deliveries"] == f"{k['total_deliveries']:,}"
+    assert shown["On-Time Delivery %"] == f"{k['on_time_pct']}%"
+    assert shown["Failed Delivery %"] == f"{k['failed_pct']}%"
+    assert shown["Avg Delivery Time"] == f"{k['avg_delivery_time']} hrs"
+    assert shown["Avg Delivery Cost"] == f"₹{fixed(k['avg_delivery_cost'], 2):,}"
+    assert shown["Total Delivery Cost"] == f"₹{fixed(k['total_delivery_cost'] / 1e6, 2)}M"
+    assert shown["Avg Cost per KM"] == f"₹{fixed(k['avg_cost_per_km'], 2)}"
+    assert shown["Avg Customer Rating"] == f"{k['avg_rating']}/5"
+    assert len(shown) == 11
+
+
+def test_cost_matrix_matches_long_form(spark, odd):
+    long_form = {(r["delivery_partner"], r["delivery_mode"]): r["avg_cost"] for r in batch.partner_mode_cost(spark, odd).collect()}
+    matrix = batch.partner_mode_cost_matrix(spark, odd)
+    modes = [c for c in matrix.columns if c != "delivery_partner"]
+    cells = 0
+    for row in matrix.collect():
+        for m in modes:
+            v = row[m]
+            key = (row["delivery_partner"], m)
+            if key in long_form:
+                cells += 1
+                assert (v is None and long_form[key] is None) or abs(v - long_form[key]) < 1e-6 * max(1.0, abs(v))
+            else:
+                assert v is None
+    assert cells == len(long_form)
