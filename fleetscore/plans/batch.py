@@ -450,8 +450,9 @@ def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filtered_deliveries(spark: SparkSession, data_dir: str, selection_dict=None) -> DataFrame:
     """Feature rows matching a selection (default: no filter)."""
-    cols = [c for c in feature_rows(spark, data_dir).columns if c not in LANDING_COLUMNS]
-    return selection.filter_deliveries(feature_rows(spark, data_dir), selection_dict).select(*cols)
+    rows = feature_rows(spark, data_dir)
+    cols = [c for c in rows.columns if c not in LANDING_COLUMNS]
+    return selection.filter_deliveries(rows, selection_dict).select(*cols)
 
 
 def saved_view_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
