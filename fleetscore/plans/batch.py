@@ -297,12 +297,14 @@ def partner_mode_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 def partner_mode_cost_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partners down, modes across, mean cost in the cells (absent pairs null).
 
-    The mode values are listed by a small distinct query first so the pivot
-    needs no discovery pass of its own.
+    The pivot turns the (small, one row per observed pair) result of
+    :func:`partner_mode_cost` around, so the cells are exactly its means. The
+    mode values are listed first from that result, so the pivot needs no
+    discovery pass of its own.
     """
-    clean = clean_records(spark, data_dir)
-    modes = [r[0] for r in clean.select("delivery_mode").distinct().orderBy("delivery_mode").collect()]
-    return clean.groupBy("delivery_partner").pivot("delivery_mode", modes).agg(F.avg("delivery_cost"))
+    pairs = partner_mode_cost(spark, data_dir)
+    modes = [r[0] for r in pairs.select("delivery_mode").distinct().orderBy("delivery_mode").collect()]
+    return pairs.groupBy("delivery_partner").pivot("delivery_mode", modes).agg(F.first("avg_cost"))
 
 
 def cost_distance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
