@@ -257,7 +257,8 @@ def ratings_page(clean: DataFrame, choice: Mapping | None = None) -> dict[str, D
     return {
         "kpis": kpis_of(partials),
         "rating_distribution": rating_distribution_of(partials),
-        "rating_high_low": ranking.rating_high_low(chosen),
+        # A global aggregate yields a row even for no input; a page shows none.
+        "rating_high_low": ranking.rating_high_low(chosen).where(F.col("high_pct").isNotNull()),
         "rating_by_performance": chosen.groupBy(performance_category().alias("performance_category")).agg(
             F.avg("delivery_rating").alias("avg_rating"), F.count(F.lit(1)).alias("deliveries")
         ),

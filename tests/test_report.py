@@ -33,3 +33,15 @@ def test_empty_input_writes_nothing(spark, sf0001, tmp_path):
     clean = clean_records(spark, sf0001).limit(0)
     assert report.write_report(spark, raw, clean, str(out)).count() == 0
     assert not out.exists()
+
+
+def test_pages_for_an_empty_selection_are_empty(spark, sf0001):
+    clean = clean_records(spark, sf0001)
+    nothing = {"region": []}
+    for page in (report.overview_page(clean, nothing), report.service_page(clean, nothing),
+                 report.ratings_page(clean, nothing)):
+        for name, table in page.items():
+            assert table.count() == 0, name
+    risk = report.risk_page(raw_deliveries(spark, sf0001), clean, nothing)
+    assert all(risk[n].count() == 0 for n in risk if n != "dq_report")
+    assert risk["dq_report"].count() == 13
