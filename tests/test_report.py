@@ -39,7 +39,7 @@ def test_pages_for_an_empty_selection_are_empty(spark, sf0001):
     clean = clean_records(spark, sf0001)
     nothing = {"region": []}
     for page in (report.overview_page(clean, nothing), report.service_page(clean, nothing),
-                 report.ratings_page(clean, nothing)):
+                 report.ratings_page(clean, nothing), report.cost_page(clean, nothing)):
         for name, table in page.items():
             assert table.count() == 0, name
     risk = report.risk_page(raw_deliveries(spark, sf0001), clean, nothing)
