@@ -90,6 +90,10 @@ def rate(rule: str) -> Column:
     return F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
 
 
+def cutoffs_below(value: Column) -> Column:
+    return F.size(F.filter(F.array(*map(F.lit, CUTOFFS)), lambda cutoff: value > cutoff))
+
+
 def tail_probability(k: int, n: int, p: float) -> float:
     """P(X <= k) for X ~ Binomial(n, p), for k below the mean; 1 otherwise."""
     if k >= n * p:
@@ -133,11 +137,7 @@ def fit_cutoffs(
     grid rows.
     """
     quality = labels.where(F.col("quality").isNotNull()).groupBy(key).agg(F.max("quality").alias("good"))
-    grid = F.array(*map(F.lit, CUTOFFS))
-    above = [
-        F.struct(F.lit(rule).alias("rule"), F.size(F.filter(grid, lambda c, r=rate(rule): r > c)).alias("passed"))
-        for rule in RATES
-    ]
+    above = [F.struct(F.lit(rule).alias("rule"), cutoffs_below(rate(rule)).alias("passed")) for rule in RATES]
     counts = (
         measured.where(~F.col("base_failed"))
         .select(key, F.coalesce(stratum, F.lit("")).alias("stratum"), F.array(*above).alias("rates"))

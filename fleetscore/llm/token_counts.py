@@ -21,7 +21,7 @@ from fleetscore.llm.common import measure_rows
 BOUNDARY = "▁"
 # A character that no piece covers falls back to its UTF-8 bytes, each this unlikely.
 BYTE_SCORE = -20.0
-TRIE_NODES = 400_000
+TRIE_NODES = 1_500_000
 
 COUNTS = {"n_pretokens": T.LongType(), "n_tokens": T.LongType()}
 
@@ -38,7 +38,8 @@ class PretokenTrie(dict):
     """Maps a word to its number of tokens; holds at most ``limit`` trie nodes, then starts anew."""
 
     def __init__(self, pieces: dict[str, float], limit: int = TRIE_NODES) -> None:
-        self.pieces, self.limit, self.longest = pieces, limit, max(map(len, pieces), default=0)
+        self.pieces, self.limit = pieces, limit
+        self.endings = {piece[start:] for piece in pieces for start in range(len(piece))}
         self.reset()
 
     def reset(self) -> None:
@@ -63,8 +64,10 @@ class PretokenTrie(dict):
         """A new node for token[:end]: the best last piece after any shorter prefix."""
         n_bytes = len(token[end - 1].encode("utf-8", "surrogatepass"))
         best, count = self.scores[path[end - 1]] + BYTE_SCORE * n_bytes, self.counts[path[end - 1]] + n_bytes
-        for start in range(max(0, end - self.longest), end):
-            score = self.pieces.get(token[start:end])
+        for start in range(end - 1, -1, -1):
+            if (last := token[start:end]) not in self.endings:  # nor is anything longer the end of a piece
+                break
+            score = self.pieces.get(last)
             if score is not None and self.scores[path[start]] + score > best:
                 best, count = self.scores[path[start]] + score, self.counts[path[start]] + 1
         self.scores.append(best)
@@ -72,6 +75,12 @@ class PretokenTrie(dict):
         return len(self.scores) - 1
 
 
+@lru_cache(maxsize=1)
+def known_words(path: str) -> PretokenTrie:
+    """One trie per Python worker, which later tasks find filled."""
+    return PretokenTrie(load_pieces(path))
+
+
 def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -87,7 +96,7 @@ def count_tokens(
     path = vocabulary or default_vocabulary()
 
     def start():
-        trie = PretokenTrie(load_pieces(path))
+        trie = known_words(path)
 
         def count(body: bytes | None) -> tuple[int, int]:
             words = (body or b"").decode().split()

@@ -26,20 +26,25 @@ from tokenizers import Tokenizer
 from fleetscore.llm.common import storage
 
 NO_ID = -(2**63)
-CACHED_CHUNKS = 300_000
+CACHED_CHUNKS = 700_000
 
 
 class ChunkIds(dict):
     """Ids, as bytes, of text chunks without ASCII white space; each distinct chunk is encoded once.
 
-    Fits tokenizers that drop white space and never join text across it.
+    Fits tokenizers that drop white space and never join text across it, nor across the
+    end of a word and the marks that follow it. Such marks are looked up on their own.
     """
 
     def __init__(self, tokenizer: Tokenizer, kind: np.dtype) -> None:
         self.tokenizer, self.kind = tokenizer, kind
 
     def __missing__(self, chunk: bytes) -> bytes:
-        ids = np.array(self.tokenizer.encode(chunk.decode(), add_special_tokens=False).ids, self.kind).tobytes()
+        word = chunk.rstrip(b".,!?")
+        if len(word) < len(chunk) and word[-1:].isalnum():
+            ids = self[word] + self[chunk[len(word) :]]
+        else:
+            ids = np.array(self.tokenizer.encode_batch_fast([chunk.decode()], add_special_tokens=False)[0].ids, self.kind).tobytes()
         if len(chunk) <= 100:
             if len(self) >= CACHED_CHUNKS:
                 self.clear()
@@ -56,6 +61,13 @@ def id_type(tokenizer: Tokenizer) -> np.dtype:
     return np.dtype("<u2" if tokenizer.get_vocab_size() <= 2**16 else "<u4")
 
 
+@lru_cache(maxsize=1)
+def known_chunks(path: str) -> ChunkIds:
+    """One cache per Python worker, which later tasks find filled."""
+    tokenizer = load_tokenizer(path)
+    return ChunkIds(tokenizer, id_type(tokenizer))
+
+
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -73,9 +85,9 @@ def write_token_files(
     path = tokenizer or default_tokenizer()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_tokenizer(path)
-        kind = id_type(encoder)
-        known, end = ChunkIds(encoder, kind), np.array([end_id], kind).tobytes()
+        known = known_chunks(path)
+        kind = known.kind
+        end = np.array([end_id], kind).tobytes()
         system, root = storage(folder)
         name, lengths, keys = f"part-{uuid.uuid4().hex}", [], []
         ids = None

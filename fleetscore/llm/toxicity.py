@@ -149,7 +149,9 @@ def fit(
 
         return count
 
+    # Copies of one text would make all its words look telling, so each text counts once.
     labelled = docs.select(key, text).join(F.broadcast(chosen), key)
+    labelled = labelled.groupBy(text).agg(F.min(key).alias(key), F.max("label").alias("label"))
     kinds = {"terms": T.ArrayType(T.StringType()), "counts": T.ArrayType(T.LongType())}
     examples = measure_rows(labelled, [text], kinds, start, [key, "label"]).checkpoint()
     n, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
@@ -167,9 +169,14 @@ def fit(
         .select("term", F.col("n").cast("long"))
         .collect()
     )
-    known = F.array(*(F.lit(row["term"]) for row in terms)) if terms else F.array().cast("array<string>")
-    pairs = F.filter(F.arrays_zip("terms", "counts"), lambda pair: F.array_contains(known, pair["terms"]))
-    rows = examples.select(F.col(key).cast("string"), "label", pairs.alias("p")).select(key, "label", "p.terms", "p.counts").collect()
+    known = {row["term"] for row in terms}
+
+    def restrict(words: list[str], counts: list[int]) -> tuple:
+        told = [(w, n) for w, n in zip(words, counts, strict=True) if w in known]
+        return [w for w, _ in told], [n for _, n in told]
+
+    telling = measure_rows(examples, ["terms", "counts"], kinds, lambda: restrict)
+    rows = telling.select(F.col(key).cast("string"), "label", "terms", "counts").collect()
     return ToxicityModel([tuple(row) for row in terms], sorted(map(tuple, rows)))
 
 
