@@ -96,7 +96,8 @@ def parse_number(c: str | Column) -> Column:
     'Infinity', '1d', hexadecimal).
     """
     text = strip_ws(col(c))
-    return F.when(_only(text, _NUMBER_CHARS), text.try_cast("double"))
+    number = F.when(_only(text, _NUMBER_CHARS), text.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)  # 1e400 is no number either
 
 
 def is_plain_number(c: str | Column) -> Column:
@@ -150,11 +151,18 @@ def title_case(c: str | Column) -> Column:
     "O'Neil 3Pl")."""
     pieces = F.split(col(c), _TITLE_SPLIT)
     return F.array_join(
-        F.transform(pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substring(p, 2, 1 << 30)))),
+        F.transform(pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.lower(F.substr(p, F.lit(2))))),
         "",
     )
 
 
+def row_digest(columns: Sequence[Column]) -> Column:
+    """128 bits that two rows share exactly when all ``columns`` agree, null with null."""
+    texts = [c.cast("string") for c in columns]
+    parts = [F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.unhex(F.md5(F.concat(*parts)))
+
+
 def shortest_decimal(x: str | Column) -> Column:
     """The shortest text that reads back as the same double (73.3, 5.0, 12.0)."""
     return col(x).cast("double").cast("string")

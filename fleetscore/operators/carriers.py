@@ -37,11 +37,7 @@ def carrier_sla(partner_scorecard: DataFrame, carriers: DataFrame) -> DataFrame:
     )
 
 
-# The carriers table is broadcast to the delivery rows only up to this many rows.
-MAX_BROADCAST_CONTRACTS = 100_000
-
-
-def carrier_cost_caps(features: DataFrame, carriers: DataFrame, max_broadcast: int = MAX_BROADCAST_CONTRACTS) -> DataFrame:
+def carrier_cost_caps(features: DataFrame, carriers: DataFrame) -> DataFrame:
     """Each current contract's agreed cost-per-km cap against its partner's deliveries.
 
     Per contract: deliveries of the partner, priced deliveries (cost per km
@@ -49,16 +45,13 @@ def carrier_cost_caps(features: DataFrame, carriers: DataFrame, max_broadcast: i
     above the cap and their share of priced deliveries, and whether the mean is
     within the cap (null when the cap or the mean is missing).
 
-    Delivery rows stream through a hash join against the contracts, which are
-    broadcast once their row count is checked, so the large side is never
-    shuffled for the join (a partner with a large share of rows included); the
+    Adaptive execution broadcasts the contracts where their measured size allows
+    it and otherwise splits a partner with a large share of rows; the
     per-contract sums are partial aggregates. Contracts without deliveries are
     attached afterwards by a join of two small tables.
     """
     contracts = current_contracts(carriers).select("carrier_id", "display_name", "partner", "cost_per_km_cap")
     lookup = contracts.select("carrier_id", "partner", "cost_per_km_cap")
-    if lookup.count() <= max_broadcast:
-        lookup = F.broadcast(lookup)
     rows = features.select(F.col("delivery_partner").alias("partner"), "cost_per_km")
     cpk, cap = F.col("cost_per_km"), F.col("cost_per_km_cap")
     per_contract = (

@@ -5,7 +5,7 @@ Every table comes from one *facts row*: delivery rows are stacked once per
 dimension (plus a whole-network slice), aggregated in one pass, and the
 resulting small scorecard is reduced to a single row holding the network KPIs
 and the twelve arg-extreme picks. Each table is that row turned into rows with
-``inline``; messages are built with native string functions. Nothing is
+``inline``; a message states its row's measure, subjects and values. Nothing is
 collected, and an empty input yields no rows.
 """
 
@@ -87,96 +87,70 @@ def facts_from_partials(partials: DataFrame, round_means: bool = True) -> DataFr
 # ------------------------------------------------------------ formatting
 
 
-def member(pick: str) -> Column:
-    """A pick's member: the cleaned label of its dimension value."""
-    return F.col(pick)["member"]
-
-
-def label(pick: str) -> Column:
-    """Display label of a pick's member, for messages."""
-    return title_case(member(pick))
-
-
-def value(pick: str, measure: str | None = None) -> Column:
-    return F.col(pick)["value"] if measure is None else F.col(pick)[measure]
-
-
-def p1(x: Column) -> Column:
-    return F.format_number(x, 1)
-
-
-def money(x: Column) -> Column:
-    return F.concat(F.lit("₹"), F.format_number(x, 2))
+FORMATS = {
+    "%": lambda x: F.concat(F.format_number(x, 1), F.lit("%")),
+    "points": lambda x: F.concat(F.format_number(x, 1), F.lit(" points")),
+    "cost": lambda x: F.concat(F.lit("₹"), F.format_number(x, 2)),
+    "rating": lambda x: F.concat(F.format_number(x, 2), F.lit("/5")),
+    "deliveries": lambda x: F.concat(F.format_number(x, 0), F.lit(" deliveries")),
+}
 
 
 def _null_str() -> Column:
     return F.lit(None).cast("string")
 
 
-def _null_num() -> Column:
-    return F.lit(None).cast("double")
-
-
-def _row(ordinal, subject, val, other_subject, other_value, message, severity=None) -> Column:
-    fields = [
-        F.lit(ordinal).cast("int").alias("ordinal"),
-        (subject if subject is not None else _null_str()).cast("string").alias("subject"),
-        (val if val is not None else _null_num()).cast("double").alias("value"),
-        (other_subject if other_subject is not None else _null_str()).cast("string").alias("other_subject"),
-        (other_value if other_value is not None else _null_num()).cast("double").alias("other_value"),
-        message.alias("message"),
-    ]
-    if severity is not None:
-        fields.append(F.lit(severity).alias("severity"))
-    return F.struct(*fields)
-
-
-def _table(facts_row: DataFrame, rows: list[Column]) -> DataFrame:
-    return facts_row.select(F.inline(F.array(*rows)))
+def _shown(subject: str | None, value: str, unit: str) -> Column:
+    """A display label (the network's if there is no subject) and its value, 'n/a' where unknown."""
+    name = title_case(F.expr(f"{subject}.member")) if subject else F.lit("Network")
+    return F.concat_ws(" ", name, F.coalesce(FORMATS[unit](F.expr(value).cast("double")), F.lit("n/a")))
+
+
+def _insight(
+    measure: str,
+    unit: str,
+    value: str,
+    subject: str | None = None,
+    other: str | None = None,
+    other_value: str | None = None,
+    other_unit: str | None = None,
+    also: tuple[str, str] | None = None,
+    severity: str | None = None,
+) -> dict[str, Column]:
+    """One row. ``subject`` and ``other`` name picks, the values are SQL over the facts row; ``also``
+    is one more network value for the message, with its unit."""
+    parts = [_shown(subject, value, unit)]
+    if other_value:
+        parts.append(_shown(other, other_value, other_unit or unit))
+    elif other:
+        parts.append(title_case(F.expr(f"{other}.member")))
+    if also:
+        parts.append(_shown(None, *also))
+    row = {
+        "subject": F.expr(f"{subject}.member") if subject else _null_str(),
+        "value": F.expr(value).cast("double"),
+        "other_subject": F.expr(f"{other}.member") if other else _null_str(),
+        "other_value": F.expr(other_value or "null").cast("double"),
+        "message": F.concat(F.lit(f"{measure}: "), F.concat_ws("; ", *parts)),
+    }
+    return row | ({"severity": F.lit(severity)} if severity else {})
+
+
+def _table(facts_row: DataFrame, rows: list[dict[str, Column]]) -> DataFrame:
+    numbered = [{"ordinal": F.lit(i).cast("int"), **row} for i, row in enumerate(rows, start=1)]
+    return facts_row.select(F.inline(F.array(*[F.struct(*[c.alias(name) for name, c in row.items()]) for row in numbered])))
 
 
 # ------------------------------------------------------------ tables
 
 
-def _finding_rows() -> list[Column]:
+def _finding_rows() -> list[dict[str, Column]]:
     return [
-        _row(
-            1, None, F.col("on_time_pct"), None, F.col("failed_pct"),
-            F.concat(
-                F.lit("The network handled "), F.format_number(F.col("total_deliveries"), 0),
-                F.lit(" deliveries: "), p1(F.col("on_time_pct")), F.lit("% on time, "),
-                p1(F.col("delayed_pct")), F.lit("% delayed and "), p1(F.col("failed_pct")), F.lit("% failed."),
-            ),
-        ),
-        _row(
-            2, member("E1"), value("E1"), member("E2"), value("E2"),
-            F.concat(
-                label("E1"), F.lit(" has the best on-time rate among partners at "), p1(value("E1")),
-                F.lit("%, against "), p1(value("E2")), F.lit("% for "), label("E2"), F.lit("."),
-            ),
-        ),
-        _row(
-            3, member("E5"), value("E5"), member("E6"), value("E6"),
-            F.concat(
-                F.lit("Delays concentrate in the "), label("E5"), F.lit(" region at "), p1(value("E5")),
-                F.lit("%; the "), label("E6"), F.lit(" region is lowest at "), p1(value("E6")), F.lit("%."),
-            ),
-        ),
-        _row(
-            4, member("E8"), value("E8"), member("E9"), value("E9"),
-            F.concat(
-                label("E8"), F.lit(" weather shows the highest delay rate ("), p1(value("E8")),
-                F.lit("%), "), label("E9"), F.lit(" the lowest ("), p1(value("E9")), F.lit("%)."),
-            ),
-        ),
-        _row(
-            5, member("E3"), value("E3"), member("E4"), value("E4"),
-            F.concat(
-                F.lit("Average delivery cost is "), money(F.col("avg_delivery_cost")), F.lit(" across the network; "),
-                label("E3"), F.lit(" is dearest at "), money(value("E3")), F.lit(" and "), label("E4"),
-                F.lit(" cheapest at "), money(value("E4")), F.lit("."),
-            ),
-        ),
+        _insight("On time and failed", "%", "on_time_pct", other_value="failed_pct", also=("total_deliveries", "deliveries")),
+        _insight("On-time rate by partner", "%", "E1.value", "E1", "E2", "E2.value"),
+        _insight("Delay rate by region", "%", "E5.value", "E5", "E6", "E6.value"),
+        _insight("Delay rate by weather", "%", "E8.value", "E8", "E9", "E9.value"),
+        _insight("Mean cost by partner", "cost", "E3.value", "E3", "E4", "E4.value", also=("avg_delivery_cost", "cost")),
     ]
 
 
@@ -192,189 +166,63 @@ def headline_findings(facts_row: DataFrame) -> DataFrame:
 
 def executive_risks(facts_row: DataFrame) -> DataFrame:
     """Three risks: failures with the worst-delay region, partner spread, worst weather."""
-    spread = value("E1") - value("E2")
+    failures = _insight("Failure rate; highest regional delay rate", "%", "failed_pct", other="E5", other_value="E5.value")
+    failures |= {"subject": F.expr("E5.member"), "other_subject": _null_str()}
     rows = [
-        _row(
-            1, member("E5"), F.col("failed_pct"), None, value("E5"),
-            F.concat(
-                p1(F.col("failed_pct")), F.lit("% of deliveries fail; the "), label("E5"),
-                F.lit(" region needs watching with a delay rate of "), p1(value("E5")), F.lit("%."),
-            ),
-        ),
-        _row(
-            2, member("E1"), spread, member("E2"), None,
-            F.concat(
-                F.lit("Partner on-time rates spread "), p1(spread), F.lit(" points from "), label("E1"),
-                F.lit(" ("), p1(value("E1")), F.lit("%) to "), label("E2"), F.lit(" ("), p1(value("E2")),
-                F.lit("%); volume placed with weak partners puts service at risk."),
-            ),
-        ),
-        _row(
-            3, member("E8"), value("E8"), None, None,
-            F.concat(
-                label("E8"), F.lit(" weather comes with a "), p1(value("E8")),
-                F.lit("% delay rate; without contingency routing, service suffers in such spells."),
-            ),
-        ),
+        failures,
+        _insight("On-time gap between partners", "points", "E1.value - E2.value", "E1", "E2"),
+        _insight("Highest delay rate by weather", "%", "E8.value", "E8"),
     ]
     return _table(facts_row, rows)
 
 
 def executive_opportunities(facts_row: DataFrame, variant: str = "dashboard") -> DataFrame:
     """Three opportunities; ``variant='report'`` swaps row 3 for the lowest-delay region's on-time rate."""
-    gap = value("E1") - value("E2")
     rows = [
-        _row(
-            1, member("E2"), gap, member("E1"), None,
-            F.concat(
-                F.lit("Closing the "), p1(gap), F.lit("-point on-time gap by sharing "), label("E1"),
-                F.lit("'s practices with "), label("E2"), F.lit(" would lift the network rate."),
-            ),
-        ),
-        _row(
-            2, member("E3"), value("E3"), member("E4"), value("E4"),
-            F.concat(
-                F.lit("Partner costs range from "), money(value("E4")), F.lit(" ("), label("E4"), F.lit(") to "),
-                money(value("E3")), F.lit(" ("), label("E3"), F.lit("); renegotiating or reallocating would cut cost."),
-            ),
-        ),
+        _insight("On-time gap to the best partner", "points", "E1.value - E2.value", "E2", "E1"),
+        _insight("Mean cost by partner", "cost", "E3.value", "E3", "E4", "E4.value"),
+        _insight("On-time rate of the least delayed region", "%", "E6.on_time_pct", "E6")
+        if variant == "report"
+        else _insight("Highest delay rate by region", "%", "E5.value", "E5"),
     ]
-    if variant == "report":
-        rows.append(
-            _row(
-                3, member("E6"), value("E6", "on_time_pct"), None, None,
-                F.concat(
-                    F.lit("The "), label("E6"), F.lit(" region reaches "), p1(value("E6", "on_time_pct")),
-                    F.lit("% on time; its practices are a model for other regions."),
-                ),
-            )
-        )
-    else:
-        rows.append(
-            _row(
-                3, member("E5"), value("E5"), None, None,
-                F.concat(
-                    F.lit("A focused review of the "), label("E5"), F.lit(" region ("), p1(value("E5")),
-                    F.lit("% delayed) could raise the network on-time rate without broad investment."),
-                ),
-            )
-        )
     return _table(facts_row, rows)
 
 
 def recommended_actions(facts_row: DataFrame, variant: str = "dashboard") -> DataFrame:
-    """Five actions; ``variant='report'`` targets the costliest partner instead of mode in row 5."""
+    """Five actions' targets; ``variant='report'`` targets the costliest partner instead of mode in row 5."""
     rows = [
-        _row(
-            1, member("E2"), value("E2"), None, None,
-            F.concat(F.lit("Review volume given to "), label("E2"), F.lit(" ("), p1(value("E2")),
-                     F.lit("% on time) and set an improvement plan with on-time targets.")),
-        ),
-        _row(
-            2, member("E5"), value("E5"), None, None,
-            F.concat(F.lit("Investigate the root causes of delays in the "), label("E5"), F.lit(" region ("),
-                     p1(value("E5")), F.lit("% delayed): partner mix, routes and capacity.")),
-        ),
-        _row(
-            3, member("E8"), value("E8"), None, None,
-            F.concat(F.lit("Prepare contingency plans for "), label("E8"), F.lit(" weather ("), p1(value("E8")),
-                     F.lit("% delayed): early customer notices and rescheduling.")),
-        ),
-        _row(
-            4, member("E1"), value("E1"), None, None,
-            F.concat(F.lit("Benchmark the practices of "), label("E1"), F.lit(" ("), p1(value("E1")),
-                     F.lit("% on time) and extend them to weaker partners.")),
-        ),
+        _insight("Lowest on-time rate by partner", "%", "E2.value", "E2"),
+        _insight("Highest delay rate by region", "%", "E5.value", "E5"),
+        _insight("Highest delay rate by weather", "%", "E8.value", "E8"),
+        _insight("Highest on-time rate by partner", "%", "E1.value", "E1"),
+        _insight("Highest mean cost by partner", "cost", "E3.value", "E3")
+        if variant == "report"
+        else _insight("Highest mean cost by mode", "cost", "E12.value", "E12"),
     ]
-    if variant == "report":
-        rows.append(
-            _row(
-                5, member("E3"), value("E3"), None, None,
-                F.concat(F.lit("Analyse cost per km for the costliest partner, "), label("E3"), F.lit(" ("),
-                         money(value("E3")), F.lit(" per delivery).")),
-            )
-        )
-    else:
-        rows.append(
-            _row(
-                5, member("E12"), value("E12"), None, None,
-                F.concat(F.lit("Analyse cost per km and per kg for the "), label("E12"),
-                         F.lit(" mode (average "), money(value("E12")), F.lit(") to find pricing gaps.")),
-            )
-        )
     return _table(facts_row, rows)
 
 
 def risk_register(facts_row: DataFrame) -> DataFrame:
     """Five risk cards with fixed severities."""
     rows = [
-        _row(
-            1, member("E5"), value("E5"), None, F.col("delayed_pct"),
-            F.concat(label("E5"), F.lit(" region: "), p1(value("E5")), F.lit("% delayed against "),
-                     p1(F.col("delayed_pct")), F.lit("% network-wide.")),
-            "red",
-        ),
-        _row(
-            2, member("E2"), value("E2"), None, F.col("on_time_pct"),
-            F.concat(label("E2"), F.lit(": "), p1(value("E2")), F.lit("% on time against "),
-                     p1(F.col("on_time_pct")), F.lit("% network-wide.")),
-            "amber",
-        ),
-        _row(
-            3, member("E8"), value("E8"), None, None,
-            F.concat(label("E8"), F.lit(" weather: "), p1(value("E8")), F.lit("% delayed.")),
-            "amber",
-        ),
-        _row(
-            4, None, F.col("failed_pct"), None, F.col("failed_deliveries"),
-            F.concat(p1(F.col("failed_pct")), F.lit("% of deliveries failed ("),
-                     F.format_number(F.col("failed_deliveries"), 0), F.lit(" in total).")),
-            "red",
-        ),
-        _row(
-            5, member("E3"), value("E3"), None, F.col("avg_delivery_cost"),
-            F.concat(label("E3"), F.lit(" averages "), money(value("E3")), F.lit(" per delivery against "),
-                     money(F.col("avg_delivery_cost")), F.lit(" network-wide.")),
-            "amber",
-        ),
+        _insight("Delay rate", "%", "E5.value", "E5", other_value="delayed_pct", severity="red"),
+        _insight("On-time rate", "%", "E2.value", "E2", other_value="on_time_pct", severity="amber"),
+        _insight("Delay rate", "%", "E8.value", "E8", severity="amber"),
+        _insight("Failures", "%", "failed_pct", other_value="failed_deliveries", other_unit="deliveries", severity="red"),
+        _insight("Mean cost", "cost", "E3.value", "E3", other_value="avg_delivery_cost", severity="amber"),
     ]
     return _table(facts_row, rows)
 
 
 def opportunity_register(facts_row: DataFrame, variant: str = "dashboard") -> DataFrame:
     """Four opportunity cards (three for ``variant='report'``)."""
-    gap = value("E1") - value("E2")
-    cost_gap = value("E3") - value("E4")
     rows = [
-        _row(
-            1, member("E2"), gap, member("E1"), None,
-            F.concat(F.lit("Lift "), label("E2"), F.lit(" towards "), label("E1"), F.lit(": a "), p1(gap),
-                     F.lit("-point on-time gap.")),
-            "green",
-        ),
-        _row(
-            2, member("E3"), cost_gap, member("E4"), None,
-            F.concat(F.lit("Cost spread of "), money(cost_gap), F.lit(" per delivery between "), label("E3"),
-                     F.lit(" and "), label("E4"), F.lit(".")),
-            "green",
-        ),
-        _row(
-            3, member("E7"), value("E7"), None, None,
-            F.concat(F.lit("The "), label("E7"), F.lit(" region leads with "), p1(value("E7")),
-                     F.lit("% on time; replicate its practices.")),
-            "green",
-        ),
+        _insight("On-time gap", "points", "E1.value - E2.value", "E2", "E1", severity="green"),
+        _insight("Mean cost gap", "cost", "E3.value - E4.value", "E3", "E4", severity="green"),
+        _insight("Highest on-time rate by region", "%", "E7.value", "E7", severity="green"),
+        _insight("Highest rating by mode", "rating", "E11.value", "E11", severity="blue"),
     ]
-    if variant != "report":
-        rows.append(
-            _row(
-                4, member("E11"), value("E11"), None, None,
-                F.concat(F.lit("The "), label("E11"), F.lit(" mode earns the best rating ("),
-                         F.format_number(value("E11"), 2), F.lit("/5).")),
-                "blue",
-            )
-        )
-    return _table(facts_row, rows)
+    return _table(facts_row, rows[:3] if variant == "report" else rows)
 
 
 # The report summary's facts: (fact, pick or None, value column or pick measure).

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetscore.functions.expressions import pct, round_half_even
+from fleetscore.functions.expressions import pct, round_half_even, row_digest
 from fleetscore.operators import metrics
 from fleetscore.schema import SOURCE_COLUMNS
 
@@ -60,16 +60,17 @@ def replayed_rows(records: DataFrame) -> DataFrame:
     2. per identity, the earliest arrival's row count and file, and the total;
     3. per original file, the replayed originals and their later copies.
 
+    A digest stands for a row's sixteen identity columns, so no text is shuffled.
     Every aggregate buffer is fixed-width (counts, timestamps, a 64-bit hash
     standing in for the file name), so all three run as hash aggregates with
     no sort; file names come back through a join with the distinct files.
     """
-    identity = [*SOURCE_COLUMNS, "recorded_at"]
+    identity = row_digest([*map(F.col, SOURCE_COLUMNS), F.unix_micros("recorded_at")]).alias("identity")
     file_key = F.xxhash64("source_file")
-    per_arrival = records.groupBy(*identity, "received_at").agg(
+    per_arrival = records.groupBy(identity, "received_at").agg(
         F.count(F.lit(1)).alias("n"), F.min(file_key).alias("file_key")
     )
-    per_row = per_arrival.groupBy(*identity).agg(
+    per_row = per_arrival.groupBy("identity").agg(
         F.sum("n").alias("total"),
         F.min_by("n", "received_at").alias("first_n"),
         F.min_by("file_key", "received_at").alias("file_key"),

@@ -121,22 +121,19 @@ _COUNTS = {
 }
 
 # Costs carry cents, so their double sums would depend on summation order and
-# move a mean that sits on a rounding tie. They are also summed exactly as
-# decimals; the double sum is used only where the decimal sum overflows.
+# move a mean that sits on a rounding tie. They are summed exactly, as decimals,
+# in every group; a total beyond the type's range is an error, not another rule.
 EXACT_SUM = "decimal(38,8)"
 _EXACT = ("cost",)
 
+
 def partial_measures() -> list[Column]:
     """Aggregates over delivery rows that every measure is derived from."""
     aggs = [F.count(F.lit(1)).alias("_n")]
     aggs += [F.count_if(cond()).alias(f"_k_{k}") for k, cond in _COUNTS.items()]
     for k, expr in _MEAN_INPUTS.items():
-        aggs.append(F.sum(expr()).alias(f"_s_{k}"))
+        aggs.append(F.sum(expr().cast(EXACT_SUM) if k in _EXACT else expr()).alias(f"_s_{k}"))
         aggs.append(F.count(expr()).alias(f"_c_{k}"))
-    for k in _EXACT:
-        exact = _MEAN_INPUTS[k]().try_cast(EXACT_SUM)
-        aggs.append(F.try_sum(exact).alias(f"_e_{k}"))
-        aggs.append(F.count_if(_MEAN_INPUTS[k]().isNotNull() & exact.isNull()).alias(f"_x_{k}"))
     return aggs
 
 
@@ -147,21 +144,11 @@ def merged_measures() -> list[Column]:
     for k in _MEAN_INPUTS:
         aggs.append(F.sum(f"_s_{k}").alias(f"_s_{k}"))
         aggs.append(F.sum(f"_c_{k}").alias(f"_c_{k}"))
-    for k in _EXACT:
-        aggs.append(F.try_sum(f"_e_{k}").alias(f"_e_{k}"))
-        # A partial whose exact sum overflowed counts as overflowed here too.
-        aggs.append(
-            (F.sum(f"_x_{k}") + F.count_if(F.col(f"_e_{k}").isNull() & (F.col(f"_c_{k}") > 0))).alias(f"_x_{k}")
-        )
     return aggs
 
 
 def _sum(k: str) -> Column:
-    """Sum of a measure input: exact where kept exactly and it did not overflow."""
-    if k in _EXACT:
-        exact_ok = (F.col(f"_x_{k}") == 0) & F.col(f"_e_{k}").isNotNull()
-        return F.when(exact_ok, F.col(f"_e_{k}").cast("double")).otherwise(F.col(f"_s_{k}"))
-    return F.col(f"_s_{k}")
+    return F.col(f"_s_{k}").cast("double")
 
 
 def _mean(k: str) -> Column:

@@ -27,6 +27,7 @@ from fleetscore.functions.expressions import (
     is_plain_number,
     null_na_tokens,
     parse_number,
+    row_digest,
 )
 from fleetscore.schema import SOURCE_COLUMNS
 
@@ -94,21 +95,16 @@ def numeric_source_columns(raw: DataFrame, columns: Sequence[str] = SOURCE_COLUM
 def dedup_keys(numeric: Sequence[str], columns: Sequence[str] = SOURCE_COLUMNS) -> list[Column]:
     """Comparison keys: numbers for wholly numeric columns, else the raw text
     with missing tokens as null (so missing equals missing)."""
-    return [
-        (parse_number(c) if c in numeric else null_na_tokens(c)).alias(f"_k{i}")
-        for i, c in enumerate(columns)
-    ]
+    # Adding zero makes -0.0 the same text as 0.0.
+    return [parse_number(c) + F.lit(0.0) if c in numeric else null_na_tokens(c) for c in columns]
 
 
 def duplicate_rows(raw: DataFrame, numeric: Sequence[str] | None = None) -> DataFrame:
     """One row: ``value`` = rows minus distinct rows over the fifteen source columns."""
     if numeric is None:
         numeric = numeric_source_columns(raw)
-    keys = dedup_keys(numeric)
-    names = [f"_k{i}" for i in range(len(keys))]
     return (
-        raw.select(*keys)
-        .groupBy(*names)
+        raw.groupBy(row_digest(dedup_keys(numeric)))
         .agg(F.count(F.lit(1)).alias("n"))
         .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("value"))
     )
@@ -165,24 +161,19 @@ def shape(raw: DataFrame) -> DataFrame:
 
 
 def audit_groups(raw: DataFrame, numeric: Sequence[str]) -> DataFrame:
-    """Rows grouped by their fifteen comparison keys, with per-group counts of
-    every row-level check. The single shuffle the audit needs."""
-    keys = dedup_keys(numeric)
-    names = [f"_k{i}" for i in range(len(keys))]
+    """Rows grouped by a digest of their fifteen comparison keys, with the parsed
+    id and per-group counts of every row-level check. The single shuffle the
+    audit needs; it carries no text."""
     flags = [missing_cells_in_row().alias("missing_cells")] + [
         check().cast("int").alias(name) for name, check in ROW_CHECKS.items()
     ]
-    id_index = SOURCE_COLUMNS.index("delivery_id")
-    id_key = F.col(names[id_index])
-    parsed_id = id_key if "delivery_id" in numeric else parse_number(id_key)
     return (
-        raw.select(*keys, *flags)
-        .groupBy(*names)
+        raw.select(row_digest(dedup_keys(numeric)).alias("_row"), parse_number("delivery_id").alias("_id"), *flags)
+        .groupBy("_row", "_id")
         .agg(
             F.count(F.lit(1)).alias("n"),
             *[F.sum(f).alias(f) for f in ["missing_cells", *ROW_CHECKS]],
         )
-        .withColumn("_id", parsed_id)
     )
 
 

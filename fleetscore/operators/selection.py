@@ -8,8 +8,8 @@ space.
 
 Saved views apply many selections at once. Rather than pairing every delivery
 with every view, deliveries are first aggregated into partial measures per
-distinct *slice* (the seven cleaned labels together), which partial
-aggregation shrinks map-side to a few thousand rows however large the input.
+distinct *slice* (the seven cleaned labels together), of which there are as
+many as the labels combine to.
 Slices are then matched to views and the partials merged per view.
 """
 
@@ -23,10 +23,7 @@ from pyspark.sql import functions as F
 from fleetscore.functions.expressions import normalize_pick, title_case
 from fleetscore.operators import metrics
 from fleetscore.schema import FILTER_DIMENSIONS
-
-# Views are broadcast to the slice side only up to this many rows; beyond it the
-# match runs as an ordinary (shuffled) join.
-MAX_BROADCAST_VIEWS = 100_000
+from fleetscore.session import checkpoint_dir
 
 SLICE_COLUMNS = tuple(column for _, column, _ in FILTER_DIMENSIONS)
 _COLUMN_OF = {key: column for key, column, _ in FILTER_DIMENSIONS}
@@ -99,31 +96,31 @@ def normalized_views(views: DataFrame) -> DataFrame:
     return views.select(*cols).dropDuplicates(["view_id"])
 
 
-def view_match(slices: DataFrame, views: DataFrame) -> Column:
-    """True when a slice passes a view's selection (null list = unfiltered)."""
-    cond = F.lit(True)
-    for key, column, _ in FILTER_DIMENSIONS:
-        picks = views[f"{key}_picks"]
-        cond = cond & (picks.isNull() | F.coalesce(F.array_contains(picks, slices[column]), F.lit(False)))
-    return cond
-
-
 def slice_partials(clean: DataFrame) -> DataFrame:
     """Partial measures per distinct combination of the seven filter labels."""
     keep = list(dict.fromkeys([*metrics.MEASURE_INPUTS, *SLICE_COLUMNS]))
     return clean.select(*keep).groupBy(*SLICE_COLUMNS).agg(*metrics.partial_measures())
 
 
-def match_views(slices: DataFrame, views: DataFrame, max_broadcast: int = MAX_BROADCAST_VIEWS) -> DataFrame:
+def match_views(slices: DataFrame, views: DataFrame) -> DataFrame:
     """(view_id, slice columns, partials) for every slice a view keeps.
 
-    The views table is broadcast only when its measured row count is at most
-    ``max_broadcast``; a larger one joins without the hint.
+    For each dimension a slice's label looks up the views that pick it; together
+    with the views that leave the dimension open these accept the slice there.
+    Views accepting it in all seven dimensions keep it. Only equality joins on
+    labels are needed, so no slice meets a view that does not want it.
     """
-    v = normalized_views(views)
-    if v.count() <= max_broadcast:
-        v = F.broadcast(v)
-    return slices.join(v, view_match(slices, v), "inner").select("view_id", *slices.columns)
+    checkpoint_dir(slices.sparkSession)
+    v = normalized_views(views).checkpoint()
+    matched, accepted = slices, None
+    for key, column, _ in FILTER_DIMENSIONS:
+        picks, label = F.col(f"{key}_picks"), f"_label_{key}"
+        picked = v.select("view_id", F.explode(picks).alias(label)).groupBy(label).agg(F.collect_list("view_id").alias(f"_views_{key}"))
+        matched = matched.join(picked, F.col(column) == F.col(label), "left")
+        left_open = v.where(picks.isNull()).agg(F.collect_list("view_id")).scalar()
+        here = F.concat(left_open, F.coalesce(f"_views_{key}", F.array().cast("array<long>")))
+        accepted = here if accepted is None else F.array_intersect(accepted, here)
+    return matched.select(F.explode(accepted).alias("view_id"), *slices.columns)
 
 
 def saved_view_kpis(clean: DataFrame, views: DataFrame) -> DataFrame:

@@ -3,7 +3,12 @@
 Each job takes a session and the folder holding ``delivery_records.parquet``
 (and, where named, ``manual_uploads``, ``carriers`` and ``saved_views``) and
 returns a lazy DataFrame. Jobs whose duty includes writing a table write it
-under the session's shared checkpoint folder and return the table read back.
+to the folder the caller names, by default a new one of their own under the
+session's shared checkpoint folder, and return the table read back.
+
+Instead of a folder of tables, jobs on deliveries also take a CSV export (a path
+ending in ``.csv``) or, where they need no raw text, a stored clean table (a folder
+ending in ``.clean``, as :func:`ingest_delivery_records` writes it).
 """
 
 from __future__ import annotations
@@ -27,7 +32,7 @@ from fleetscore.operators.features import (
     weight_band as weight_band_expr,
 )
 from fleetscore.plans import report
-from fleetscore.plans.common import clean_records, clean_uploads, feature_rows, raw_deliveries
+from fleetscore.plans.common import CLEAN_SUFFIX, clean_records, clean_uploads, feature_rows, raw_deliveries
 from fleetscore.schema import (
     CATEGORY_COLUMNS,
     DISTANCE_BANDS,
@@ -39,7 +44,16 @@ from fleetscore.schema import (
     WEIGHT_BANDS,
 )
 from fleetscore.sources.readers import read_carriers, read_delivery_records, read_saved_views
-from fleetscore.session import results_dir
+from fleetscore.session import run_dir
+
+# What each source of the clean table adds to the delivery columns.
+METADATA_TYPES = {
+    "source_file": "string",
+    "recorded_at": "timestamp",
+    "received_at": "timestamp",
+    "uploaded_at": "timestamp",
+    "sheet_name": "string",
+}
 
 # ---------------------------------------------------------------- cleaning
 
@@ -67,11 +81,21 @@ def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.select(*[parse_number(c).alias(c) for c in NUMERIC_COLUMNS])
 
 
-def ingest_delivery_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and type every landed record, write the clean table, return it."""
-    path = results_dir(spark, "clean_deliveries/source=landed")
-    clean_records(spark, data_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def _store_clean(spark: SparkSession, rows: DataFrame, table: str | None, source: str, batch: str) -> DataFrame:
+    """Replace one batch of one source in a clean table; returns the batch read back.
+
+    Every source is stored with the same columns, null where it has none, so the
+    whole table reads as one, with ``source`` and ``batch`` as markers.
+    """
+    path = f"{table or run_dir(spark, 'deliveries') + CLEAN_SUFFIX}/source={source}/batch={batch}"
+    blank = {c: F.lit(None).cast(kind) for c, kind in METADATA_TYPES.items() if c not in rows.columns}
+    rows.withColumns(blank).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*rows.columns)
+
+
+def ingest_delivery_records(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Clean and type every landed record, write them to the clean table, return them."""
+    return _store_clean(spark, clean_records(spark, data_dir), table, "landed", "all")
 
 
 def time_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,9 +157,9 @@ def performance_category(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def delivery_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_features(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Write the feature table (clean records plus ten derived columns) and return it."""
-    path = results_dir(spark, "delivery_features")
+    path = table or run_dir(spark, "delivery_features")
     feature_rows(spark, data_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -244,7 +268,7 @@ def dq_id_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the audit table (twelve checks and a verdict) and return it."""
-    path = results_dir(spark, "dq_report")
+    path = run_dir(spark, "dq_report")
     quality.audit_report(raw_deliveries(spark, data_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -295,16 +319,10 @@ def partner_mode_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partner_mode_cost_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Partners down, modes across, mean cost in the cells (absent pairs null).
-
-    The pivot turns the (small, one row per observed pair) result of
-    :func:`partner_mode_cost` around, so the cells are exactly its means. The
-    mode values are listed first from that result, so the pivot needs no
-    discovery pass of its own.
-    """
-    pairs = partner_mode_cost(spark, data_dir)
-    modes = [r[0] for r in pairs.select("delivery_mode").distinct().orderBy("delivery_mode").collect()]
-    return pairs.groupBy("delivery_partner").pivot("delivery_mode", modes).agg(F.first("avg_cost"))
+    """One row per partner with its mean cost by mode, as a map (absent pairs are no keys)."""
+    cell = F.struct("delivery_mode", "avg_cost")
+    costs = F.map_from_entries(F.array_sort(F.collect_list(cell))).alias("avg_cost_by_mode")
+    return partner_mode_cost(spark, data_dir).groupBy("delivery_partner").agg(costs)
 
 
 def cost_distance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,10 +330,10 @@ def cost_distance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.least_squares(clean_records(spark, data_dir), "delivery_mode", "distance_km", "delivery_cost")
 
 
-def cost_distance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_distance_sample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Seeded sample of min(2000, n) (distance, cost, mode) rows."""
     return stats.seeded_sample(
-        feature_rows(spark, data_dir), ["distance_km", "delivery_cost", "delivery_mode"]
+        feature_rows(spark, data_dir), ["distance_km", "delivery_cost", "delivery_mode"], seed=seed
     )
 
 
@@ -407,14 +425,14 @@ def executive_risks(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.executive_risks(_facts(spark, data_dir))
 
 
-def executive_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three opportunities (dashboard variant)."""
-    return insights.executive_opportunities(_facts(spark, data_dir))
+def executive_opportunities(spark: SparkSession, data_dir: str, variant: str = "dashboard") -> DataFrame:
+    """Three opportunities (``variant``: dashboard or report)."""
+    return insights.executive_opportunities(_facts(spark, data_dir), variant)
 
 
-def recommended_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five recommended actions (dashboard variant)."""
-    return insights.recommended_actions(_facts(spark, data_dir))
+def recommended_actions(spark: SparkSession, data_dir: str, variant: str = "dashboard") -> DataFrame:
+    """Five recommended actions (``variant``: dashboard or report)."""
+    return insights.recommended_actions(_facts(spark, data_dir), variant)
 
 
 def risk_register(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -422,9 +440,9 @@ def risk_register(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.risk_register(_facts(spark, data_dir))
 
 
-def opportunity_register(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four opportunity cards (dashboard variant)."""
-    return insights.opportunity_register(_facts(spark, data_dir))
+def opportunity_register(spark: SparkSession, data_dir: str, variant: str = "dashboard") -> DataFrame:
+    """Four opportunity cards (``variant``: dashboard or report)."""
+    return insights.opportunity_register(_facts(spark, data_dir), variant)
 
 
 def report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -482,12 +500,12 @@ def view_ranked_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, late rows and worst lag per landing file."""
-    return landing.arrival_lag_profile(read_delivery_records(spark, data_dir, spread=False))
+    return landing.arrival_lag_profile(read_delivery_records(spark, data_dir))
 
 
 def replayed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Originals that landed again later, per original file."""
-    return landing.replayed_rows(read_delivery_records(spark, data_dir, spread=False))
+    return landing.replayed_rows(read_delivery_records(spark, data_dir))
 
 
 def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -508,13 +526,10 @@ def union_source_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ingest_manual_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normalise upload headers, clean the values, append them to the clean
-    table (as its ``source=manual`` part; a rerun replaces that part) and
-    return the cleaned uploads."""
-    path = results_dir(spark, "clean_deliveries/source=manual")
-    clean_uploads(spark, data_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def ingest_manual_uploads(spark: SparkSession, data_dir: str, table: str | None = None, batch: str = "all") -> DataFrame:
+    """Normalise upload headers, clean the values, append them to the clean table
+    and return them. A rerun replaces the rows of its own ``batch`` only."""
+    return _store_clean(spark, clean_uploads(spark, data_dir), table, "manual", batch)
 
 
 def carrier_sla_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -550,8 +565,10 @@ def delivery_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- report and pages
 
 
-def _view_choice(spark: SparkSession, data_dir: str, view_id: int | None = None):
-    """The selection of a saved view (the lowest view id by default); one small row."""
+def _view_choice(spark: SparkSession, data_dir: str, view_id: int | None = None, picks: dict | None = None):
+    """The selection ``picks`` if given, else that of a saved view (by default the one with the lowest id)."""
+    if picks is not None:
+        return picks
     views = read_saved_views(spark, data_dir)
     if view_id is not None:
         views = views.where(F.col("view_id") == view_id)
@@ -559,56 +576,53 @@ def _view_choice(spark: SparkSession, data_dir: str, view_id: int | None = None)
     return selection.view_selection(row) if row is not None else None
 
 
-def dashboard_overview(spark: SparkSession, data_dir: str, view_id: int | None = None) -> DataFrame:
+def dashboard_overview(spark: SparkSession, data_dir: str, view_id: int | None = None, picks: dict | None = None) -> DataFrame:
     """Command-centre page for a saved view, as (part, payload) rows."""
-    return report.as_long_table(report.overview_page(clean_records(spark, data_dir), _view_choice(spark, data_dir, view_id)))
+    return report.as_long_table(report.overview_page(clean_records(spark, data_dir), _view_choice(spark, data_dir, view_id, picks)))
 
 
-def dashboard_service(spark: SparkSession, data_dir: str, view_id: int | None = None) -> DataFrame:
+def dashboard_service(spark: SparkSession, data_dir: str, view_id: int | None = None, picks: dict | None = None) -> DataFrame:
     """Service page for a saved view, as (part, payload) rows."""
-    return report.as_long_table(report.service_page(clean_records(spark, data_dir), _view_choice(spark, data_dir, view_id)))
+    return report.as_long_table(report.service_page(clean_records(spark, data_dir), _view_choice(spark, data_dir, view_id, picks)))
 
 
-def dashboard_cost(spark: SparkSession, data_dir: str, view_id: int | None = None) -> DataFrame:
+def dashboard_cost(spark: SparkSession, data_dir: str, view_id: int | None = None, picks: dict | None = None) -> DataFrame:
     """Cost page for a saved view, as (part, payload) rows."""
-    return report.as_long_table(report.cost_page(clean_records(spark, data_dir), _view_choice(spark, data_dir, view_id)))
+    return report.as_long_table(report.cost_page(clean_records(spark, data_dir), _view_choice(spark, data_dir, view_id, picks)))
 
 
-def dashboard_ratings(spark: SparkSession, data_dir: str, view_id: int | None = None) -> DataFrame:
+def dashboard_ratings(spark: SparkSession, data_dir: str, view_id: int | None = None, picks: dict | None = None) -> DataFrame:
     """Ratings page for a saved view, as (part, payload) rows."""
-    return report.as_long_table(report.ratings_page(clean_records(spark, data_dir), _view_choice(spark, data_dir, view_id)))
+    return report.as_long_table(report.ratings_page(clean_records(spark, data_dir), _view_choice(spark, data_dir, view_id, picks)))
 
 
-def dashboard_risk(spark: SparkSession, data_dir: str, view_id: int | None = None) -> DataFrame:
+def dashboard_risk(spark: SparkSession, data_dir: str, view_id: int | None = None, picks: dict | None = None) -> DataFrame:
     """Risk page for a saved view plus the unfiltered audit, as (part, payload) rows."""
     raw = raw_deliveries(spark, data_dir)
-    return report.as_long_table(report.risk_page(raw, clean_records(spark, data_dir), _view_choice(spark, data_dir, view_id)))
+    return report.as_long_table(report.risk_page(raw, clean_records(spark, data_dir), _view_choice(spark, data_dir, view_id, picks)))
 
 
-def _clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean table, written once and read by every report table."""
-    return ingest_delivery_records(spark, data_dir)
+def _write_report(spark: SparkSession, data_dir: str, out_dir: str, variant: str) -> DataFrame:
+    """An empty input writes nothing; otherwise every report table reads one stored clean table."""
+    raw = raw_deliveries(spark, data_dir)
+    clean = raw if raw.isEmpty() else ingest_delivery_records(spark, data_dir)
+    return report.write_report(spark, raw, clean, out_dir, variant=variant)
 
 
-def report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every report result table to its own folder; (table_name, row_count).
 
     Tables are the registered jobs' results (dashboard variants), so each
     written table holds as many rows as its job returns.
     """
-    out_dir = results_dir(spark, "report_tables")
-    return report.write_report(
-        spark, raw_deliveries(spark, data_dir), _clean_table(spark, data_dir), out_dir, variant="dashboard"
-    )
+    return _write_report(spark, data_dir, out_dir or run_dir(spark, "report_tables"), "dashboard")
 
 
-def executive_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def executive_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The batch report (report variants), written table by table and read back
     as (table_name, payload) rows."""
-    out_dir = results_dir(spark, "executive_report")
-    manifest = report.write_report(
-        spark, raw_deliveries(spark, data_dir), _clean_table(spark, data_dir), out_dir, variant="report"
-    )
+    out_dir = out_dir or run_dir(spark, "executive_report")
+    manifest = _write_report(spark, data_dir, out_dir, "report")
     names = [r["table_name"] for r in manifest.collect()]
     if not names:
         return manifest.select(F.col("table_name"), F.lit(None).cast("string").alias("payload"))

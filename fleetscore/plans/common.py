@@ -6,16 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetscore.operators.clean import clean_deliveries, normalize_headers
 from fleetscore.operators.features import add_features
-from fleetscore.sources.readers import read_delivery_records, read_manual_uploads
+from fleetscore.sources.readers import read_delivery_csv, read_delivery_records, read_manual_uploads
+
+
+# Folders of stored clean tables end so; jobs read them without cleaning again.
+CLEAN_SUFFIX = ".clean"
 
 
 def raw_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_delivery_records(spark, data_dir)
+    """Records as landed, from a folder of tables or from a CSV export (a path ending in .csv)."""
+    return read_delivery_csv(spark, data_dir) if data_dir.endswith(".csv") else read_delivery_records(spark, data_dir)
 
 
 def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed records cleaned and typed; every row kept."""
-    return clean_deliveries(read_delivery_records(spark, data_dir))
+    """Records cleaned and typed; every row kept. A stored clean table is read as it is."""
+    if data_dir.rstrip("/").endswith(CLEAN_SUFFIX):
+        return spark.read.parquet(data_dir)
+    return clean_deliveries(raw_deliveries(spark, data_dir))
 
 
 def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:

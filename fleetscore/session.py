@@ -48,11 +48,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def results_dir(spark: SparkSession, name: str) -> str:
-    """A folder for result table ``name`` under the shared checkpoint folder."""
-    return f"{checkpoint_dir(spark)}/fleetscore/{name}"
-
-
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder, unique to this call, under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/fleetscore/{name}-{uuid.uuid4().hex[:12]}"

@@ -103,8 +103,8 @@ def start_daily_status_counts(
     return _trigger(writer, available_now, interval).start()
 
 
-def run_until_idle(query: StreamingQuery, timeout_seconds: int = 600) -> None:
-    """Wait for an available-now query to finish; re-raise its failure."""
+def run_until_idle(query: StreamingQuery, timeout_seconds: int | None = None) -> None:
+    """Wait for an available-now query to finish, without a limit by default; re-raise its failure."""
     query.awaitTermination(timeout_seconds)
     if query.isActive:
         query.stop()

@@ -1,5 +1,7 @@
 """Laws the jobs keep whatever the data: row counts, totals, partitioning."""
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
@@ -146,16 +148,6 @@ def test_kpi_display_matches_python_formatting(spark, sf001):
 
 def test_cost_matrix_matches_long_form(spark, odd):
     long_form = {(r["delivery_partner"], r["delivery_mode"]): r["avg_cost"] for r in batch.partner_mode_cost(spark, odd).collect()}
-    matrix = batch.partner_mode_cost_matrix(spark, odd)
-    modes = [c for c in matrix.columns if c != "delivery_partner"]
-    cells = 0
-    for row in matrix.collect():
-        for m in modes:
-            v = row[m]
-            key = (row["delivery_partner"], m)
-            if key in long_form:
-                cells += 1
-                assert (v is None and long_form[key] is None) or abs(v - long_form[key]) < 1e-6 * max(1.0, abs(v))
-            else:
-                assert v is None
-    assert cells == len(long_form)
+    matrix = batch.partner_mode_cost_matrix(spark, odd).collect()
+    cells = {(r["delivery_partner"], mode): cost for r in matrix for mode, cost in r["avg_cost_by_mode"].items()}
+    assert cells == pytest.approx(long_form)

@@ -4,6 +4,8 @@ pruned columns and pushed filters."""
 import contextlib
 import io
 
+import re
+
 import pytest
 
 from fleetscore.operators import selection
@@ -51,3 +53,11 @@ def test_selection_filter_reaches_the_scan_of_a_stored_table(spark, sf0001, tmp_
     with contextlib.redirect_stdout(buf):
         selection.filter_deliveries(stored, {"region": ["North", " south "]}).explain("formatted")
     assert "PushedFilters: [In(region, [north,south])]" in buf.getvalue()
+
+
+@pytest.mark.parametrize("job", [batch.dq_duplicate_rows, batch.replayed_rows])
+def test_no_exchange_carries_text_columns(spark, sf0001, job):
+    query = job(spark, sf0001)._jdf.queryExecution()
+    plan = spark._jvm.PythonSQLUtils.explainString(query, "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert shuffled and not any("delivery_partner" in columns for columns in shuffled)

@@ -12,12 +12,12 @@ PROBE = """
 import sys
 sys.path.insert(0, sys.argv[1])
 from pyspark.sql import SparkSession
-from fleetscore.session import checkpoint_dir, results_dir
+from fleetscore.session import checkpoint_dir, run_dir
 spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate()
 first = checkpoint_dir(spark)
 print("FIRST", first)
 print("SECOND", checkpoint_dir(spark))
-print("RESULTS", results_dir(spark, "x"))
+print("RESULTS", run_dir(spark, "x"))
 spark.stop()
 """
 
@@ -38,7 +38,7 @@ def test_configured_folder_is_used(tmp_path):
     shared = tmp_path / "shared"
     got = run_probe(tmp_path, [f"spark.checkpoint.dir {shared}"])
     assert got["FIRST"] == str(shared) == got["SECOND"]
-    assert got["RESULTS"] == f"{shared}/fleetscore/x"
+    assert got["RESULTS"].startswith(f"{shared}/fleetscore/x-")
 
 
 def test_local_session_without_a_folder_gets_its_own(tmp_path):
