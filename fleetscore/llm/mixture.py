@@ -19,6 +19,8 @@ from fleetscore.llm.common import ensure_checkpoints
 
 # A leaf's hashed order is cut into this many ranges; only the range where the budget ends is sorted.
 RANGES = 4096
+# A hundred bytes each: trees up to this size are sent to every executor.
+BROADCAST_LEAVES = 100_000
 
 # Sources are numbered feeds; those from 10 on are licensed collections, the others crawls.
 TREE = {
@@ -83,8 +85,8 @@ def mix_to_weights(
     node's weight among its siblings, 1 if not named. ``budget`` counts tokens (default:
     as many as there are), and a document's tokens are its words unless ``n_tokens`` says
     otherwise. Documents without tokens cost nothing and stay once, in epoch 0, where
-    their leaf has a budget. Rows alike in key and text are taken together. The texts
-    are not shuffled: two slim passes find, for each leaf, where its last epoch ends.
+    their leaf has a budget. Rows alike in key and text are taken together. Two slim
+    passes find, for each leaf, where its last epoch ends; the texts then only meet that.
     """
     ensure_checkpoints(docs.sparkSession)
     names = [f"__{level}" for level in levels]
@@ -116,7 +118,9 @@ def mix_to_weights(
     running = F.col("before") + F.sum("n_tokens").over(Window.partitionBy(*names).orderBy("place"))
     # The first document that no longer fits bounds the prefix; a leaf without one takes none beyond whole epochs.
     cuts = last.withColumn("upto", running).where("upto > rest").groupBy(*names).agg(F.min("place").alias("cut"))
-    plan = budgets.join(cuts, names, "left")
+    plan = budgets.join(cuts, names, "left").checkpoint()
+    if plan.count() <= BROADCAST_LEAVES:  # else the texts are shuffled to meet their leaves
+        plan = F.broadcast(plan)
     chosen = docs.drop("epoch").withColumns({**nodes, "__row": F.xxhash64(key, text), "__count": count}).join(plan, names)
     extra = (order(F.col("__row")) < F.col("cut")).cast("long")
     free = F.when((F.col("__count") == 0) & (F.col("budget") > 0), F.lit(1))
