@@ -27,6 +27,13 @@ from fleetscore.llm.common import storage
 
 NO_ID = -(2**63)
 CACHED_CHUNKS = 700_000
+LONGEST_CACHED = 100
+
+
+def without_marks(chunk: bytes) -> bytes:
+    """The word before closing marks, or the whole chunk where no ASCII word ends in them."""
+    word = chunk.rstrip(b".,!?")
+    return word if word[-1:].isalnum() else chunk
 
 
 class ChunkIds(dict):
@@ -39,16 +46,35 @@ class ChunkIds(dict):
     def __init__(self, tokenizer: Tokenizer, kind: np.dtype) -> None:
         self.tokenizer, self.kind = tokenizer, kind
 
+    def of_text(self, text: bytes) -> bytes:
+        chunks = text.split()
+        self.learn({without_marks(chunk) for chunk in chunks if chunk not in self})
+        return b"".join(map(self.__getitem__, chunks))
+
+    def learn(self, chunks: set[bytes]) -> None:
+        """Encode new chunks as one text, as a call costs as much as a short word; offsets tell them apart."""
+        new = [chunk for chunk in chunks if len(chunk) <= LONGEST_CACHED and chunk not in self]
+        words = [chunk.decode() for chunk in new]
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ids = np.array(found.ids, self.kind)
+        ends = np.cumsum([len(word) + 1 for word in words])
+        stops = np.searchsorted([start for start, _ in found.offsets], ends).tolist()
+        for chunk, start, stop in zip(new, [0, *stops], stops, strict=False):
+            self.keep(chunk, ids[start:stop].tobytes())
+
+    def keep(self, chunk: bytes, ids: bytes) -> None:
+        if len(self) >= CACHED_CHUNKS:
+            self.clear()
+        self[chunk] = ids
+
     def __missing__(self, chunk: bytes) -> bytes:
-        word = chunk.rstrip(b".,!?")
-        if len(word) < len(chunk) and word[-1:].isalnum():
+        word = without_marks(chunk)
+        if len(word) < len(chunk):
             ids = self[word] + self[chunk[len(word) :]]
         else:
-            ids = np.array(self.tokenizer.encode_batch_fast([chunk.decode()], add_special_tokens=False)[0].ids, self.kind).tobytes()
-        if len(chunk) <= 100:
-            if len(self) >= CACHED_CHUNKS:
-                self.clear()
-            self[chunk] = ids
+            ids = np.array(self.tokenizer.encode(chunk.decode(), add_special_tokens=False).ids, self.kind).tobytes()
+        if len(chunk) <= LONGEST_CACHED:
+            self.keep(chunk, ids)
         return ids
 
 
@@ -95,7 +121,7 @@ def write_token_files(
             for doc, body in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), strict=True):
                 if ids is None:
                     ids = system.open_output_stream(f"{root}/{name}.ids")
-                encoded = b"".join(map(known.__getitem__, (body or b"").split())) + end
+                encoded = known.of_text(body or b"") + end
                 ids.write(encoded)
                 lengths.append(len(encoded) // kind.itemsize)
                 keys.append(NO_ID if doc is None else doc)
