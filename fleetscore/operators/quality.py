@@ -236,18 +236,14 @@ def report_from_counts(counts: DataFrame) -> DataFrame:
     return counts.select(F.inline(F.array(*structs, verdict)))
 
 
-def label_cardinalities(df: DataFrame, dimensions=PROFILE_DIMENSIONS, cleaned: bool = False) -> DataFrame:
+def label_cardinalities(df: DataFrame, dimensions=PROFILE_DIMENSIONS) -> DataFrame:
     """One row: number of distinct cleaned labels per dimension ('nan' counts).
 
     Each row is stacked into (dimension, label) pairs and de-duplicated
-    map-side, so only the few distinct labels per task are shuffled. Pass
-    ``cleaned=True`` for a table whose labels are already clean.
+    map-side, so only the few distinct labels per task are shuffled.
     """
     pairs = F.array(
-        *[
-            F.struct(F.lit(name).alias("dimension"), (F.col(c) if cleaned else clean_label(c)).alias("label"))
-            for name, c in dimensions
-        ]
+        *[F.struct(F.lit(name).alias("dimension"), clean_label(c).alias("label")) for name, c in dimensions]
     )
     distinct = df.select(F.inline(pairs)).groupBy("dimension", "label").agg(F.lit(1).alias("one"))
     per_dim = distinct.groupBy("dimension").agg(F.count(F.lit(1)).alias("n"))

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetscore.operators import insights, metrics, quality, ranking, selection, stats
+from fleetscore.operators.features import performance_category
 from fleetscore.schema import DISTANCE_BANDS, WEIGHT_BANDS
-from fleetscore.functions.expressions import band_order
+from fleetscore.functions.expressions import band_order, pct
 from fleetscore.session import checkpoint_dir
 
 NETWORK = insights.NETWORK
@@ -36,6 +37,7 @@ PAGE_DIMENSIONS = (
     "delivery_status",
     "delivery_rating",
 )
+PARTNER_MODE = "partner_mode"
 REPORT_SCORECARD_TABLES = {
     "partner": "delivery_partner",
     "region": "region",
@@ -100,13 +102,47 @@ def rating_distribution_of(partials: DataFrame) -> DataFrame:
     return ranking.shares(counts, "delivery_rating", position=False)
 
 
+def rating_high_low_of(partials: DataFrame) -> DataFrame:
+    """Ratings >= 4 and <= 2 as counts and shares of all rows; no row for an empty selection."""
+    rating = F.when(F.col("dimension") == "delivery_rating", F.col("dim_value").cast("double"))
+    count = lambda chosen: F.coalesce(F.sum(F.when(chosen, F.col("_n"))), F.lit(0))
+    counts = partials.agg(
+        count(rating >= 4).alias("high_count"),
+        count(rating <= 2).alias("low_count"),
+        count(F.col("dimension") == NETWORK).alias("rows"),
+    )
+    shares = [pct(f"{side}_count", "rows").alias(f"{side}_pct") for side in ("high", "low")]
+    return counts.where(F.col("rows") > 0).select("high_count", "low_count", *shares)
+
+
+def rating_by_performance_of(partials: DataFrame) -> DataFrame:
+    statuses = _dim(partials, "delivery_status").withColumn("delivery_status", F.col("dim_value"))
+    return (
+        statuses.groupBy(performance_category().alias("performance_category"))
+        .agg(*metrics.merged_measures())
+        .select("performance_category", metrics.mean_of("rating").alias("avg_rating"), F.col("_n").alias("deliveries"))
+    )
+
+
+def partner_mode_cost_of(partials: DataFrame) -> DataFrame:
+    pair = F.from_json("dim_value", "delivery_partner string, delivery_mode string")
+    return _dim(partials, PARTNER_MODE).select(
+        pair.alias("pair"), metrics.mean_of("cost").alias("avg_cost"), F.col("_n").alias("deliveries")
+    ).select("pair.*", "avg_cost", "deliveries")
+
+
+def label_cardinalities_of(partials: DataFrame) -> DataFrame:
+    """What :func:`quality.label_cardinalities` counts: partials hold one row per label."""
+    return partials.agg(*[F.count_if(F.col("dimension") == c).alias(name) for name, c in quality.PROFILE_DIMENSIONS])
+
+
 def report_scorecard_of(partials: DataFrame, dimension: str) -> DataFrame:
     return _dim(partials, dimension).select(
         "dimension", "dim_value", *metrics.report_scorecard_projection()
     )
 
 
-def report_tables(raw: DataFrame, clean: DataFrame, partials: DataFrame, variant: str = "report") -> dict[str, DataFrame]:
+def report_tables(raw: DataFrame, partials: DataFrame, variant: str = "report") -> dict[str, DataFrame]:
     """Every result table of the batch report, keyed by table name.
 
     The audit's grouped pass runs once and is checkpointed (one row); the audit
@@ -117,7 +153,7 @@ def report_tables(raw: DataFrame, clean: DataFrame, partials: DataFrame, variant
     audit = quality.audit_counts(raw).checkpoint(eager=True)
     tables = {
         "dq_report": quality.report_from_counts(audit),
-        "dataset_profile": quality.profile_from_counts(audit, quality.label_cardinalities(clean, cleaned=True)),
+        "dataset_profile": quality.profile_from_counts(audit, label_cardinalities_of(partials)),
         "network_kpis": kpis_of(partials),
         "executive_findings": insights.executive_findings(facts_rounded),
         "executive_risks": insights.executive_risks(facts_rounded),
@@ -155,7 +191,7 @@ def write_report(
         return spark.createDataFrame([], MANIFEST_SCHEMA)
     checkpoint_dir(spark)
     partials = page_partials(clean).checkpoint(eager=True)
-    tables = report_tables(raw, clean, partials, variant)
+    tables = report_tables(raw, partials, variant)
 
     def write(name: str) -> tuple[str, int]:
         path = f"{out_dir.rstrip('/')}/{name}"
@@ -193,7 +229,7 @@ def _ranked(partials: DataFrame, orderings) -> DataFrame:
 def overview_page(clean: DataFrame, choice: Mapping | None = None) -> dict[str, DataFrame]:
     """Command centre: KPIs with status, status shares, ranked partners, region
     and mode scorecards and the first three findings."""
-    partials = shared_partials(selection.filter_deliveries(clean, choice))
+    partials = shared_partials(selection.filter_deliveries(clean, choice), (*insights.FACT_DIMENSIONS, "delivery_status"))
     kpis = kpis_of(partials)
     return {
         "kpis": kpis,
@@ -208,7 +244,7 @@ def overview_page(clean: DataFrame, choice: Mapping | None = None) -> dict[str,
 
 def service_page(clean: DataFrame, choice: Mapping | None = None) -> dict[str, DataFrame]:
     """Service: KPIs; partner, region, vehicle and weather scorecards ranked; mode scorecard."""
-    partials = shared_partials(selection.filter_deliveries(clean, choice))
+    partials = shared_partials(selection.filter_deliveries(clean, choice), insights.FACT_DIMENSIONS)
     return {
         "kpis": kpis_of(partials),
         "ranked": _ranked(
@@ -229,7 +265,10 @@ def cost_page(clean: DataFrame, choice: Mapping | None = None) -> dict[str, Data
     """Cost: KPIs, partner cost ranking, region, mode and band scorecards, the
     cost-distance sample and the partner-by-mode cost matrix (long form)."""
     chosen = selection.filter_deliveries(clean, choice)
-    partials = shared_partials(chosen)
+    pairs = chosen.withColumn(PARTNER_MODE, F.to_json(F.struct("delivery_partner", "delivery_mode")))
+    partials = shared_partials(
+        pairs, ("delivery_partner", "region", "delivery_mode", "distance_band", "weight_band", PARTNER_MODE)
+    )
     return {
         "kpis": kpis_of(partials),
         "partners_by_cost": _ranked(
@@ -240,28 +279,22 @@ def cost_page(clean: DataFrame, choice: Mapping | None = None) -> dict[str, Data
         "distance_bands": scorecard_of(partials, "distance_band"),
         "weight_bands": scorecard_of(partials, "weight_band"),
         "cost_distance_sample": stats.seeded_sample(chosen, ["distance_km", "delivery_cost", "delivery_mode"]),
-        "partner_mode_cost": chosen.groupBy("delivery_partner", "delivery_mode")
-        .agg(*metrics.partial_measures())
-        .select("delivery_partner", "delivery_mode", metrics.mean_of("cost").alias("avg_cost"),
-                F.col("_n").alias("deliveries")),
+        "partner_mode_cost": partner_mode_cost_of(partials),
     }
 
 
 def ratings_page(clean: DataFrame, choice: Mapping | None = None) -> dict[str, DataFrame]:
     """Ratings: KPIs, rating distribution, high and low shares, rating by
     performance and five scorecards ranked by rating."""
-    from fleetscore.operators.features import performance_category
-
-    chosen = selection.filter_deliveries(clean, choice)
-    partials = shared_partials(chosen)
+    shown = ("delivery_partner", "region", "delivery_mode", "vehicle_type", "package_type")
+    partials = shared_partials(
+        selection.filter_deliveries(clean, choice), (*shown, "delivery_status", "delivery_rating")
+    )
     return {
         "kpis": kpis_of(partials),
         "rating_distribution": rating_distribution_of(partials),
-        # A global aggregate yields a row even for no input; a page shows none.
-        "rating_high_low": ranking.rating_high_low(chosen).where(F.col("high_pct").isNotNull()),
-        "rating_by_performance": chosen.groupBy(performance_category().alias("performance_category")).agg(
-            F.avg("delivery_rating").alias("avg_rating"), F.count(F.lit(1)).alias("deliveries")
-        ),
+        "rating_high_low": rating_high_low_of(partials),
+        "rating_by_performance": rating_by_performance_of(partials),
         "ranked_by_rating": _ranked(
             partials,
             [
@@ -277,7 +310,8 @@ def ratings_page(clean: DataFrame, choice: Mapping | None = None) -> dict[str, D
 
 def risk_page(raw: DataFrame, clean: DataFrame, choice: Mapping | None = None) -> dict[str, DataFrame]:
     """Risk: the insight tables for the selection plus the unfiltered audit."""
-    facts_row = insights.facts_from_partials(shared_partials(selection.filter_deliveries(clean, choice)))
+    partials = shared_partials(selection.filter_deliveries(clean, choice), insights.FACT_DIMENSIONS)
+    facts_row = insights.facts_from_partials(partials)
     return {
         "executive_findings": insights.executive_findings(facts_row),
         "executive_risks": insights.executive_risks(facts_row),
