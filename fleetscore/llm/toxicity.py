@@ -24,7 +24,7 @@ from fleetscore.llm.common import ensure_checkpoints, measure_rows
 from fleetscore.llm.decontaminate import TO_SPACE
 
 NEIGHBOURS = 50
-BLOCK = 64
+BLOCK = 256
 LEAST_DOCUMENTS = 5
 LEAST_CHI_SQUARE = 25.0
 CACHED_QUERIES = 50_000
@@ -71,14 +71,16 @@ class BlockMaxIndex:
                 bounds[blocks] += weight * most
         found: list[tuple[float, int]] = []
         for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= (found[-1][0] if len(found) == k else 0.0):
+            least = found[-1][0] if len(found) == k else 0.0
+            if bounds[block] <= least:
                 break
             scores = np.zeros(BLOCK)
             for term, weight in query.items():
                 own = self.postings.get(term, {}).get(block)
                 if own:
                     scores[own[0]] += weight * own[1]
-            found += [(float(scores[e]), block * BLOCK + e) for e in np.flatnonzero(scores).tolist()]
+            near = np.flatnonzero((scores > 0) & (scores >= least))
+            found += zip(scores[near].tolist(), (block * BLOCK + near).tolist(), strict=True)
             found = sorted(found, key=lambda x: (-x[0], x[1]))[:k]
         return found
 
