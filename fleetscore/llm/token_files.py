@@ -26,8 +26,13 @@ from tokenizers import Tokenizer
 from fleetscore.llm.common import storage
 
 NO_ID = -(2**63)
-CACHED_CHUNKS = 700_000
+CACHED_CHUNKS = 1_000_000
 LONGEST_CACHED = 100
+# Byte-level vocabularies write the bytes that do not print as the characters from U+0100 on, in order.
+PRINTED = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_LETTERS = {byte: 0x100 + i for i, byte in enumerate(b for b in range(0x100) if b not in PRINTED)}
+LATIN_END = "\u0250"
+PROBE = "It's 12 o'clock,  OK?!\nDie Straße (ÉCOLE) don't e\u0301 -- naïve... x2"
 
 
 def without_marks(chunk: bytes) -> bytes:
@@ -39,42 +44,44 @@ def without_marks(chunk: bytes) -> bytes:
 class ChunkIds(dict):
     """Ids, as bytes, of text chunks without ASCII white space; each distinct chunk is encoded once.
 
-    Fits tokenizers that drop white space and never join text across it, nor across the
-    end of a word and the marks that follow it. Such marks are looked up on their own.
+    That is right for tokenizers that drop white space, ignore case and never join text
+    across the end of a word. A probe text tells whether a tokenizer is of this kind; the
+    others encode every text as a whole.
     """
 
     def __init__(self, tokenizer: Tokenizer, kind: np.dtype) -> None:
-        self.tokenizer, self.kind = tokenizer, kind
+        self.tokenizer, self.kind, self.model = tokenizer, kind, tokenizer.model
+        self.by_chunk = self.join(PROBE.encode()) == self.encode(PROBE)
 
     def of_text(self, text: bytes) -> bytes:
-        chunks = text.split()
-        self.learn({without_marks(chunk) for chunk in chunks if chunk not in self})
-        return b"".join(map(self.__getitem__, chunks))
-
-    def learn(self, chunks: set[bytes]) -> None:
-        """Encode new chunks as one text, as a call costs as much as a short word; offsets tell them apart."""
-        new = [chunk for chunk in chunks if len(chunk) <= LONGEST_CACHED and chunk not in self]
-        words = [chunk.decode() for chunk in new]
-        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ids = np.array(found.ids, self.kind)
-        ends = np.cumsum([len(word) + 1 for word in words])
-        stops = np.searchsorted([start for start, _ in found.offsets], ends).tolist()
-        for chunk, start, stop in zip(new, [0, *stops], stops, strict=False):
-            self.keep(chunk, ids[start:stop].tobytes())
-
-    def keep(self, chunk: bytes, ids: bytes) -> None:
-        if len(self) >= CACHED_CHUNKS:
-            self.clear()
-        self[chunk] = ids
+        return self.join(text) if self.by_chunk else self.encode(text.decode())
+
+    def join(self, text: bytes) -> bytes:
+        return b"".join(map(self.__getitem__, text.split()))
+
+    def encode(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
+
+    def encode_word(self, word: str) -> bytes:
+        """Latin letters alone need no normalising or splitting and go straight to the vocabulary's merges."""
+        letters = word.lower()
+        if not letters.isalpha() or max(letters) >= LATIN_END:
+            return self.encode(word)
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(BYTE_LETTERS)
+        pieces = self.model.tokenize(letters)
+        return np.array([piece.id for piece in pieces], self.kind).tobytes()
 
     def __missing__(self, chunk: bytes) -> bytes:
         word = without_marks(chunk)
         if len(word) < len(chunk):
             ids = self[word] + self[chunk[len(word) :]]
         else:
-            ids = np.array(self.tokenizer.encode(chunk.decode(), add_special_tokens=False).ids, self.kind).tobytes()
+            ids = self.encode_word(chunk.decode())
         if len(chunk) <= LONGEST_CACHED:
-            self.keep(chunk, ids)
+            if len(self) >= CACHED_CHUNKS:
+                self.clear()
+            self[chunk] = ids
         return ids
 
 
