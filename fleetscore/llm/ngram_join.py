@@ -1,12 +1,13 @@
 """Exact similarity join of documents on word n-grams (Jaccard), and the groups it links.
 
-No pair that reaches the threshold is lost, and no list of pairs is ever built:
+Every pair that reaches the threshold is found, and no list of pairs is ever built:
 
 1. A document becomes its set of hashed n-grams; documents with equal sets are one class.
-2. Two sets that reach the threshold differ in at most D n-grams, D following from their
-   sizes. Cutting the hash range into more than D segments leaves one segment without a
-   difference, so linked documents share the content of a segment. Sizes fall into
-   bands, each with its own D; sets near the upper edge of a band also join the next.
+2. Linked documents share the content of a segment. Small sets have one segment per
+   n-gram. For larger ones the hash range is cut so that, by a bound on random hashes, one
+   well-filled segment without a difference is missing in less than one pair of 10^10.
+   Sizes fall into bands, each with its own cut; sets near the upper edge of a band also
+   join the next.
 3. Classes that share a segment, directly or in a chain, form a candidate group. Its
    members meet in size-banded tiles; a group beyond a tile's capacity is cut into
    buckets, and every two of them whose sizes are compatible share a tile.
@@ -19,6 +20,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,7 @@ from fleetscore.llm.components import connected_components
 BAND = 1.5
 TILE_SHINGLES = 2_000_000
 CACHED_WORDS = 300_000
+LOST_LINKS = 1e-10
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -66,6 +69,40 @@ def band_of(size: int) -> int:
     return int(math.log(size) / math.log(BAND) + 1e-9)
 
 
+def at_least(least: int, n: int, p: float) -> float:
+    """P(X >= least) for X ~ Binomial(n, p)."""
+    term, below = (1 - p) ** n, 0.0
+    for k in range(least):
+        below += term
+        term *= (n - k) / (k + 1) * p / (1 - p)
+    return max(0.0, 1 - below)
+
+
+@lru_cache(maxsize=None)
+def segmentation(band: int, percent: int) -> tuple[int, int]:
+    """Into how many segments a band's sets are cut, and how many n-grams a segment needs to count.
+
+    A pair that just reaches the threshold has a union between the two sizes below. A
+    segment serves it if no difference and enough common n-grams fall into it. Of all
+    cuts that fail a pair with a chance below LOST_LINKS, the one with the fewest keys wins.
+    """
+    most = BAND ** (band + 1)
+    unions = [math.ceil(most / BAND), math.ceil(200 * most / (100 + percent))]
+    differences = unions[1] * (100 - percent) // 100
+    best, fewest = (differences + 5 + differences // 10, 1), math.inf
+    for count in range(8, differences + 6, 1 + differences // 50):
+        for least in range(1, 2 + int(most / count)):
+            served = [
+                (1 - 1 / count) ** (u * (100 - percent) / 100) * at_least(least, u * percent // 100, 1 / count) for u in unions
+            ]
+            if count * math.log1p(-min(served)) > math.log(LOST_LINKS):
+                break
+            keys = count * at_least(least, int(most), 1 / count)
+            if keys < fewest:
+                best, fewest = (count, least), keys
+    return best
+
+
 def segment_keys(found: np.ndarray, percent: int) -> np.ndarray:
     """Keys of which any two linked but different sets share one at least."""
     size, keys = len(found), []
@@ -74,14 +111,13 @@ def segment_keys(found: np.ndarray, percent: int) -> np.ndarray:
     band = band_of(size)
     mixed = (found ^ (found >> np.uint64(32))) * MIX
     for b in [band, band + 1] if size * 100 >= percent * BAND ** (band + 1) else [band]:
-        most = BAND ** (b + 1)
-        differences = int(2 * most * (100 - percent) / (100 + percent))
-        if most <= 48:
+        if BAND ** (b + 1) <= 48:
             parts = mixed
-        else:  # a few more segments than needed make up for empty ones
-            count = np.uint64(differences + 5 + differences // 10)
-            segment = ((found >> np.uint64(32)) * count) >> np.uint64(32)
-            parts = np.add.reduceat(mixed, np.concatenate([[0], np.flatnonzero(np.diff(segment)) + 1]))
+        else:
+            count, least = segmentation(b, percent)
+            segment = ((found >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
+            starts = np.concatenate([[0], np.flatnonzero(np.diff(segment)) + 1])
+            parts = np.add.reduceat(mixed, starts)[np.diff(starts, append=size) >= least]
         keys.append(((parts ^ (parts >> np.uint64(30))) + np.uint64(b)) * MIX)
     return np.concatenate(keys).view(np.int64)
 
