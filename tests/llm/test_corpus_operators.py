@@ -104,3 +104,15 @@ def test_mixture_meets_budgets_by_whole_epochs_and_a_prefix(spark):
     assert tokens[None] == 0 and 145 < tokens["small"] <= 150 and 145 < tokens["large"] <= 150
     copies = [sum(r["doc_id"] == i for r in mixed) for i in range(20)]
     assert set(copies) == {2, 3} and sum(r["doc_id"] == 5000 for r in mixed) == 1
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+@pytest.mark.parametrize("union", [30, 60, 90, 150, 220, 400, 1500])
+def test_sets_at_the_threshold_share_a_segment(percent, union):
+    rng = np.random.default_rng(union)
+    for _ in range(200):
+        found = np.unique(rng.integers(0, 2**64, union, np.uint64))
+        odd = rng.permutation(union)[: union * (100 - percent) // 100]
+        cut = rng.integers(0, len(odd) + 1)
+        keys = [ngram_join.segment_keys(np.delete(found, part), percent) for part in (odd[:cut], odd[cut:])]
+        assert len(np.intersect1d(*keys))
