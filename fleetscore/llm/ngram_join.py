@@ -1,6 +1,7 @@
 """Exact similarity join of documents on word n-grams (Jaccard), and the groups it links.
 
-Every pair that reaches the threshold is found, and no list of pairs is ever built:
+Similarities are exact, and no list of pairs is ever built. A link can only be missed by the
+chance that step 2 bounds:
 
 1. A document becomes its set of hashed n-grams; documents with equal sets are one class.
 2. Linked documents share the content of a segment. Small sets have one segment per
