@@ -19,13 +19,16 @@ MALE_TITLES = ["Mr", "Herr", "Monsieur", "Señor", "Господин"]
 FEMALE_TITLES = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Госпожа"]
 TITLE = "|".join(sorted(MALE_TITLES + FEMALE_TITLES, key=len, reverse=True))
 
+# Groups of four and a shorter last one, which after a space needs a digit: "I" may be the next word. Norway's are the shortest.
+IBAN = r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?:[A-Z0-9]{1,3}| (?=[A-Z]{0,2}\d)[A-Z0-9]{1,3})?|NO\d{2} ?\d{4} ?\d{4} ?\d{3}"
+
 # In order of precedence. Every pattern starts at a boundary and is possessive or bounded, so search time is linear.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}+",
     "secret": r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,128}+|[0-9A-F]{32,128}+|(?:AKIA|ASIA)[A-Z0-9]{16}|(?:gh[opsu]_|sk-)[A-Za-z0-9]{20,80}+)(?![\p{L}\p{N}])",
     "ip": r"(?<![\p{N}.])(?:\d{1,3}\.){3}\d{1,3}(?![\p{N}]|\.\p{N})",
     "phone": r"(?<![\p{L}\p{N}+])(?:\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4})(?!\p{N})",
-    "number": r"(?<![\p{L}\p{N}])(?:\d{3}-\d{2}-\d{4}|\d{13,19}|\d{4}(?:[ -]\d{4}){3}|[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7})(?![\p{L}\p{N}])",
+    "number": rf"(?<![\p{{L}}\p{{N}}])(?:\d{{3}}-\d{{2}}-\d{{4}}|\d{{13,19}}|\d{{4}}(?:[ -]\d{{4}}){{3}}|{IBAN})(?![\p{{L}}\p{{N}}])",
     "person": rf"(?<!\p{{L}})(?:{TITLE})\.? \p{{Lu}}\p{{Ll}}{{1,30}}+(?: \p{{Lu}}\p{{Ll}}{{1,30}}+)?",
 }
 ENTITY = "|".join(PATTERNS.values())
