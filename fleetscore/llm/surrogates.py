@@ -32,8 +32,8 @@ PATTERNS = {
     "person": rf"(?<!\p{{L}})(?:{TITLE})\.? \p{{Lu}}\p{{Ll}}{{1,30}}+(?: \p{{Lu}}\p{{Ll}}{{1,30}}+)?",
 }
 ENTITY = "|".join(PATTERNS.values())
-# Cheap test: texts without a digit, an at sign or a title hold no entity.
-HINT = rf"[@0-9]|(?:{TITLE})\.? \p{{Lu}}"
+# Cheap test: texts without a digit, an at sign, the start of a key or a title hold no entity.
+HINT = rf"[@0-9]|AKIA|ASIA|gh[opsu]_|sk-|[a-f]{{32}}|[A-F]{{32}}|(?:{TITLE})\.? \p{{Lu}}"
 
 DIGITS = "0123456789"
 LETTERS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "àáâãäåèéêëìíîïòóôõöùúûü", "аеиоуыэюя", "бвгджзклмнпрстфхцчш", "αεηιουω", "βγδζθκλμνξπρστφχψ"]
