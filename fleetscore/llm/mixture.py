@@ -43,17 +43,26 @@ def share(budget: float, weights: pd.Series, room: pd.Series) -> pd.Series:
     return given
 
 
-def split_by_weight(level: str, weights: dict[str, float]) -> Callable[[pd.DataFrame], pd.DataFrame]:
+def split_by_weight(level: str, weights: dict[str, float], by_size: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def split(children: pd.DataFrame) -> pd.DataFrame:
         children = children.sort_values(level, ignore_index=True)
         own = children[level].map(lambda name: float(weights.get(name, 1.0)))
+        if by_size:  # the named nodes share by weight what they hold together; room is in proportion to tokens
+            named, room = children[level].isin(list(weights)), children["room"]
+            total = own[named].sum()
+            own = room.where(~named, own * (room[named].sum() / total if total else 0.0))
         return children.assign(budget=share(children["budget"].iloc[0], own, children["room"]))
 
     return split
 
 
 def leaf_budgets(
-    leaves: DataFrame, levels: list[str], weights: Mapping[str, Mapping[str, float]], tokens: int, max_epochs: float
+    leaves: DataFrame,
+    levels: list[str],
+    weights: Mapping[str, Mapping[str, float]],
+    tokens: int,
+    max_epochs: float,
+    by_size: bool = False,
 ) -> DataFrame:
     """``leaves`` (levels and n_tokens) with the ``budget`` of each; one small grouped step per level."""
     nodes = leaves.withColumn("room", F.col("n_tokens") * F.lit(float(max_epochs)))
@@ -62,7 +71,7 @@ def leaf_budgets(
         above, here = levels[:depth], levels[: depth + 1]
         children = nodes.groupBy(*here).agg(F.sum("room").alias("room"))
         children = children.join(budgets, above) if above else children.withColumn("budget", F.lit(float(tokens)))
-        split = split_by_weight(level, dict(weights.get(level, {})))
+        split = split_by_weight(level, dict(weights.get(level, {})), by_size)
         budgets = children.groupBy(*above).applyInPandas(split, children.schema).drop("room")
     return leaves.join(budgets, levels)
 
@@ -74,6 +83,7 @@ def mix_to_weights(
     budget: int | None = None,
     n_tokens: Column | None = None,
     max_epochs: float = 4,
+    by_size: bool = False,
     seed: int = 42,
     key: str = "doc_id",
     text: str = "text",
@@ -82,7 +92,9 @@ def mix_to_weights(
 
     ``levels`` names the tree's levels from the top, each with the SQL expression that
     gives a document's node; null nodes are called "unknown". ``weights[level][node]`` is a
-    node's weight among its siblings, 1 if not named. ``budget`` counts tokens (default:
+    node's weight among its siblings, 1 if not named. With ``by_size``, nodes not named keep
+    the share of tokens that they hold among their siblings, and the named ones divide the
+    rest by weight, so only named nodes shift the mixture. ``budget`` counts tokens (default:
     as many as there are), and a document's tokens are its words unless ``n_tokens`` says
     otherwise. Documents without tokens cost nothing and stay once, in epoch 0, where
     their leaf has a budget. Rows alike in key and text are taken together. Two slim
@@ -100,9 +112,10 @@ def mix_to_weights(
     leaves = slim.groupBy(*names).agg(F.sum("n_tokens").alias("n_tokens")).checkpoint()
     total = budget if budget is not None else leaves.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
     targets = {f"__{level}": dict(named) for level, named in weights.items()}
-    budgets = leaf_budgets(leaves, names, targets, total, max_epochs)
-    whole = F.coalesce(F.floor(F.try_divide("budget", "n_tokens")), F.lit(0)).cast("long")
-    budgets = budgets.select(*names, "budget", whole.alias("epochs"), (F.col("budget") - whole * F.col("n_tokens")).alias("rest"))
+    budgets = leaf_budgets(leaves, names, targets, total, max_epochs, by_size)
+    tokens = F.round("budget")  # a share that is a whole epoch must not miss it by a rounding error
+    whole = F.coalesce(F.floor(F.try_divide(tokens, "n_tokens")), F.lit(0)).cast("long")
+    budgets = budgets.select(*names, "budget", whole.alias("epochs"), (tokens - whole * F.col("n_tokens")).alias("rest"))
     budgets = budgets.checkpoint()
 
     def order(row: Column) -> Column:

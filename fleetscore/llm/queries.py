@@ -81,7 +81,7 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents, and how often, give a corpus of the same size with the target shares."""
     docs = read_table(spark, data_dir, "documents")
-    return mixture.mix_to_weights(docs, mixture.TREE, mixture.TARGETS).select("doc_id", "lang", "source", "epoch")
+    return mixture.mix_to_weights(docs, mixture.TREE, mixture.TARGETS, by_size=True).select("doc_id", "lang", "source", "epoch")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in the target shares, scarce sources repeated; as many tokens as before."""
-    return mixture.mix_to_weights(docs, mixture.TREE, mixture.TARGETS).select(*docs.columns)
+    return mixture.mix_to_weights(docs, mixture.TREE, mixture.TARGETS, by_size=True).select(*docs.columns)
 
 
 def shuffle_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

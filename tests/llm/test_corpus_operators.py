@@ -6,7 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from fleetscore.llm import mixture, ngram_join, shuffle_shards, warc
+from fleetscore.llm import mixture, ngram_join, shuffle_shards, stages, warc
 from fleetscore.llm.components import connected_components
 
 
@@ -106,6 +106,21 @@ def test_mixture_meets_budgets_by_whole_epochs_and_a_prefix(spark):
     assert set(copies) == {2, 3} and sum(r["doc_id"] == 5000 for r in mixed) == 1
 
 
+def test_only_named_nodes_shift_the_mixture(spark):
+    leaves = [("en", "hot", 700), ("en", "a", 70), ("de", "b", 30), ("other", "c", 200)]
+    leaves = spark.createDataFrame(leaves, "lang string, source string, n_tokens long")
+    found = mixture.leaf_budgets(leaves, ["lang", "source"], {"lang": {"en": 3, "de": 0.5}}, 1000, 40, by_size=True).collect()
+    assert {r["source"]: r["budget"] for r in found} == pytest.approx({"hot": 800 * 6 / 7 * 10 / 11, "a": 800 * 6 / 7 / 11, "b": 800 / 7, "c": 200})
+
+
+def test_mixed_sources_keep_what_no_target_changes(spark):
+    # Crawls and licensed sources already have their target shares; languages without a target keep theirs.
+    sizes = {("src1", "xx"): 397, ("src2", "xx"): 13, ("src3", None): 190, ("src10", "xx"): 371, ("src11", "yy"): 29}
+    rows = [(source, lang) for (source, lang), n in sizes.items() for _ in range(n)]
+    docs = spark.createDataFrame([(i, "word", *row) for i, row in enumerate(rows)], "doc_id long, text string, source string, lang string")
+    assert sorted(r["doc_id"] for r in stages.mix_sources(spark, docs, "").collect()) == list(range(len(rows)))
+
+
 @pytest.mark.parametrize("percent", [80, 85])
 @pytest.mark.parametrize("union", [30, 60, 90, 150, 220, 400, 1500])
 def test_sets_at_the_threshold_share_a_segment(percent, union):
