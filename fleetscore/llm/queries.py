@@ -35,15 +35,19 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deals all documents into 40 shards by a uniform shuffle; counts differ by one at most."""
+    """Writes all documents in 40 shards, dealt by a uniform shuffle, and lists them as read back; counts differ by one at most."""
+    folder = run_dir(spark, "shuffled_shards")
+    shuffle_shards.shuffle_into_shards(read_table(spark, data_dir, "documents"), SHARDS).write.parquet(folder)
     text = F.coalesce("text", F.lit(""))
-    docs = read_table(spark, data_dir, "documents").select(
+    return spark.read.parquet(folder).select(
         "doc_id",
         (F.octet_length(text) + 16).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    return shuffle_shards.shuffle_into_shards(docs, SHARDS).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:

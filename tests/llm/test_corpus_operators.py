@@ -1,12 +1,14 @@
 """Operators that relate documents to each other."""
 
 import random
+import zlib
 from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from fleetscore.llm import mixture, ngram_join, shuffle_shards, stages, warc
+from fleetscore.llm import mixture, ngram_join, queries, shuffle_shards, stages, warc
 from fleetscore.llm.components import connected_components
 
 
@@ -70,6 +72,17 @@ def test_shuffle_places_every_row_once(spark):
     assert shuffle_shards.shuffle_into_shards(rows.limit(0), 10).count() == 0
 
 
+def test_shard_checksums_tell_a_lost_text(spark, tmp_path, monkeypatch):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(50)], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: r["text_crc32"] for r in queries.shuffled_shards(spark, str(tmp_path)).collect()}
+    assert found == {i: zlib.crc32(f"text {i}".encode()) for i in range(50)}
+    shuffle, lost = shuffle_shards.shuffle_into_shards, F.when(F.col("doc_id") != 7, F.col("text"))
+    monkeypatch.setattr(shuffle_shards, "shuffle_into_shards", lambda rows, n: shuffle(rows, n).withColumn("text", lost))
+    after = {r["doc_id"]: r["text_crc32"] for r in queries.shuffled_shards(spark, str(tmp_path)).collect()}
+    assert after == found | {7: 0}
+
+
 def test_archives_round_trip_and_repeat_exactly(spark, tmp_path):
     page = "<p>" + "é" * 80
     rows = [(5, "http://a.test/", page), (3, None, page), (9, "http://b.test/x y\n", page), (4, "u", "tiny"), (6, "u", "tiny"), (7, "u", None)]
