@@ -153,7 +153,7 @@ def write_archives(
 
 
 def parse_records(stream: gzip.GzipFile) -> Iterator[tuple[dict[str, str], bytes]]:
-    """(headers, payload) of each record in turn."""
+    """(headers, payload) of each record in turn; a response's size and digest are computed anew and must equal its headers."""
     while line := stream.readline():
         if not line.startswith(b"WARC/"):
             raise ValueError(f"not a WARC record: {line[:40]!r}")
@@ -167,13 +167,17 @@ def parse_records(stream: gzip.GzipFile) -> Iterator[tuple[dict[str, str], bytes
         stream.read(4)
         http, _, payload = block.partition(b"\r\n\r\n")
         head["Payload-Bytes"] = http.rpartition(b": ")[2].decode()
+        if head["WARC-Type"] == "response":
+            found = {"Payload-Bytes": str(len(payload)), "WARC-Payload-Digest": f"sha256:{hashlib.sha256(payload).hexdigest()}"}
+            if head | found != head:
+                raise ValueError(f"payload of record {head['WARC-Record-ID']} is not the one its headers describe")
         yield head, payload
 
 
 def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -> DataFrame:
     """One row per record: page_id, url, payload_bytes, payload_digest, record_type, refers_to[, payload].
 
-    Every block is checked against its digest; a revisit's size and digest are those of
+    Every block and every response's payload is checked against its digest; a revisit's size and digest are those of
     the payload it repeats, and its own payload is empty.
     """
 

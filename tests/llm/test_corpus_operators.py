@@ -1,5 +1,7 @@
 """Operators that relate documents to each other."""
 
+import hashlib
+import io
 import random
 import zlib
 from itertools import combinations
@@ -101,6 +103,16 @@ def test_archives_round_trip_and_repeat_exactly(spark, tmp_path):
     assert all(found[i]["payload_bytes"] == len((html or "").encode()) for i, _, html in rows)
 
 
+def test_payload_lost_before_writing_is_noticed():
+    # A record made up for the test: its headers describe a payload that is not there.
+    page = {"page_id": 1, "url": "http://a.test/", "html": b"", "digest": hashlib.sha256(b"whole").hexdigest(), "n_bytes": 5, "refers_to": None}
+    date = "2026-01-01T00:00:00Z"
+    with pytest.raises(ValueError, match="payload"):
+        list(warc.parse_records(io.BytesIO(warc.record(page, date))))
+    (head, payload), = warc.parse_records(io.BytesIO(warc.record(page | {"html": b"whole"}, date)))
+    assert (head["Payload-Bytes"], payload) == ("5", b"whole")
+
+
 def test_shortage_goes_to_siblings_before_ancestors(spark):
     leaves = spark.createDataFrame([("a", "x", 10), ("a", "y", 100), ("b", "z", 1000)], "top string, leaf string, n_tokens long")
     found = mixture.leaf_budgets(leaves, ["top", "leaf"], {}, 100, 1).collect()
