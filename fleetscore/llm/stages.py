@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetscore.llm import decontaminate, mixture, ngram_join, quality_rules, shuffle_shards
 from fleetscore.llm.common import read_table
+from fleetscore.session import run_dir
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -16,9 +18,16 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group (five words, 80 %)."""
-    first = ngram_join.link_documents(docs).where("doc_id is null or doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi")
+    """One row, that with the smallest id, of every near-duplicate group (five words, 80 %).
+
+    Ids may be null or repeated, so rows are told apart by a number, fixed by writing it.
+    """
+    folder = run_dir(spark, "numbered_documents")
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    groups = ngram_join.link_documents(rows, key="__row").join(rows.select("__row", "doc_id"), "__row").groupBy("component_id")
+    first = groups.agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("first")).select("first.__row")
+    return rows.join(first, "__row", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

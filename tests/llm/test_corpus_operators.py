@@ -53,6 +53,14 @@ def test_similarity_join_of_nothing(texts):
     assert ngram_join.link_documents(texts("a").limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    rows = [(5, one), (5, one), (3, one), (None, two), (None, two), (None, three), (8, three), (5, "another text under a used id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in stages.keep_one_of_each_group(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(3, one), (None, two), (8, three), (5, "another text under a used id")], key=str)
+
+
 def test_communication_matrix_has_exact_margins_and_means():
     rows, shards = np.array([40, 0, 7, 53]), np.array([30, 30, 40])
     drawn = [shuffle_shards.communication_matrix(rows, shards, seed) for seed in range(400)]
