@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscore.llm import decontaminate, merkle, mixture, ngram_join, quality_rules, shuffle_shards, surrogates, token_counts, token_files, toxicity, warc
+from fleetscore.llm import decontaminate, divergence, merkle, mixture, ngram_join, quality_rules, shuffle_shards, surrogates, token_counts, token_files, toxicity, warc
 from fleetscore.llm.common import ensure_checkpoints, read_table
 from fleetscore.session import run_dir
 
@@ -112,3 +112,8 @@ def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
     return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), folded.alias("folded_root")).withColumn(
         "verified", F.col("folded_root") == F.col("root")
     )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, pair by pair, and the words that set each apart."""
+    return divergence.audit_sources(read_table(spark, data_dir, "documents"))
