@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 
+BOUNDARY_SAMPLE = 20_000
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
@@ -59,3 +64,15 @@ def storage(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and path of a folder that every executor reaches; local files are memory-mapped."""
     system, path = fs.FileSystem.from_uri(uri)
     return (fs.LocalFileSystem(use_mmap=True) if isinstance(system, fs.LocalFileSystem) else system), path
+
+
+def range_bounds(rows: DataFrame, key: str, size: Column, range_bytes: int) -> np.ndarray:
+    """Whole-number keys that cut the rows into ranges of about ``range_bytes``; they depend on the rows alone.
+
+    Every bound is the key of a row, taken from a sample of at most about 40,000 keys.
+    """
+    n, total = rows.agg(F.count(key), F.coalesce(F.sum(size), F.lit(0))).first()
+    thin = F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(max(1, n // BOUNDARY_SAMPLE))) == 0
+    sample = np.sort([row[0] for row in rows.select(F.col(key).cast("long")).where(thin).dropna().collect()])
+    cuts = np.arange(1, total // range_bytes + 1) / (total // range_bytes + 1)
+    return np.unique(sample[(cuts * len(sample)).astype(int)]) if len(sample) else np.array([], np.int64)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscore.llm import decontaminate, divergence, merkle, mixture, ngram_join, quality_rules, shuffle_shards, surrogates, token_counts, token_files, toxicity, warc
+from fleetscore.llm import decontaminate, divergence, mixture, ngram_join, quality_rules, shuffle_shards, surrogates, token_counts, token_files, toxicity, warc
 from fleetscore.llm.common import ensure_checkpoints, read_table
 from fleetscore.session import run_dir
 
@@ -99,21 +99,6 @@ def private_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     return surrogates.replace_private_data(docs, secret="demonstration key").select("doc_id", "text", "n_entities")
 
 
-def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Proves every document against a Merkle manifest of all; half of them lose their line breaks first, which the proof must notice."""
-    docs = read_table(spark, data_dir, "documents")
-    columns = ["doc_id", "source", "lang", "n_chars"]
-    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
-    without_breaks = merkle.leaf_digest(*columns, F.replace("text", F.lit("\n"), F.lit("")))
-    rows = docs.select("doc_id", "source", merkle.leaf_digest(*columns, "text").alias("leaf"), F.when(altered, without_breaks).alias("altered_leaf"))
-    proven = merkle.prove_rows(rows)
-    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
-    folded = merkle.fold(F.coalesce("altered_leaf", "leaf"), F.col("proof"))
-    return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), folded.alias("folded_root")).withColumn(
-        "verified", F.col("folded_root") == F.col("root")
-    )
-
-
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sources of each language differ in their words, pair by pair, and the words that set each apart."""
     return divergence.audit_sources(read_table(spark, data_dir, "documents"))
