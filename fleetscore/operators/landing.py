@@ -35,6 +35,11 @@ def utc_day(c: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
+def delivery_identity() -> Column:
+    """A digest that two landed rows share when their source columns, as stored, and recorded_at are equal."""
+    return row_digest([*map(F.col, SOURCE_COLUMNS), F.unix_micros("recorded_at")])
+
+
 def arrival_lag_profile(records: DataFrame) -> DataFrame:
     """Per landing file: rows, late rows, worst lag in hours and the arrival span."""
     return records.groupBy("source_file").agg(
@@ -65,7 +70,7 @@ def replayed_rows(records: DataFrame) -> DataFrame:
     standing in for the file name), so all three run as hash aggregates with
     no sort; file names come back through a join with the distinct files.
     """
-    identity = row_digest([*map(F.col, SOURCE_COLUMNS), F.unix_micros("recorded_at")]).alias("identity")
+    identity = delivery_identity().alias("identity")
     file_key = F.xxhash64("source_file")
     per_arrival = records.groupBy(identity, "received_at").agg(
         F.count(F.lit(1)).alias("n"), F.min(file_key).alias("file_key")

@@ -310,3 +310,17 @@ REPORT_DIMENSIONS = ("delivery_partner", "region", "weather_condition", "deliver
 def report_scorecards(df: DataFrame, dimensions: Sequence[str] = REPORT_DIMENSIONS) -> DataFrame:
     """The report's twelve-measure scorecards, means unrounded, in one pass."""
     return scorecard_partials(df, dimensions).select("dimension", "dim_value", *report_scorecard_projection())
+
+
+def dashboard_numbers(df: DataFrame, dimensions: Sequence[str] = SCORECARD_DIMENSIONS) -> DataFrame:
+    """The headline KPIs and every scorecard as (section, member, measure, value), from one pass; no rows for no input.
+
+    Section ``network`` has the one member ``all``; the others are named after their dimension.
+    """
+    partials = scorecard_partials(df.withColumn("network", F.lit("all")), ("network", *dimensions))
+
+    def named(columns: list[Column], names: Sequence[str]) -> Column:
+        return F.array(*[F.struct(F.lit(n).alias("measure"), c.cast("double").alias("value")) for n, c in zip(names, columns, strict=True)])
+
+    numbers = F.when(F.col("dimension") == "network", named(kpi_projection(), KPI_COLUMNS)).otherwise(named(scorecard_projection(), SCORECARD_COLUMNS))
+    return partials.select(F.col("dimension").alias("section"), F.col("dim_value").alias("member"), F.inline(numbers))

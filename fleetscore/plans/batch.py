@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscore.functions.expressions import band_order, decode_hours, parse_number, pct, round_half_even
-from fleetscore.operators import anomaly, carriers, insights, landing, metrics, ml, quality, ranking, selection, stats
+from fleetscore.operators import anomaly, carriers, hotspots, insights, landing, lanes, metrics, ml, quality, quarantine, ranking, selection, stats, summaries, trends, unique
 from fleetscore.operators.clean import clean_columns
 from fleetscore.operators.features import (
     cost_per_kg,
@@ -44,7 +44,8 @@ from fleetscore.schema import (
     WEIGHT_BANDS,
 )
 from fleetscore.sources.readers import read_carriers, read_delivery_records, read_saved_views
-from fleetscore.session import run_dir
+from fleetscore.session import checkpoint_dir, run_dir
+from fleetscore.sources import snapshots
 
 # What each source of the clean table adds to the delivery columns.
 METADATA_TYPES = {
@@ -98,6 +99,20 @@ def ingest_delivery_records(spark: SparkSession, data_dir: str, table: str | Non
     return _store_clean(spark, clean_records(spark, data_dir), table, "landed", "all")
 
 
+def unique_deliveries(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge the landed records into the table of unique deliveries and return the whole table; see ``operators.unique``."""
+    table = table or run_dir(spark, "unique_deliveries")
+    unique.merge_landed(spark, read_delivery_records(spark, data_dir), table)
+    return unique.read_unique(spark, table)
+
+
+def delivery_quarantine(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write accepted and bad deliveries to two tables under a new ``folder``; returns the bad ones with the checks they fail."""
+    folder, clean = folder or run_dir(spark, "delivery_quarantine"), clean_records(spark, data_dir)
+    quarantine.write_split(clean, folder)
+    return quarantine.read_split(spark, folder, clean)[1]
+
+
 def time_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual minus expected hours per delivery."""
     return clean_records(spark, data_dir).select(
@@ -543,6 +558,35 @@ def carrier_cost_cap_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     return carriers.carrier_cost_caps(feature_rows(spark, data_dir), read_carriers(spark, data_dir))
 
 
+# ---------------------------------------------------------------- decisions and trends
+
+
+def partner_reallocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each partner's service and cost beside the other partners' on the same lanes."""
+    return lanes.partner_reallocation(feature_rows(spark, data_dir))
+
+
+def promise_hours(spark: SparkSession, data_dir: str, kept: float = 0.9) -> DataFrame:
+    """Delivery promises per lane and month that a share ``kept`` of the month before would have met."""
+    return lanes.promise_hours(feature_rows(spark, data_dir), kept)
+
+
+def delay_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of conditions that run later than any of their parts explains."""
+    checkpoint_dir(spark)
+    return hotspots.delay_hotspots(feature_rows(spark, data_dir))
+
+
+def weekly_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly figures of every member of every dimension beside its week before."""
+    return trends.weekly_scorecards(clean_records(spark, data_dir))
+
+
+def kpi_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What moved the on-time rate and the average cost from month to month, member by member."""
+    return trends.kpi_change_drivers(clean_records(spark, data_dir))
+
+
 # ---------------------------------------------------------------- anomalies and models
 
 
@@ -576,6 +620,32 @@ def _view_choice(spark: SparkSession, data_dir: str, view_id: int | None = None,
     return selection.view_selection(row) if row is not None else None
 
 
+def csv_dashboard(spark: SparkSession, path: str, picks: dict | None = None, store: str | None = None) -> DataFrame:
+    """Dashboard numbers of a CSV export or a stored clean table for a selection (by default all rows).
+
+    An export is cleaned once and stored under ``store``, named after its files as they are;
+    later calls find the stored table and read no CSV. A changed export is cleaned anew.
+    """
+    table = path
+    if not path.rstrip("/").endswith(CLEAN_SUFFIX):
+        rows = clean_records(spark, path)  # a missing file or column fails here
+        table = f"{store or checkpoint_dir(spark) + '/fleetscore/exports'}/{snapshots.content_key(spark, path)}{CLEAN_SUFFIX}"
+        if not snapshots.is_complete(spark, table):
+            rows.write.mode("overwrite").parquet(table)
+    return metrics.dashboard_numbers(selection.filter_deliveries(clean_records(spark, table), picks))
+
+
+def dashboard_store(spark: SparkSession, data_dir: str, store: str | None = None, batch: str = "all", picks: dict | None = None) -> DataFrame:
+    """Add a folder's deliveries to the stored summaries, then answer every saved view, or the selection ``picks``, from these alone.
+
+    A rerun replaces its own ``batch``; other batches are neither read nor moved.
+    """
+    store = store or run_dir(spark, "dashboard_store")
+    summaries.summarize(clean_records(spark, data_dir)).write.mode("overwrite").parquet(f"{store}/batch={batch}")
+    stored = spark.read.parquet(store).drop("batch")
+    return summaries.answer_selection(stored, picks) if picks is not None else summaries.answer_views(stored, read_saved_views(spark, data_dir))
+
+
 def dashboard_overview(spark: SparkSession, data_dir: str, view_id: int | None = None, picks: dict | None = None) -> DataFrame:
     """Command-centre page for a saved view, as (part, payload) rows."""
     return report.as_long_table(report.overview_page(clean_records(spark, data_dir), _view_choice(spark, data_dir, view_id, picks)))

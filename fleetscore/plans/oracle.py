@@ -9,6 +9,8 @@ spell out the same rules as the Spark expressions.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from fleetscore.functions.expressions import PLAIN_NUMBER_PATTERN
 from fleetscore.schema import (
     CATEGORY_COLUMNS,
@@ -601,3 +603,128 @@ SELECT c.carrier_id, c.display_name, CAST(coalesce(p.deliveries, 0) AS BIGINT) A
   CASE WHEN p.m IS NOT NULL AND c.cost_per_km_cap IS NOT NULL THEN {r2('p.m')} <= c.cost_per_km_cap END AS within_cap
 FROM contracts c LEFT JOIN per p ON c.carrier_id = p.carrier_id WHERE c.rk = 1"""
 )
+
+_UTC_DAY = "CAST(recorded_at AT TIME ZONE 'UTC' AS DATE)"
+
+UNIQUE_DELIVERIES_SQL = (
+    f"WITH first_arrivals AS (\n  SELECT *, count(*) OVER same AS copies, max(received_at) OVER same AS last_received_at,\n"
+    f"    row_number() OVER (PARTITION BY {_IDENTITY} ORDER BY received_at, source_file) AS arrival\n"
+    f"  FROM delivery_records WINDOW same AS (PARTITION BY {_IDENTITY}))\n"
+    + _clean_select("first_arrivals", ("source_file", "recorded_at", "received_at", "last_received_at", "copies"))
+    + " WHERE arrival = 1"
+)
+
+DELIVERY_QUARANTINE_SQL = (
+    WITH_CLEAN
+    + """, judged AS (SELECT *, list_filter([
+    CASE WHEN NOT delivery_time_hours BETWEEN 0 AND 72 THEN 'actual_hours_out_of_range' END,
+    CASE WHEN NOT expected_time_hours BETWEEN 0 AND 72 THEN 'expected_hours_out_of_range' END,
+    CASE WHEN delivery_cost <= 0 THEN 'cost_non_positive' END,
+    CASE WHEN distance_km <= 0 THEN 'distance_non_positive' END,
+    CASE WHEN package_weight_kg <= 0 THEN 'weight_non_positive' END,
+    CASE WHEN delivery_rating IS NULL OR NOT delivery_rating BETWEEN 1 AND 5 THEN 'rating_out_of_range' END
+  ], lambda x: x IS NOT NULL) AS failed_checks FROM clean)
+SELECT * FROM judged WHERE len(failed_checks) > 0"""
+)
+
+# Every row is compared with every other row of its lane.
+PARTNER_REALLOCATION_SQL = (
+    WITH_CLEAN
+    + """, f AS (SELECT row_number() OVER () AS id, CAST(is_on_time AS DOUBLE) AS served, * FROM features),
+peers AS (
+  SELECT a.id AS row_id, avg(b.served) AS served, avg(b.delivery_cost) AS cost
+  FROM f a JOIN f b ON a.region = b.region AND a.delivery_mode = b.delivery_mode AND a.weather_condition = b.weather_condition
+    AND a.distance_band IS NOT DISTINCT FROM b.distance_band AND a.delivery_partner <> b.delivery_partner
+  GROUP BY a.id)
+SELECT delivery_partner, count(*) AS deliveries, count(row_id) AS compared,
+  avg(CASE WHEN row_id IS NOT NULL THEN f.served END) * 100 AS on_time_pct, avg(peers.served) * 100 AS peer_on_time_pct,
+  avg(CASE WHEN cost IS NOT NULL THEN delivery_cost END) AS avg_cost, avg(CASE WHEN delivery_cost IS NOT NULL THEN cost END) AS peer_avg_cost
+FROM f LEFT JOIN peers ON row_id = id GROUP BY delivery_partner"""
+)
+
+PROMISE_HOURS_SQL = (
+    WITH_CLEAN
+    + f""", f AS (
+  SELECT region, delivery_mode, distance_band, CAST(date_trunc('month', {_UTC_DAY}) AS DATE) AS month, delivery_time_hours AS actual, expected_time_hours AS promised
+  FROM features WHERE recorded_at IS NOT NULL AND delivery_time_hours IS NOT NULL AND expected_time_hours IS NOT NULL),
+proposals AS (
+  SELECT region, delivery_mode, distance_band, CAST(month + INTERVAL 1 MONTH AS DATE) AS month, count(*) AS based_on, quantile_disc(actual, 0.9) AS proposed_hours
+  FROM f GROUP BY ALL),
+months AS (SELECT region, delivery_mode, distance_band, month FROM f UNION SELECT region, delivery_mode, distance_band, month FROM proposals)
+SELECT m.region, m.delivery_mode, m.distance_band, m.month, count(actual) AS deliveries, avg(promised) AS avg_promised_hours,
+  avg(CAST(actual <= promised AS INTEGER)) * 100 AS kept_pct, coalesce(any_value(based_on), 0) AS based_on,
+  any_value(proposed_hours) AS proposed_hours, avg(CAST(actual <= proposed_hours AS INTEGER)) * 100 AS proposed_kept_pct
+FROM months m
+LEFT JOIN f ON f.region = m.region AND f.delivery_mode = m.delivery_mode AND f.distance_band IS NOT DISTINCT FROM m.distance_band AND f.month = m.month
+LEFT JOIN proposals p ON p.region = m.region AND p.delivery_mode = m.delivery_mode AND p.distance_band IS NOT DISTINCT FROM m.distance_band AND p.month = m.month
+GROUP BY m.region, m.delivery_mode, m.distance_band, m.month"""
+)
+
+WEEKLY_SCORECARDS_SQL = (
+    WITH_CLEAN
+    + ", "
+    + _stacked(_DIMS8)
+    + f""", weeks AS (
+  SELECT dimension, dim_value, CAST(date_trunc('week', {_UTC_DAY}) AS DATE) AS week, count(*) AS deliveries,
+    {pct("count(*) FILTER (WHERE delivery_status = 'delivered')", 'count(*)')} AS on_time_pct,
+    {pct("count(*) FILTER (WHERE delayed = 'yes')", 'count(*)')} AS delayed_pct, avg(delivery_cost) AS avg_cost, avg(delivery_rating) AS avg_rating
+  FROM stacked WHERE recorded_at IS NOT NULL GROUP BY ALL)
+SELECT w.*, p.deliveries, p.on_time_pct, p.delayed_pct, p.avg_cost, p.avg_rating
+FROM weeks w LEFT JOIN weeks p ON p.dimension = w.dimension AND p.dim_value = w.dim_value AND p.week = w.week - 7"""
+)
+
+KPI_CHANGE_DRIVERS_SQL = (
+    WITH_CLEAN
+    + f""", dated AS (SELECT *, CAST(date_trunc('month', {_UTC_DAY}) AS DATE) AS month FROM features WHERE recorded_at IS NOT NULL),
+points AS (
+  SELECT 'on_time_pct' AS measure, is_on_time * 100.0::DOUBLE AS value, * FROM dated
+  UNION ALL SELECT 'avg_cost', delivery_cost, * FROM dated WHERE delivery_cost IS NOT NULL),
+overall AS (SELECT measure, month, count(*) AS n, avg(value) AS mean FROM points GROUP BY ALL),
+members AS ("""
+    + "\nUNION ALL\n".join(
+        f"SELECT measure, month, '{d}' AS dimension, coalesce({d}, 'no band') AS dim_value, count(*) AS n, avg(value) AS average FROM points GROUP BY ALL"
+        for d in _DIMS8
+    )
+    + """),
+pairs AS (SELECT a.measure, a.month, a.n, a.mean, b.n AS prev_n, b.mean AS prev_mean, b.month AS prev_month
+  FROM overall a JOIN overall b ON a.measure = b.measure AND b.month = a.month - INTERVAL 1 MONTH),
+known AS (SELECT DISTINCT p.measure, p.month, dimension, dim_value FROM pairs p JOIN members m ON m.measure = p.measure AND m.month IN (p.month, p.prev_month)),
+compared AS (
+  SELECT k.*, mean, prev_mean, coalesce(m.n, 0) / p.n AS share, coalesce(q.n, 0) / p.prev_n AS prev_share, m.average, q.average AS prev_average
+  FROM known k JOIN pairs p ON p.measure = k.measure AND p.month = k.month
+  LEFT JOIN members m ON m.measure = k.measure AND m.month = p.month AND m.dimension = k.dimension AND m.dim_value = k.dim_value
+  LEFT JOIN members q ON q.measure = k.measure AND q.month = p.prev_month AND q.dimension = k.dimension AND q.dim_value = k.dim_value)
+SELECT measure, month, dimension, dim_value, share, prev_share, average, prev_average,
+  (share - prev_share) * (coalesce(average, prev_average) + coalesce(prev_average, average) - mean - prev_mean) / 2 AS mix_effect,
+  (coalesce(average, prev_average) - coalesce(prev_average, average)) * (share + prev_share) / 2 AS rate_effect
+FROM compared"""
+)
+
+_COMBINATIONS = ", ".join(f"({', '.join(c)})" for size in range(4) for c in combinations(_DIMS8, size))
+
+# Every combination is compared with every combination that is a part of it.
+DELAY_HOTSPOTS_SQL = (
+    WITH_CLEAN
+    + f""", counted AS (
+  SELECT {', '.join(_DIMS8)}, count(*) AS n, sum(is_delayed) AS late, sum(is_delayed) / count(*) AS rate, GROUPING_ID({', '.join(_DIMS8)}) AS unset
+  FROM features GROUP BY GROUPING SETS ({_COMBINATIONS}) HAVING count(*) >= 100
+    AND NOT (GROUPING(distance_band) = 0 AND distance_band IS NULL) AND NOT (GROUPING(weight_band) = 0 AND weight_band IS NULL)),
+judged AS (
+  SELECT {', '.join('a.' + d for d in _DIMS8)}, any_value(a.n) AS n, any_value(a.late) AS late, any_value(a.rate) AS rate, max(b.rate) AS base
+  FROM counted a JOIN counted b ON b.unset > a.unset AND (b.unset | a.unset) = b.unset AND {' AND '.join(f'(b.{d} IS NULL OR b.{d} = a.{d})' for d in _DIMS8)}
+  GROUP BY {', '.join('a.' + d for d in _DIMS8)})
+SELECT {', '.join(_DIMS8)}, n AS deliveries, late AS delayed_count, rate * 100 AS delayed_pct, base * 100 AS base_pct, late - base * n AS excess_delayed
+FROM judged WHERE rate - base > 0.05 AND rate - base > 3 * sqrt(base * (1 - base) / n)"""
+)
+
+
+def _measures(select: str, sections: str) -> str:
+    numbers = f"SELECT {sections}, CAST(COLUMNS(* EXCLUDE (dimension, dim_value)) AS DOUBLE) FROM ({select})"
+    return f"SELECT section, member, measure, value FROM ({numbers}) UNPIVOT INCLUDE NULLS (value FOR measure IN (COLUMNS(* EXCLUDE (section, member))))"
+
+
+DASHBOARD_NUMBERS_SQL = (
+    _measures(NETWORK_KPIS_SQL.replace("SELECT \n  count(*)", "SELECT NULL AS dimension, NULL AS dim_value, count(*)"), "'network' AS section, 'all' AS member")
+    + "\nUNION ALL\n"
+    + _measures(ALL_SCORECARDS_SQL, "dimension AS section, dim_value AS member")
+)

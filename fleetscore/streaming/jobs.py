@@ -10,19 +10,29 @@ skipped. No watermark drops rows, so late rows still count.
   sink commits each micro-batch through its own log, so a restart neither
   loses nor repeats rows.
 * :func:`start_network_kpis` keeps the partial measures of the headline KPIs
-  as streaming state and rewrites a one-row result table after each batch.
+  as streaming state and publishes a one-row result table after each batch.
 * :func:`start_daily_status_counts` keeps per (day, status) counts as state;
   a late row updates its day's counts.
+* :func:`start_delay_alerts` keeps delayed rows per (partner, day) as state and judges
+  every day against the week before it; a late row corrects earlier alerts.
+
+Result tables are read with :func:`fleetscore.sources.snapshots.read_latest`, which always
+finds the result of the last complete batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetscore.operators import landing, metrics
+from fleetscore.operators import landing, metrics, trends
 from fleetscore.operators.clean import clean_deliveries
+from fleetscore.operators.features import is_delayed
 from fleetscore.schema import LANDED_SCHEMA
+from fleetscore.sources import snapshots
 
 
 def read_landing_stream(spark: SparkSession, landing_dir: str, fmt: str = "parquet", max_files: int | None = None) -> DataFrame:
@@ -54,9 +64,9 @@ def start_clean_sink(
     return _trigger(writer, available_now, interval).start(table_dir)
 
 
-def _overwrite_into(path: str):
+def _publish_to(path: str, finish: Callable[[DataFrame], DataFrame] = lambda counts: counts) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        snapshots.publish(finish(batch), path, batch_id)
 
     return write
 
@@ -70,14 +80,14 @@ def start_network_kpis(
     interval: str = "1 minute",
     max_files: int | None = None,
 ) -> StreamingQuery:
-    """Maintain the fifteen headline KPIs; the one-row table at ``result_dir``
-    is rewritten after every micro-batch."""
+    """Maintain the fifteen headline KPIs as a one-row table; every micro-batch adds a
+    version to ``result_dir``."""
     clean = clean_deliveries(read_landing_stream(spark, landing_dir, max_files=max_files))
     kpis = clean.agg(*metrics.partial_measures()).select(*metrics.kpi_projection())
     writer = (
         kpis.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_overwrite_into(result_dir))
+        .foreachBatch(_publish_to(result_dir))
     )
     return _trigger(writer, available_now, interval).start()
 
@@ -91,14 +101,37 @@ def start_daily_status_counts(
     interval: str = "1 minute",
     max_files: int | None = None,
 ) -> StreamingQuery:
-    """Maintain rows and late rows per recorded UTC day and status; the table at
-    ``result_dir`` is rewritten with the current counts after every batch."""
+    """Maintain rows and late rows per recorded UTC day and status; every micro-batch
+    adds a version with the current counts to ``result_dir``."""
     clean = clean_deliveries(read_landing_stream(spark, landing_dir, max_files=max_files))
     counts = landing.daily_status_counts(clean)
     writer = (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_overwrite_into(result_dir))
+        .foreachBatch(_publish_to(result_dir))
+    )
+    return _trigger(writer, available_now, interval).start()
+
+
+def start_delay_alerts(
+    spark: SparkSession,
+    landing_dir: str,
+    result_dir: str,
+    checkpoint: str,
+    available_now: bool = True,
+    interval: str = "1 minute",
+    max_files: int | None = None,
+    min_rows: int = 30,
+    min_deviations: float = 3.0,
+) -> StreamingQuery:
+    """Raise an alert for each day on which a partner runs clearly later than in its week before."""
+    clean = clean_deliveries(read_landing_stream(spark, landing_dir, max_files=max_files)).where("recorded_at is not null")
+    daily = clean.groupBy("delivery_partner", landing.utc_day("recorded_at").alias("day"))
+    counts = daily.agg(F.count("*").alias("deliveries"), F.sum(is_delayed()).alias("late"))
+    writer = (
+        counts.writeStream.outputMode("complete")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(_publish_to(result_dir, lambda now: trends.delay_alerts(now, min_rows, min_deviations)))
     )
     return _trigger(writer, available_now, interval).start()
 

@@ -60,6 +60,13 @@ CASES = {
     "saved_view_kpis": (batch.saved_view_kpis, oracle.SAVED_VIEW_KPIS_SQL),
     "saved_view_scorecards": (batch.saved_view_scorecards, oracle.SAVED_VIEW_SCORECARDS_SQL),
     "carrier_sla_scorecard": (batch.carrier_sla_scorecard, oracle.CARRIER_SLA_SCORECARD_SQL),
+    "unique_deliveries": (batch.unique_deliveries, oracle.UNIQUE_DELIVERIES_SQL),
+    "delivery_quarantine": (batch.delivery_quarantine, oracle.DELIVERY_QUARANTINE_SQL),
+    "partner_reallocation": (batch.partner_reallocation, oracle.PARTNER_REALLOCATION_SQL),
+    "promise_hours": (batch.promise_hours, oracle.PROMISE_HOURS_SQL),
+    "delay_hotspots": (batch.delay_hotspots, oracle.DELAY_HOTSPOTS_SQL),
+    "weekly_scorecards": (batch.weekly_scorecards, oracle.WEEKLY_SCORECARDS_SQL),
+    "kpi_change_drivers": (batch.kpi_change_drivers, oracle.KPI_CHANGE_DRIVERS_SQL),
     "carrier_cost_cap_breaches": (batch.carrier_cost_cap_breaches, oracle.CARRIER_COST_CAP_BREACHES_SQL),
 }
 
