@@ -20,6 +20,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def row_of_file() -> Column:
+    """Which row of which file: tells rows of a table apart that is read from files, even equal ones, and never changes."""
+    return F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+
+
 def ensure_checkpoints(spark: SparkSession) -> None:
     """Make ``checkpoint()`` usable: the session's folder, or one of its own in a local session."""
     from fleetscore.session import checkpoint_dir

@@ -159,6 +159,7 @@ def likeness(a: bytes, b: bytes) -> float:
     for i, bits in enumerate(small.view(np.uint64)):
         shared = np.bitwise_count(large.view(np.uint64) & bits).sum(1, dtype=float)
         chance = own[i] * other / FILTER_BITS
+        chance += 3 * np.sqrt(chance)  # the best of many filters shares more than the average one
         most = np.minimum(own[i], other)
         best[i] = np.clip((shared - chance) / np.maximum(most - chance, 1), 0, 1).max()
     features = np.full(len(small), FILTER_FEATURES)

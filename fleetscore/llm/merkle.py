@@ -4,7 +4,7 @@ Rows are the leaves of one tree per source, in the order of their keys; the tree
 the order of the sources, are the leaves of a last tree. While a level has several nodes, every
 three consecutive ones (the last run may be shorter) are hashed to their parent.
 
-Trees are built in aligned blocks of 3^7 leaves. A builder appends each node to its block's log
+Trees are built in aligned blocks of seven levels. A builder appends each node to its block's log
 when it is complete, children before parents, so the log is only ever appended to. A node's
 place in the log follows from the sizes of the subtrees completed before it; a proof reads its
 siblings at computed places, without an index. The blocks' roots are the leaves of the next
@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 from fleetscore.llm.common import ensure_checkpoints
 
 ARITY = 3
-BLOCK_LEVELS = 7
-BLOCK = ARITY**BLOCK_LEVELS
 ALL_TREES = ""  # the tree over the sources' roots; no source's tree is named so
 SEGMENT = "tree string, place long, tree_leaves long, n_leaves long, levels long, nodes binary"
 STEP = pa.struct({"before": pa.string(), "after": pa.string()})
@@ -108,28 +106,29 @@ def number_leaves(rows: DataFrame, order: list[str]) -> DataFrame:
     return fixed.join(runs, ["tree", part]).withColumn("place", F.col(number) + F.col("shift")).drop(part, number, "shift")
 
 
-def build_block(leaves: pa.Table) -> pa.Table:
-    order = np.argsort(leaves["place"].to_numpy())
-    total, place = leaves["tree_leaves"][0].as_py(), leaves["place"][0].as_py() // BLOCK
-    levels = min(BLOCK_LEVELS, levels_above(total))
+def build_block(leaves: pa.Table, block_levels: int) -> pa.Table:
+    order, block = np.argsort(leaves["place"].to_numpy()), ARITY**block_levels
+    total, place = leaves["tree_leaves"][0].as_py(), leaves["place"][0].as_py() // block
+    levels = min(block_levels, levels_above(total))
     log = append_nodes([bytes.fromhex(leaf) for leaf in leaves["leaf"].take(order).to_pylist()], levels)
-    row = {"tree": leaves["tree"][0].as_py(), "place": place, "tree_leaves": -(-total // BLOCK)}
+    row = {"tree": leaves["tree"][0].as_py(), "place": place, "tree_leaves": -(-total // block)}
     return pa.Table.from_pylist([row | {"n_leaves": len(order), "levels": levels, "nodes": b"".join(log)}])
 
 
-def build_layers(leaves: DataFrame) -> list[DataFrame]:
+def build_layers(leaves: DataFrame, block_levels: int) -> list[DataFrame]:
     """The blocks over ``leaves``, the blocks over their roots, and so on until every tree has one root."""
     layers: list[DataFrame] = []
     while True:
         needed = leaves.select("tree", "place", "tree_leaves", "leaf")
-        blocks = needed.groupBy("tree", F.expr(f"place div {BLOCK}")).applyInArrow(build_block, SEGMENT)
+        groups = needed.groupBy("tree", F.expr(f"place div {ARITY**block_levels}"))
+        blocks = groups.applyInArrow(lambda block: build_block(block, block_levels), SEGMENT)
         layers.append(blocks.withColumn("leaf", F.lower(F.hex(F.substring("nodes", -32, 32)))).checkpoint())
         leaves = layers[-1].where("tree_leaves > 1")
         if leaves.isEmpty():
             return layers
 
 
-def add_proofs(leaves: DataFrame, blocks: DataFrame) -> DataFrame:
+def add_proofs(leaves: DataFrame, blocks: DataFrame, block_levels: int) -> DataFrame:
     """``leaves`` with their ``proof``: the steps inside their block, then the block's own; and the block's ``roots``."""
     schema = leaves.withColumns({"proof": F.lit(None).cast("array<struct<before:string,after:string>>"), "roots": F.lit(None).cast("array<string>")}).schema
 
@@ -137,27 +136,28 @@ def add_proofs(leaves: DataFrame, blocks: DataFrame) -> DataFrame:
         if not len(rows):
             return pa.table({f.name: [] for f in schema})
         own = block.to_pylist()[0]
-        upper = [(step["before"], step["after"]) for step in own["proof"]]
-        paths = sibling_steps(own["nodes"], own["n_leaves"], own["levels"])
-        paths = [paths[place % BLOCK] + upper for place in rows["place"].to_pylist()]
+        upper = [(step["before"], step["after"]) for step in own["block_proof"]]
+        paths = sibling_steps(own["block_nodes"], own["block_n_leaves"], own["block_levels"])
+        paths = [paths[place % ARITY**block_levels] + upper for place in rows["place"].to_pylist()]
         steps = [[step[side] for path in paths for step in path] for side in (0, 1)]
         ends = np.cumsum([0, *map(len, paths)]).astype(np.int32)
         flat = pa.StructArray.from_arrays([pa.array(side, pa.string()) for side in steps], fields=list(STEP))
         proofs = pa.ListArray.from_arrays(pa.array(ends), flat)
-        return rows.append_column("proof", proofs).append_column("roots", pa.array([own["roots"]] * len(rows), pa.list_(pa.string())))
+        return rows.append_column("proof", proofs).append_column("roots", pa.array([own["block_roots"]] * len(rows), pa.list_(pa.string())))
 
-    above = blocks.select("tree", "place", "n_leaves", "levels", "nodes", "proof", "roots")
-    groups = leaves.groupBy("tree", F.expr(f"place div {BLOCK}")).cogroup(above.groupBy("tree", "place"))
+    # New names part the two sides where both come from the same layers.
+    above = blocks.select(*[F.col(c).alias(f"block_{c}") for c in ("tree", "place", "n_leaves", "levels", "nodes", "proof", "roots")])
+    groups = leaves.groupBy("tree", F.expr(f"place div {ARITY**block_levels}")).cogroup(above.groupBy("block_tree", "block_place"))
     return groups.applyInArrow(extend, schema)
 
 
-def climb_down(layers: list[DataFrame], tops: DataFrame) -> DataFrame:
+def climb_down(layers: list[DataFrame], tops: DataFrame, block_levels: int) -> DataFrame:
     """The lowest blocks with their proofs; ``tops`` holds the highest block of each tree, with ``layer``, its proof and roots."""
     blocks = None
     for number in reversed(range(len(layers))):
         own = tops.where(F.col("layer") == number).drop("layer")
         if blocks is not None:
-            own = own.unionByName(add_proofs(layers[number].where("tree_leaves > 1"), blocks))
+            own = own.unionByName(add_proofs(layers[number].where("tree_leaves > 1"), blocks, block_levels))
         blocks = own
     return blocks
 
@@ -170,7 +170,7 @@ def highest_blocks(layers: list[DataFrame]) -> DataFrame:
     return tops
 
 
-def prove_rows(rows: DataFrame, source: str = "source", order: str = "doc_id", leaf: str = "leaf") -> DataFrame:
+def prove_rows(rows: DataFrame, source: str = "source", order: str = "doc_id", leaf: str = "leaf", block_levels: int = 7) -> DataFrame:
     """``rows`` with ``subroot``, ``root`` and ``proof``, the siblings from the leaf up to the root.
 
     ``leaf`` names the column with a row's digest in hex. Rows of a source stand in the order
@@ -185,16 +185,16 @@ def prove_rows(rows: DataFrame, source: str = "source", order: str = "doc_id", l
     tree = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("-"))
     leaves = number_leaves(rows.select(tree.alias("tree"), F.col(order).alias("key"), F.col(leaf).alias("leaf"), own), ["key", "leaf"])
     leaves = leaves.checkpoint()
-    layers = build_layers(leaves)
+    layers = build_layers(leaves, block_levels)
 
     roots = highest_blocks(layers).withColumns({"own_tree": F.col("tree"), "own_place": F.col("place"), "own_leaves": F.col("tree_leaves")})
     roots = number_leaves(roots.withColumn("tree", F.lit(ALL_TREES)).drop("place", "tree_leaves"), ["own_tree"]).checkpoint()
-    last_layers = build_layers(roots)
+    last_layers = build_layers(roots, block_levels)
     no_steps = F.array().cast("array<struct<before:string,after:string>>")
     last = highest_blocks(last_layers).withColumns({"proof": no_steps, "roots": F.array("leaf")})
-    tops = add_proofs(roots, climb_down(last_layers, last)).withColumn("roots", F.concat(F.array("leaf"), F.col("roots")))
+    tops = add_proofs(roots, climb_down(last_layers, last, block_levels), block_levels).withColumn("roots", F.concat(F.array("leaf"), F.col("roots")))
     tops = tops.withColumns({"tree": F.col("own_tree"), "place": F.col("own_place"), "tree_leaves": F.col("own_leaves")})
     tops = tops.drop("own_tree", "own_place", "own_leaves")
 
-    proven = add_proofs(leaves.select("tree", "place", "row"), climb_down(layers, tops))
+    proven = add_proofs(leaves.select("tree", "place", "row"), climb_down(layers, tops, block_levels), block_levels)
     return proven.select("row.*", F.col("roots")[0].alias("subroot"), F.col("roots")[1].alias("root"), "proof")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetscore.llm.common import measure_rows
+from fleetscore.session import run_dir
 
 WHITE = b" \t\n\r\x0b\x0c"
 CONTINUATION = bytes(range(0x80, 0xC0))
@@ -157,7 +158,10 @@ def fit_cutoffs(
             row[rule] = choose_cutoff(good, bad, max_false_rejection / len(RATES), error_rate / tests)
         return pd.DataFrame([row])
 
-    return counts.groupBy("stratum").applyInPandas(choose, "stratum string, " + ", ".join(f"{r} double" for r in RATES))
+    chosen = counts.groupBy("stratum").applyInPandas(choose, "stratum string, " + ", ".join(f"{r} double" for r in RATES))
+    folder = run_dir(measured.sparkSession, "quality_cutoffs")  # as files, so that Spark knows how few they are and sends them to the documents
+    chosen.write.parquet(folder)
+    return measured.sparkSession.read.parquet(folder)
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> DataFrame:

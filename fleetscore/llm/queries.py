@@ -37,7 +37,7 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes all documents in 40 shards, dealt by a uniform shuffle, and lists them as read back; counts differ by one at most."""
     folder = run_dir(spark, "shuffled_shards")
-    shuffle_shards.shuffle_into_shards(read_table(spark, data_dir, "documents"), SHARDS).write.parquet(folder)
+    shuffle_shards.shuffle_into_shards(read_table(spark, data_dir, "documents"), SHARDS, from_files=True).write.parquet(folder)
     text = F.coalesce("text", F.lit(""))
     return spark.read.parquet(folder).select(
         "doc_id",

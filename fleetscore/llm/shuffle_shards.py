@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetscore.llm.common import ensure_checkpoints
+from fleetscore.llm.common import ensure_checkpoints, row_of_file
 
 # More partitions than this share rows of the matrix, which keeps it small enough to broadcast.
 MATRIX_ROWS = 4096
@@ -70,26 +70,30 @@ def permute(places: np.ndarray, n: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 42) -> DataFrame:
+def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 42, from_files: bool = False) -> DataFrame:
     """``rows`` with ``shard`` and ``slot`` (the place in the shard, gapless from 0), laid out in that order.
 
     Shard sizes differ by one row at most. Every row, repeated or null, is placed once;
-    columns named shard or slot are replaced. The rows are checkpointed first: their
-    order in the partitions must not change between counting and dealing. The driver
-    holds one number per partition and the matrix.
+    columns named shard or slot are replaced. The order of rows must not change between
+    counting and dealing. With ``from_files``, ``rows`` is a whole table as read from files,
+    whose rows are fixed already, and files stand for partitions; other rows are checkpointed
+    first. The driver holds one number per partition or file, and the matrix.
     """
     ensure_checkpoints(rows.sparkSession)
     kept = rows.drop("shard", "slot")
     origin, number = "__origin", "__number"
-    fixed = kept.withColumns(
-        {origin: F.spark_partition_id(), number: F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))}
-    ).checkpoint()
+    if from_files:
+        fixed = kept.withColumns({origin: row_of_file()["file"], number: row_of_file()["row"]})
+    else:
+        row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+        fixed = kept.withColumns({origin: F.spark_partition_id().cast("long"), number: row}).checkpoint()
     counts = dict(fixed.groupBy(origin).count().collect())
     total = sum(counts.values())
-    sent, begin = np.zeros(min(MATRIX_ROWS, max(counts, default=0) + 1), np.int64), {}
-    for p in sorted(counts):
-        begin[p] = int(sent[p % len(sent)])
-        sent[p % len(sent)] += counts[p]
+    sent, begin = np.zeros(min(MATRIX_ROWS, len(counts) + 1), np.int64), {}
+    for place, p in enumerate(sorted(counts)):
+        row = place % len(sent)
+        begin[p] = row, int(sent[row])
+        sent[row] += counts[p]
     sizes = np.full(shards, total // shards) + (np.arange(shards) < total % shards)
     matrix = communication_matrix(sent, sizes, seed)
     plan = rows.sparkSession.sparkContext.broadcast((begin, sent, sizes, matrix, np.cumsum(matrix, axis=0) - matrix))
@@ -101,8 +105,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 42) -> DataFra
             origins, numbers = (batch.column(c).to_numpy() for c in (origin, number))
             shard, slot = np.zeros(len(origins), np.int32), np.zeros(len(origins), np.int64)
             for p in np.unique(origins).tolist():
-                here, row = np.flatnonzero(origins == p), p % len(sent)
-                place = permute(numbers[here] + begin[p], int(sent[row]), seed * 1_000_003 + row)
+                here, (row, first) = np.flatnonzero(origins == p), begin[p]
+                place = permute(numbers[here] + first, int(sent[row]), seed * 1_000_003 + row)
                 ends = np.cumsum(matrix[row])
                 shard[here] = np.searchsorted(ends, place, "right")
                 slot[here] = place - (ends - matrix[row])[shard[here]] + before[row, shard[here]]

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscore.llm import decontaminate, mixture, ngram_join, quality_rules, shuffle_shards
-from fleetscore.llm.common import read_table
-from fleetscore.session import run_dir
+from fleetscore.llm.common import read_table, row_of_file
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -20,11 +19,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One row, that with the smallest id, of every near-duplicate group (five words, 80 %).
 
-    Ids may be null or repeated, so rows are told apart by a number, fixed by writing it.
+    Ids may be null or repeated, so rows are told apart by their place in the files that ``docs`` is read from.
     """
-    folder = run_dir(spark, "numbered_documents")
-    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(folder)
-    rows = spark.read.parquet(folder)
+    rows = docs.withColumn("__row", row_of_file())
     groups = ngram_join.link_documents(rows, key="__row").join(rows.select("__row", "doc_id"), "__row").groupBy("component_id")
     first = groups.agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("first")).select("first.__row")
     return rows.join(first, "__row", "left_semi").select(*docs.columns)
@@ -43,4 +40,4 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def shuffle_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents in 40 shards of equal count, in uniformly random order."""
-    return shuffle_shards.shuffle_into_shards(docs, 40)
+    return shuffle_shards.shuffle_into_shards(docs, 40, from_files=True)

@@ -19,10 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscore.llm.common import ensure_checkpoints, storage
+from fleetscore.llm.common import ensure_checkpoints, range_bounds, storage
 
 REVISIT_BYTES = 100
-BOUNDARY_SAMPLE = 20_000
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 FILES = "name string, final string, n_records long, n_bytes long"
@@ -53,11 +52,12 @@ def record(page: dict, date: str) -> bytes:
     return "".join(["WARC/1.1\r\n", *(f"{k}: {v}\r\n" for k, v in head.items()), "\r\n"]).encode() + block + b"\r\n\r\n"
 
 
-def mark_revisits(pages: DataFrame) -> DataFrame:
-    """Pages with digest, size and ``refers_to``; what a revisit repeats is dropped before any sort.
+def place_pages(pages: DataFrame) -> DataFrame:
+    """Pages with digest and size, and a marker row without html for each that repeats an earlier payload.
 
-    Only digests that occur more than once take part in the join, so a payload that a
-    third of all pages share is one row on its small side.
+    A marker names the page that its own ``refers_to``. It is found from ids and digests
+    alone, and only digests that occur more than once take part, so a payload that a third of
+    all pages share costs one row on the small side; no html is moved for it.
     """
     full = pages.select(
         F.col("page_id").cast("long"),
@@ -65,25 +65,12 @@ def mark_revisits(pages: DataFrame) -> DataFrame:
         "html",
         F.sha2(F.coalesce("html", F.lit("")), 256).alias("digest"),
         F.coalesce(F.octet_length("html"), F.lit(0)).cast("long").alias("n_bytes"),
+        F.lit(None).cast("long").alias("refers_to"),
     )
-    repeated = (
-        full.where(F.col("n_bytes") >= REVISIT_BYTES)
-        .groupBy(F.col("digest").alias("repeated"))
-        .agg(F.min("page_id").alias("first_id"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
-    refers = F.when(F.col("page_id") != F.col("first_id"), F.col("first_id"))
-    joined = full.join(repeated, F.col("digest") == F.col("repeated"), "left").withColumn("refers_to", refers)
-    return joined.withColumn("html", F.when(F.col("refers_to").isNull(), F.col("html"))).drop("repeated", "first_id", "copies")
-
-
-def range_bounds(pages: DataFrame, shard_bytes: int) -> np.ndarray:
-    """Ids that cut the pages into ranges of about ``shard_bytes``; they depend on the pages alone."""
-    n, size = pages.agg(F.count("page_id"), F.coalesce(F.sum(F.octet_length("html")), F.lit(0))).first()
-    thin = F.pmod(F.xxhash64("page_id"), F.lit(max(1, n // BOUNDARY_SAMPLE))) == 0
-    sample = np.sort([row[0] for row in pages.select(F.col("page_id").cast("long")).where(thin).dropna().collect()])
-    cuts = np.arange(1, size // shard_bytes + 1) / (size // shard_bytes + 1)
-    return np.unique(sample[(cuts * len(sample)).astype(int)]) if len(sample) else np.array([], int)
+    long = full.where(F.col("n_bytes") >= REVISIT_BYTES).select("page_id", "digest")
+    first = long.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("copies")).where("copies > 1")
+    markers = long.join(first, "digest").where("page_id != refers_to").select("page_id", "digest", "refers_to").distinct()
+    return full.unionByName(markers, allowMissingColumns=True)
 
 
 def write_archives(
@@ -102,7 +89,7 @@ def write_archives(
     the archive. Files of attempts that failed keep temporary names and no reader sees them.
     """
     ensure_checkpoints(pages.sparkSession)
-    bounds = range_bounds(pages, shard_bytes)
+    bounds = range_bounds(pages, "page_id", F.octet_length("html"), shard_bytes)
 
     @F.pandas_udf("int")
     def shard_of(ids: pd.Series) -> pd.Series:
@@ -110,7 +97,7 @@ def write_archives(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = storage(folder)
-        out, done, number, last_shard = None, [], 0, None
+        out, done, number, last_shard, marked = None, [], 0, None, {}
 
         def close() -> None:
             out.close()
@@ -119,6 +106,11 @@ def write_archives(
         for batch in batches:
             pages_here = batch.set_column(batch.schema.get_field_index("html"), "html", batch.column("html").cast(pa.binary()))
             for page in pages_here.to_pylist():
+                if page["refers_to"] is not None:  # a marker; the page itself follows
+                    marked = {key: first for key, first in marked.items() if key[0] == page["page_id"]}
+                    marked[page["page_id"], page["digest"]] = page["refers_to"]
+                    continue
+                page["refers_to"] = marked.get((page["page_id"], page["digest"]))
                 if out and (size >= file_bytes or page["shard"] != last_shard):
                     close()
                     out = None
@@ -146,10 +138,11 @@ def write_archives(
 
     system, root = storage(folder)
     system.create_dir(root, recursive=True)
-    placed = mark_revisits(pages).withColumn("shard", shard_of("page_id"))
-    shards = placed.repartitionById(len(bounds) + 1, "shard").sortWithinPartitions("page_id", "url", "digest")
+    placed = place_pages(pages).withColumn("shard", shard_of("page_id"))
+    shards = placed.repartitionById(len(bounds) + 1, "shard").sortWithinPartitions("page_id", F.col("refers_to").isNull(), "url", "digest")
     written = shards.mapInArrow(write, FILES).checkpoint()
-    written.mapInArrow(rename, FILES).drop("name").coalesce(1).write.parquet(f"{folder}/manifest")
+    renamed = written.mapInArrow(rename, FILES).drop("name").checkpoint()  # in as many tasks as wrote
+    renamed.coalesce(1).write.parquet(f"{folder}/manifest")
 
 
 def parse_records(stream: gzip.GzipFile) -> Iterator[tuple[dict[str, str], bytes]]:

@@ -53,10 +53,11 @@ def test_similarity_join_of_nothing(texts):
     assert ngram_join.link_documents(texts("a").limit(0)).count() == 0
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays(spark, tmp_path):
     one, two, three = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
     rows = [(5, one), (5, one), (3, one), (None, two), (None, two), (None, three), (8, three), (5, "another text under a used id")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(f"{tmp_path}/documents")
+    docs = spark.read.parquet(f"{tmp_path}/documents")
     kept = [tuple(r) for r in stages.keep_one_of_each_group(spark, docs, "").collect()]
     assert sorted(kept, key=str) == sorted([(3, one), (None, two), (8, three), (5, "another text under a used id")], key=str)
 
@@ -73,9 +74,14 @@ def test_keyed_permutation(n):
     assert sorted(shuffle_shards.permute(np.arange(n), n, 9).tolist()) == list(range(n))
 
 
-def test_shuffle_places_every_row_once(spark):
+@pytest.mark.parametrize("from_files", [False, True])
+def test_shuffle_places_every_row_once(spark, tmp_path, from_files):
     rows = spark.range(1003).selectExpr("if(id % 3 = 0, null, id) as id", "'x' as shard").repartition(7)
-    dealt = shuffle_shards.shuffle_into_shards(rows, 10).collect()
+    if from_files:
+        rows.write.parquet(f"{tmp_path}/rows")
+        rows = spark.read.parquet(f"{tmp_path}/rows")
+    dealt = shuffle_shards.shuffle_into_shards(rows, 10, from_files=from_files).collect()
+    assert sorted(r["id"] or 0 for r in dealt) == sorted(i if i % 3 else 0 for i in range(1003))
     sizes = [sum(r["shard"] == s for r in dealt) for s in range(10)]
     assert sorted(sizes) == [100] * 7 + [101] * 3
     assert {(r["shard"], r["slot"]) for r in dealt} == {(s, i) for s in range(10) for i in range(sizes[s])}
@@ -88,7 +94,7 @@ def test_shard_checksums_tell_a_lost_text(spark, tmp_path, monkeypatch):
     found = {r["doc_id"]: r["text_crc32"] for r in queries.shuffled_shards(spark, str(tmp_path)).collect()}
     assert found == {i: zlib.crc32(f"text {i}".encode()) for i in range(50)}
     shuffle, lost = shuffle_shards.shuffle_into_shards, F.when(F.col("doc_id") != 7, F.col("text"))
-    monkeypatch.setattr(shuffle_shards, "shuffle_into_shards", lambda rows, n: shuffle(rows, n).withColumn("text", lost))
+    monkeypatch.setattr(shuffle_shards, "shuffle_into_shards", lambda *rows, **how: shuffle(*rows, **how).withColumn("text", lost))
     after = {r["doc_id"]: r["text_crc32"] for r in queries.shuffled_shards(spark, str(tmp_path)).collect()}
     assert after == found | {7: 0}
 
