@@ -1,12 +1,16 @@
 """Exact similarity join of documents on word n-grams (Jaccard), and the groups it links.
 
-No link is missed, and no list of pairs is ever built:
+Similarities are exact, and no list of pairs is ever built. A link between large sets can only
+be missed by the chance that step 2 bounds:
 
 1. A document becomes its set of hashed n-grams; documents with equal sets are one class.
-2. All sets are put in one order, from rare n-grams to common ones. Two sets that reach a
-   threshold of 85 % share one of their first 15 % and one more, whatever the order, so only
-   these n-grams are keys. A phrase that many documents repeat stands last and is no key,
-   unless a document holds little else.
+2. Linked documents share a key. For small sets, all n-grams are put in one order, from rare
+   to common: two sets that reach a threshold of 85 % share one of their first 15 % and one
+   more, whatever the order, so a phrase that many texts repeat is no key. For larger sets
+   the hash range is cut into segments whose content is the key. By a bound on random hashes,
+   one well-filled segment without a difference is missing in less than one pair of 10^10.
+   Sizes fall into bands, each with its own cut; sets near the upper edge of a band also
+   join the next.
 3. Classes that share a key, directly or in a chain, form a candidate group. Its
    members meet in size-banded tiles; a group beyond a tile's capacity is cut into
    buckets, and every two of them whose sizes are compatible share a tile.
@@ -17,7 +21,9 @@ No link is missed, and no list of pairs is ever built:
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +38,8 @@ from fleetscore.llm.components import connected_components
 BAND = 1.5
 TILE_SHINGLES = 2_000_000
 CACHED_WORDS = 300_000
+LOST_LINKS = 1e-10
+SHORT = 150  # n-grams of a set whose rarest ones are its keys
 SLOTS, SLOT_PARTS = 1 << 18, 16
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -62,17 +70,66 @@ def digest(found: np.ndarray) -> bytes | None:
     return hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None
 
 
-def rare_keys(found: np.ndarray, percent: int, commonness: np.ndarray) -> np.ndarray:
-    """The rarest n-grams of a set, as many as any two linked but different sets need to share one."""
-    size = len(found)
+def band_of(size: int) -> int:
+    return int(math.log(size) / math.log(BAND) + 1e-9)
+
+
+def at_least(least: int, n: int, p: float) -> float:
+    """P(X >= least) for X ~ Binomial(n, p)."""
+    term, below = (1 - p) ** n, 0.0
+    for k in range(least):
+        below += term
+        term *= (n - k) / (k + 1) * p / (1 - p)
+    return max(0.0, 1 - below)
+
+
+@lru_cache(maxsize=None)
+def segmentation(band: int, percent: int) -> tuple[int, int]:
+    """Into how many segments a band's sets are cut, and how many n-grams a segment needs to count.
+
+    A pair that just reaches the threshold has a union between the two sizes below. A
+    segment serves it if no difference and enough common n-grams fall into it. Of all
+    cuts that fail a pair with a chance below LOST_LINKS, the one with the fewest keys wins.
+    """
+    most = BAND ** (band + 1)
+    unions = [math.ceil(most / BAND), math.ceil(200 * most / (100 + percent))]
+    differences = unions[1] * (100 - percent) // 100
+    best, fewest = (differences + 5 + differences // 10, 1), math.inf
+    for count in range(8, differences + 6, 1 + differences // 50):
+        for least in range(1, 2 + int(most / count)):
+            served = [
+                (1 - 1 / count) ** (u * (100 - percent) / 100) * at_least(least, u * percent // 100, 1 / count) for u in unions
+            ]
+            if count * math.log1p(-min(served)) > math.log(LOST_LINKS):
+                break
+            keys = count * at_least(least, int(most), 1 / count)
+            if keys < fewest:
+                best, fewest = (count, least), keys
+    return best
+
+
+def segment_keys(found: np.ndarray, percent: int, commonness: np.ndarray) -> np.ndarray:
+    """Keys of which any two linked but different sets share one at least."""
+    size, keys = len(found), []
     if size * (100 - percent) < percent:  # too small to be linked to any other set
         return np.zeros(0, np.int64)
-    order = np.argsort(commonness[found & np.uint64(len(commonness) - 1)], kind="stable")  # equals stay in the order of their hashes
-    return found[order[: size - -(-size * percent // 100) + 1]].view(np.int64)
+    band = band_of(size)
+    mixed = (found ^ (found >> np.uint64(32))) * MIX
+    for b in [band, band + 1] if size * 100 >= percent * BAND ** (band + 1) else [band]:
+        if BAND ** (b + 1) <= SHORT:
+            order = np.argsort(commonness[found & np.uint64(len(commonness) - 1)], kind="stable")  # equals stay in the order of their hashes
+            parts = mixed[order[: size - -(-size * percent // 100) + 1]]
+        else:
+            count, least = segmentation(b, percent)
+            segment = ((found >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
+            starts = np.concatenate([[0], np.flatnonzero(np.diff(segment)) + 1])
+            parts = np.add.reduceat(mixed, starts)[np.diff(starts, append=size) >= least]
+        keys.append(((parts ^ (parts >> np.uint64(30))) + np.uint64(b)) * MIX)
+    return np.concatenate(keys).view(np.int64)
 
 
 def count_ngrams(docs: DataFrame, text: str, n: int) -> np.ndarray:
-    """How common the n-grams of each hash slot are over all documents: the number of binary digits of their count.
+    """How common the n-grams of each hash slot are in all short texts: the number of binary digits of their count.
 
     Counts only decide the order of n-grams, so slots may be shared. A task adds one array of
     fixed size, and so does the driver's result.
@@ -83,8 +140,9 @@ def count_ngrams(docs: DataFrame, text: str, n: int) -> np.ndarray:
         for batch in batches:
             held, size = [], 0
             for body in batch.column(0).to_pylist():
-                held.append(shingles(body, n, hashes))
-                size += len(held[-1])
+                if len((body or b"").split(None, 2 * SHORT)) <= 2 * SHORT:  # repeats make a set smaller than its text
+                    held.append(shingles(body, n, hashes))
+                    size += len(held[-1])
                 if size > SLOTS:
                     total += np.bincount((np.concatenate(held) & np.uint64(SLOTS - 1)).view(np.int64), minlength=SLOTS)
                     held, size = [], 0
@@ -113,7 +171,7 @@ def describe(n: int, percent: int, commonness: np.ndarray) -> Callable[[], Calla
             fresh = own is not None and own not in seen  # copies in a task add nothing
             seen.add(own)
             node = int.from_bytes(own[:8], "little", signed=True) if own else None
-            return len(found), own, node, rare_keys(found, percent, commonness) if fresh else []
+            return len(found), own, node, segment_keys(found, percent, commonness) if fresh else []
 
         return measure
 
@@ -188,8 +246,8 @@ def link_documents(
     described = measure_rows(docs, [text], kinds, describe(n, percent, count_ngrams(docs, text, n)), [key]).checkpoint()
     sets = described.drop("keys")
 
-    shared = described.select("node", F.explode("keys").alias("ngram"))
-    first = F.expr("min(node) over (partition by ngram order by node)")
+    shared = described.select("node", F.explode("keys").alias("segment"))
+    first = F.expr("min(node) over (partition by segment order by node)")
     groups = connected_components(shared.select("node", first.alias("first")).where("node != first"))
 
     classes = sets.join(groups.withColumnRenamed("component", "group"), "node").groupBy("group", "digest", "n_shingles")

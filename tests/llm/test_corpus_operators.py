@@ -161,14 +161,14 @@ def test_mixed_sources_keep_what_no_target_changes(spark):
 
 
 @pytest.mark.parametrize("percent", [80, 85])
-@pytest.mark.parametrize("union", [7, 30, 60, 90, 150, 400, 1500])
-def test_sets_at_the_threshold_share_a_rare_key(percent, union):
+@pytest.mark.parametrize("union", [7, 30, 60, 90, 150, 220, 400, 1500])
+def test_sets_at_the_threshold_share_a_key(percent, union):
     rng = np.random.default_rng(union)
     for _ in range(200):
         found, commonness = np.unique(rng.integers(0, 2**64, union, np.uint64)), rng.integers(0, 4, 1024).astype(np.uint8)
         odd = rng.permutation(union)[: union * (100 - percent) // 100]
         cut = rng.integers(0, len(odd) + 1)
-        keys = [ngram_join.rare_keys(np.delete(found, part), percent, commonness) for part in (odd[:cut], odd[cut:])]
+        keys = [ngram_join.segment_keys(np.delete(found, part), percent, commonness) for part in (odd[:cut], odd[cut:])]
         assert len(np.intersect1d(*keys))
 
 
@@ -177,5 +177,5 @@ def test_texts_with_a_common_footer_share_no_key(texts):
     bodies = [" ".join(f"w{rng.randrange(10**7)}" for _ in range(20 + i % 80)) + footer for i in range(600)]
     commonness = ngram_join.count_ngrams(texts(*bodies), "text", 4)
     hashes = ngram_join.WordHashes()
-    keys = [ngram_join.rare_keys(ngram_join.shingles(body.encode(), 4, hashes), 85, commonness) for body in bodies]
+    keys = [ngram_join.segment_keys(ngram_join.shingles(body.encode(), 4, hashes), 85, commonness) for body in bodies]
     assert len(np.unique(np.concatenate(keys))) == sum(map(len, keys))
