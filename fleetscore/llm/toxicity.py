@@ -1,19 +1,21 @@
 """Score toxicity by the nearest labelled examples under exact TF-IDF cosine similarity.
 
-A bounded sample of labelled documents forms the index. Its vocabulary is the terms whose
-frequency differs clearly between toxic and other examples, so the many neutral words of a
-long text do not drown the few that matter. Examples lie in blocks, and each term knows
-its largest weight per block; these bound the similarity that a block can offer, so a
-search reads the most promising blocks first and stops when none left can improve on the
-neighbours it has. The neighbours vote with their similarity as weight, and an isotonic
-fit on leave-one-out votes turns the vote into a probability.
+A bounded sample of labelled documents forms the index. A term's TF-IDF weight grows with how
+surely its frequency differs between toxic and other examples, so the many neutral words of a
+long text do not drown the few that matter; it is zero where chance explains the difference. No
+number of terms is set, and three toxic examples can be enough for a word to count. Examples
+lie in blocks, and each term knows its largest weight per block; these bound the similarity
+that a block can offer, so a search reads the most promising blocks first, then only those that
+can still improve on the neighbours it has. The neighbours vote with their similarity as
+weight, against the share of toxic examples, which prevails where a text has only faintly
+telling terms. An isotonic fit on leave-one-out votes turns the vote into a probability.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -25,9 +27,12 @@ from fleetscore.llm.decontaminate import TO_SPACE
 
 NEIGHBOURS = 50
 BLOCK = 256
-LEAST_DOCUMENTS = 5
-LEAST_CHI_SQUARE = 25.0
+FIRST_BLOCKS = 4
+# Chi-square values: below the first (0.1 % by chance) a term weighs nothing, from the second on its full TF-IDF.
+CHANCE, CERTAIN = 10.8, 25.0
+PRIOR = 10.0  # weight of the overall share in a vote; two neighbours by a surely telling term weigh about as much
 CACHED_QUERIES = 50_000
+ROUNDING = 1e-9
 EVIDENCE = T.ArrayType(
     T.StructType(
         [
@@ -45,44 +50,50 @@ def terms_of(text: bytes | None) -> list[bytes]:
     return (text or b"").decode().lower().encode().translate(TO_SPACE).split()
 
 
+def positions(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All whole numbers of the ranges ``starts`` to ``stops``, one range after the other, and the ranges' lengths."""
+    sizes = stops - starts
+    return np.repeat(stops - np.cumsum(sizes), sizes) + np.arange(sizes.sum()), sizes
+
+
 class BlockMaxIndex:
-    """Examples in blocks; per term the blocks it occurs in, its largest weight there, and its postings."""
+    """Examples in blocks; a term's postings lie together, cut into one run per block, each with its largest weight."""
 
     def __init__(self, vectors: list[Vector]) -> None:
-        self.n_blocks = -(-len(vectors) // BLOCK)
-        postings: dict[int, dict[int, list[tuple[int, float]]]] = {}
-        for example, vector in enumerate(vectors):
-            for term, weight in vector.items():
-                postings.setdefault(term, {}).setdefault(example // BLOCK, []).append((example % BLOCK, weight))
-        self.postings = {
-            term: {b: (np.array([e for e, _ in own]), np.array([w for _, w in own])) for b, own in blocks.items()}
-            for term, blocks in postings.items()
-        }
-        self.largest = {
-            term: (np.array(list(blocks)), np.array([w.max() for _, w in blocks.values()])) for term, blocks in self.postings.items()
-        }
+        self.size, self.n_blocks = len(vectors), -(-len(vectors) // BLOCK)
+        terms = np.array([term for vector in vectors for term in vector], int)
+        order = np.argsort(terms, kind="stable")
+        terms = terms[order]
+        self.examples = np.repeat(np.arange(self.size), [len(vector) for vector in vectors])[order]
+        self.weights = np.array([weight for vector in vectors for weight in vector.values()], float)[order]
+        place = terms * self.n_blocks + self.examples // BLOCK
+        starts = np.flatnonzero(np.diff(place, prepend=-1))
+        self.run_ends = np.append(starts, len(terms))
+        self.run_blocks = self.examples[starts] // BLOCK
+        self.run_largest = np.maximum.reduceat(self.weights, starts) if len(starts) else self.weights
+        self.n_terms = int(terms[-1]) + 1 if len(terms) else 0
+        self.term_runs = np.searchsorted(terms[starts], np.arange(self.n_terms + 1))
 
     def search(self, query: Vector, k: int) -> list[tuple[float, int]]:
-        """The k most similar examples with any similarity, as (cosine, example), best first."""
-        bounds = np.zeros(self.n_blocks)
-        for term, weight in query.items():
-            if term in self.largest:
-                blocks, most = self.largest[term]
-                bounds[blocks] += weight * most
-        found: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            least = found[-1][0] if len(found) == k else 0.0
-            if bounds[block] <= least:
-                break
-            scores = np.zeros(BLOCK)
-            for term, weight in query.items():
-                own = self.postings.get(term, {}).get(block)
-                if own:
-                    scores[own[0]] += weight * own[1]
-            near = np.flatnonzero((scores > 0) & (scores >= least))
-            found += zip(scores[near].tolist(), (block * BLOCK + near).tolist(), strict=True)
-            found = sorted(found, key=lambda x: (-x[0], x[1]))[:k]
-        return found
+        """The k most similar examples with any similarity, as (cosine, example), best first; of equal ones the first."""
+        known = [term for term in query if term < self.n_terms]
+        if not known:
+            return []
+        runs, sizes = positions(self.term_runs[known], self.term_runs[np.array(known) + 1])
+        weights, blocks = np.repeat([query[term] for term in known], sizes), self.run_blocks[runs]
+        bounds = np.bincount(blocks, weights * self.run_largest[runs], self.n_blocks)
+        first = np.zeros(self.n_blocks, bool)
+        first[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
+        scores, least = np.zeros(self.size), 0.0
+        for chosen in (lambda: first, lambda: ~first & (bounds >= least * (1 - ROUNDING))):
+            own = chosen()[blocks]
+            at, sizes = positions(self.run_ends[runs[own]], self.run_ends[runs[own] + 1])
+            scores += np.bincount(self.examples[at], self.weights[at] * np.repeat(weights[own], sizes), self.size)
+            if self.size > k:
+                least = np.partition(scores, self.size - k)[self.size - k]
+        near = np.flatnonzero((scores > 0) & (scores >= least))
+        near = near[np.argsort(-scores[near], kind="stable")][:k]
+        return list(zip(scores[near].tolist(), near.tolist(), strict=True))
 
 
 def isotonic(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,11 +110,11 @@ def isotonic(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndar
 class ToxicityModel:
     """Vocabulary, index and calibration; small enough to send to every executor."""
 
-    def __init__(self, terms: list[tuple[str, int]], examples: list[tuple[str, int, list[str], list[int]]]) -> None:
-        """``terms``: (term, document frequency); ``examples``: (id, label, terms, counts)."""
+    def __init__(self, terms: list[tuple[str, float]], examples: list[tuple[str, int, list[str], list[int]]]) -> None:
+        """``terms``: (term, weight); ``examples``: (id, label, terms, counts)."""
         self.ids = {term.encode(): i for i, (term, _) in enumerate(terms)}
-        self.idf = [math.log((len(examples) + 1) / (n + 1)) + 1 for _, n in terms]
-        vectors = [self.vector({t.encode(): n for t, n in zip(words, counts, strict=True)}) for _, _, words, counts in examples]
+        self.weights = [weight for _, weight in terms]
+        vectors = [self.vector(words, counts)[0] for _, _, words, counts in examples]
         silent = [label for (_, label, _, _), v in zip(examples, vectors, strict=True) if not v]
         self.without_terms = (sum(silent) + 0.1) / (len(silent) + 1.0)
         # Examples led by the same term share blocks, which keeps most blocks' bounds low.
@@ -113,28 +124,37 @@ class ToxicityModel:
         )
         self.names, self.labels = [x[1] for x in told], np.array([x[2] for x in told], int)
         self.index = BlockMaxIndex([x[3] for x in told])
-        votes = np.array([self.vote([n for n in self.index.search(x[3], NEIGHBOURS + 1) if n[1] != i]) for i, x in enumerate(told)])
-        self.line = isotonic(votes, self.labels) if len(told) else (np.zeros(1), np.full(1, self.without_terms))
+        self.share = (sum(x[1] for x in examples) + 0.1) / (len(examples) + 1.0)
+        self.line = np.zeros(1), np.full(1, self.without_terms)
 
-    def vector(self, counts: dict[bytes, int]) -> Vector:
-        weights = {self.ids[t]: (1 + math.log(n)) * self.idf[self.ids[t]] for t, n in counts.items() if t in self.ids}
+    def vector(self, terms: Iterable[str | bytes], counts: Iterable[int]) -> tuple[Vector, float]:
+        """The terms' weights as a vector of length one, and their length before."""
+        ids = [self.ids.get(t.encode() if isinstance(t, str) else t) for t in terms]
+        weights = {i: (1 + math.log(n)) * self.weights[i] for i, n in zip(ids, counts, strict=True) if i is not None}
         norm = math.sqrt(sum(w * w for w in weights.values()))
-        return {t: w / norm for t, w in weights.items()}
+        return {t: w / norm for t, w in weights.items()}, norm
+
+    def vote_without(self, name: str, terms: list[str], counts: list[int]) -> float | None:
+        """The vote on an example by all others; None for one without terms."""
+        vector, strength = self.vector(terms, counts)
+        others = [n for n in self.index.search(vector, NEIGHBOURS + 1) if self.names[n[1]] != name]
+        return self.vote(others, strength) if vector else None
 
-    def vote(self, neighbours: list[tuple[float, int]]) -> float:
-        weight = sum(s for s, _ in neighbours)
-        return sum(s * self.labels[e] for s, e in neighbours) / weight if weight else self.without_terms
+    def vote(self, neighbours: list[tuple[float, int]], strength: float) -> float:
+        toxic = sum(s for s, e in neighbours if self.labels[e])
+        return (strength * toxic + PRIOR * self.share) / (strength * sum(s for s, _ in neighbours) + PRIOR)
 
     def score(self, counts: dict[bytes, int]) -> tuple[float, list[tuple[str, float, int]]]:
-        neighbours = self.index.search(self.vector(counts), NEIGHBOURS) if counts else []
+        vector, strength = self.vector(counts, counts.values())
+        neighbours = self.index.search(vector, NEIGHBOURS)
         if not neighbours:
             return self.without_terms, []
         evidence = [(self.names[e], s, int(self.labels[e])) for s, e in neighbours[:3]]
-        return float(np.interp(self.vote(neighbours), *self.line)), evidence
+        return float(np.interp(self.vote(neighbours, strength), *self.line)), evidence
 
 
 def fit(
-    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", max_examples: int = 20_000, max_terms: int = 4096
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", max_examples: int = 20_000
 ) -> ToxicityModel:
     """Learn from ``labels`` (``key``, ``toxic``), of which at most ``max_examples`` random ones serve as examples.
 
@@ -157,18 +177,18 @@ def fit(
     kinds = {"terms": T.ArrayType(T.StringType()), "counts": T.ArrayType(T.LongType())}
     examples = measure_rows(labelled, [text], kinds, start, [key, "label"]).checkpoint()
     n, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-    both, found = F.col("both"), F.col("n")
-    # Chi-square of the two-by-two table (term present or not, toxic or not).
-    gap = both * (n - toxic - found + both) - (found - both) * (toxic - both)
-    chi_square = F.try_divide(F.lit(float(n)) * gap * gap, found.cast("double") * (n - found) * toxic * (n - toxic))
+    both, found, share = F.col("both"), F.col("n"), toxic / max(n, 1)
+    # Chi-square of the two-by-two table (term present or not, toxic or not), corrected for small counts.
+    gap = F.greatest(F.abs(both - found * share) - 0.5, F.lit(0.0))
+    chi_square = F.try_divide(gap * gap * n, found * (n - found) * (share * (1 - share)))
+    certainty = F.least(F.pow(chi_square / CERTAIN, 2), F.lit(1.0))
     terms = (
         examples.select("label", F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(F.count("*").cast("double").alias("n"), F.sum("label").cast("double").alias("both"))
-        .where((found >= LEAST_DOCUMENTS) & (chi_square >= LEAST_CHI_SQUARE))
-        .orderBy(chi_square.desc(), "term")
-        .limit(max_terms)
-        .select("term", F.col("n").cast("long"))
+        .where(chi_square >= CHANCE)
+        .select("term", ((F.log((n + 1) / (found + 1)) + 1) * certainty).alias("weight"))
+        .orderBy("term")
         .collect()
     )
     known = {row["term"] for row in terms}
@@ -178,8 +198,18 @@ def fit(
         return [w for w, _ in told], [n for _, n in told]
 
     telling = measure_rows(examples, ["terms", "counts"], kinds, lambda: restrict)
-    rows = telling.select(F.col(key).cast("string"), "label", "terms", "counts").collect()
-    return ToxicityModel([tuple(row) for row in terms], sorted(map(tuple, rows)))
+    telling = telling.select(F.col(key).cast("string").alias("name"), "label", "terms", "counts").checkpoint()
+    model = ToxicityModel([tuple(row) for row in terms], sorted(map(tuple, telling.collect())))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def judge() -> Callable[..., tuple]:
+        model = shared.value
+        return lambda name, words, counts: (model.vote_without(name.decode(), words, counts),)
+
+    votes = measure_rows(telling, ["name", "terms", "counts"], {"vote": T.DoubleType()}, judge, ["label"]).dropna().collect()
+    if votes:
+        model.line = isotonic(np.array([row["vote"] for row in votes]), np.array([row["label"] for row in votes]))
+    return model
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text", carry: list[str] | None = None) -> DataFrame:
