@@ -27,7 +27,8 @@ from fleetscore.llm.decontaminate import TO_SPACE
 
 NEIGHBOURS = 50
 BLOCK = 256
-FIRST_BLOCKS = 4
+NEAR_BLOCKS = 1
+COMMON = 10  # a term in more than one of so many examples is read as a plain row of weights
 # Chi-square values: below the first (0.1 % by chance) a term weighs nothing, from the second on its full TF-IDF.
 CHANCE, CERTAIN = 10.8, 25.0
 PRIOR = 10.0  # weight of the overall share in a vote; two neighbours by a surely telling term weigh about as much
@@ -60,6 +61,7 @@ class BlockMaxIndex:
     """Examples in blocks; a term's postings lie together, cut into one run per block, each with its largest weight."""
 
     def __init__(self, vectors: list[Vector]) -> None:
+        self.rows: dict[int, np.ndarray] = {}  # common terms' weights in all examples, made when first read
         self.size, self.n_blocks = len(vectors), -(-len(vectors) // BLOCK)
         terms = np.array([term for vector in vectors for term in vector], int)
         order = np.argsort(terms, kind="stable")
@@ -68,11 +70,11 @@ class BlockMaxIndex:
         self.weights = np.array([weight for vector in vectors for weight in vector.values()], float)[order]
         place = terms * self.n_blocks + self.examples // BLOCK
         starts = np.flatnonzero(np.diff(place, prepend=-1))
-        self.run_ends = np.append(starts, len(terms))
         self.run_blocks = self.examples[starts] // BLOCK
         self.run_largest = np.maximum.reduceat(self.weights, starts) if len(starts) else self.weights
         self.n_terms = int(terms[-1]) + 1 if len(terms) else 0
         self.term_runs = np.searchsorted(terms[starts], np.arange(self.n_terms + 1))
+        self.term_ends = np.searchsorted(terms, np.arange(self.n_terms + 1)).tolist()
 
     def search(self, query: Vector, k: int) -> list[tuple[float, int]]:
         """The k most similar examples with any similarity, as (cosine, example), best first; of equal ones the first."""
@@ -82,19 +84,33 @@ class BlockMaxIndex:
         runs, sizes = positions(self.term_runs[known], self.term_runs[np.array(known) + 1])
         weights, blocks = np.repeat([query[term] for term in known], sizes), self.run_blocks[runs]
         bounds = np.bincount(blocks, weights * self.run_largest[runs], self.n_blocks)
-        first = np.zeros(self.n_blocks, bool)
-        first[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
-        scores, least = np.zeros(self.size), 0.0
-        for chosen in (lambda: first, lambda: ~first & (bounds >= least * (1 - ROUNDING))):
-            own = chosen()[blocks]
-            at, sizes = positions(self.run_ends[runs[own]], self.run_ends[runs[own] + 1])
-            scores += np.bincount(self.examples[at], self.weights[at] * np.repeat(weights[own], sizes), self.size)
-            if self.size > k:
-                least = np.partition(scores, self.size - k)[self.size - k]
+        # Alike examples lie in neighbouring blocks, so whole ranges of blocks are read.
+        best = int(np.argmax(bounds))
+        start, stop = max(0, best - NEAR_BLOCKS), best + NEAR_BLOCKS + 1
+        scores, least = self.read(query, known, start, stop, k)
+        open_blocks = np.flatnonzero(bounds >= least * (1 - ROUNDING))
+        if open_blocks[0] < start or open_blocks[-1] >= stop:
+            scores, least = self.read(query, known, min(start, open_blocks[0]), max(stop, open_blocks[-1] + 1), k)
         near = np.flatnonzero((scores > 0) & (scores >= least))
         near = near[np.argsort(-scores[near], kind="stable")][:k]
         return list(zip(scores[near].tolist(), near.tolist(), strict=True))
 
+    def read(self, query: Vector, known: list[int], start: int, stop: int, k: int) -> tuple[np.ndarray, float]:
+        """Exact similarities of the examples in blocks ``start`` to ``stop``, zero elsewhere, and the k-th largest."""
+        scores, limits = np.zeros(self.size), (start * BLOCK, stop * BLOCK)
+        for term in known:
+            first, last = self.term_ends[term : term + 2]
+            if (last - first) * COMMON > self.size:
+                if term not in self.rows:
+                    self.rows[term] = np.zeros(self.size)
+                    self.rows[term][self.examples[first:last]] = self.weights[first:last]
+                scores[slice(*limits)] += query[term] * self.rows[term][slice(*limits)]
+                continue
+            a, b = np.searchsorted(self.examples[first:last], limits)
+            scores[self.examples[first + a : first + b]] += query[term] * self.weights[first + a : first + b]
+        own = scores[slice(*limits)]
+        return scores, float(np.partition(own, len(own) - k)[len(own) - k]) if len(own) > k else 0.0
+
 
 def isotonic(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Vote -> probability as the points of a non-decreasing line, by pooling neighbours that fall."""
