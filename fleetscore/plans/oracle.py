@@ -25,7 +25,7 @@ from fleetscore.schema import (
 
 _WS = r"[\s\x{0b}\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 NA_LIST_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in NA_TOKENS)
-_NUM = PLAIN_NUMBER_PATTERN.lstrip("^").rstrip("$")
+_NUM = PLAIN_NUMBER_PATTERN.removeprefix("^").removesuffix(r"\z")
 
 
 def _strip(x: str) -> str:
