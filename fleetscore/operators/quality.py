@@ -8,8 +8,8 @@ scan and one shuffle give every count, and a group of identical rows, however
 large, collapses map-side before the shuffle. Distinct ids come from the same
 shuffled groups.
 
-Only one small result reaches the Spark driver: a row of fifteen booleans saying
-which source columns hold nothing but plain numbers, because such columns
+Only one small result reaches the Spark driver: the names of the source columns
+that hold anything but plain numbers, because columns of plain numbers
 compare as numbers ('1.0' equals '1.00') when rows are matched.
 """
 
@@ -83,13 +83,13 @@ def missing_cells_in_row(columns: Sequence[str] = SOURCE_COLUMNS) -> Column:
 def numeric_source_columns(raw: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> list[str]:
     """Source columns whose every non-missing value is plain decimal text.
 
-    A single one-row aggregate; the only result of the audit that the Spark driver
-    reads.
+    The names of the others are the only result of the audit that the Spark driver
+    reads. All columns go through one check, cell by cell: a check written out per
+    column makes a method that is too long for the JVM to compile.
     """
-    row = raw.agg(
-        *[F.count_if(~is_na_token(c) & ~is_plain_number(c)).alias(c) for c in columns]
-    ).first()
-    return [c for c in columns if row[c] == 0]
+    cells = raw.select(F.inline(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).alias("cell")) for c in columns])))
+    texts = {row["name"] for row in cells.where(~is_na_token("cell") & ~is_plain_number("cell")).select("name").distinct().collect()}
+    return [c for c in columns if c not in texts]
 
 
 def dedup_keys(numeric: Sequence[str], columns: Sequence[str] = SOURCE_COLUMNS) -> list[Column]:

@@ -8,9 +8,9 @@ import re
 
 import pytest
 
-from fleetscore.operators import selection
+from fleetscore.operators import quality, selection
 from fleetscore.plans import batch
-from fleetscore.plans.common import clean_records
+from fleetscore.plans.common import clean_records, raw_deliveries
 
 
 def plan_of(df) -> str:
@@ -61,3 +61,15 @@ def test_no_exchange_carries_text_columns(spark, sf0001, job):
     plan = spark._jvm.PythonSQLUtils.explainString(query, "formatted")
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
     assert shuffled and not any("delivery_partner" in columns for columns in shuffled)
+
+
+def test_steps_over_all_rows_are_short_enough_to_compile(spark, odd):
+    """The JVM interprets methods of more than 8,000 bytes, many times slower than compiled ones."""
+    audit, debug = quality.audit_counts(raw_deliveries(spark, odd), ["delivery_id"]), getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for rows in (clean_records(spark, odd), audit):
+            code = getattr(debug, "MODULE$").codegenString(rows._jdf.queryExecution().executedPlan())
+            assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
