@@ -45,6 +45,22 @@ def read_landing_stream(spark: SparkSession, landing_dir: str, fmt: str = "parqu
     return reader.load(landing_dir)
 
 
+# Counts per day and label are small. Every partition of their state costs a task and files in
+# each batch, and each task reports on all partitions, so these reports grow with the square.
+STATE_PARTITIONS = 16
+
+
+def _start_counts(spark: SparkSession, writer, available_now: bool, interval: str) -> StreamingQuery:
+    """Start a stream with small state; it copies the session's settings and keeps its number of partitions."""
+    key = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(key)
+    spark.conf.set(key, min(int(usual), STATE_PARTITIONS))
+    try:
+        return _trigger(writer, available_now, interval).start()
+    finally:
+        spark.conf.set(key, usual)
+
+
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
@@ -89,7 +105,7 @@ def start_network_kpis(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_publish_to(result_dir))
     )
-    return _trigger(writer, available_now, interval).start()
+    return _start_counts(spark, writer, available_now, interval)
 
 
 def start_daily_status_counts(
@@ -110,7 +126,7 @@ def start_daily_status_counts(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_publish_to(result_dir))
     )
-    return _trigger(writer, available_now, interval).start()
+    return _start_counts(spark, writer, available_now, interval)
 
 
 def start_delay_alerts(
@@ -133,7 +149,7 @@ def start_delay_alerts(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_publish_to(result_dir, lambda now: trends.delay_alerts(now, min_rows, min_deviations)))
     )
-    return _trigger(writer, available_now, interval).start()
+    return _start_counts(spark, writer, available_now, interval)
 
 
 def run_until_idle(query: StreamingQuery, timeout_seconds: int | None = None) -> None:
