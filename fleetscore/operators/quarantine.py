@@ -23,11 +23,20 @@ def failed_checks() -> Column:
 
 
 def write_split(clean: DataFrame, folder: str) -> dict[str, int]:
-    """Write both tables under ``folder`` in one pass; returns how many rows each got, counted while they were written."""
+    """Write both tables under ``folder`` in one pass; returns how many rows each got, counted while they were written.
+
+    Every task keeps a file open for each table, so it need not sort its rows by table first.
+    """
     rows, counts = clean.withColumn("failed_checks", failed_checks()), Observation()
     bad = F.size("failed_checks") > 0
     counted = rows.observe(counts, F.count_if(~bad).alias("accepted"), F.count_if(bad).alias("quarantined"))
-    counted.withColumn("quarantined", bad).write.partitionBy("quarantined").parquet(folder)
+    conf, key = clean.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    usual = conf.get(key)
+    conf.set(key, 2)
+    try:
+        counted.withColumn("quarantined", bad).write.partitionBy("quarantined").parquet(folder)
+    finally:
+        conf.set(key, usual)
     return counts.get
 
 

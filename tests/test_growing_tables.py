@@ -3,6 +3,7 @@
 import threading
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, rows_of_spark
@@ -103,3 +104,12 @@ def test_readers_always_find_a_complete_table(spark, tmp_path):
     assert seen == sorted(seen) and set(seen) <= {10, 20, 30, 40, 50, 60}
     snapshots.publish(spark.range(3), table, 5)  # a batch that runs again leaves its result alone
     assert snapshots.read_latest(spark, table).count() == 60
+
+
+def test_split_needs_no_sort(spark, sf0001, tmp_path, monkeypatch):
+    key, during, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *to, **how: (during.append(spark.conf.get(key)), write(*to, **how)))
+    usual = spark.conf.get(key)
+    quarantine.write_split(clean_records(spark, sf0001), f"{tmp_path}/split")
+    assert during == ["2"]  # one open file for each table, so no task sorts
+    assert spark.conf.get(key) == usual
