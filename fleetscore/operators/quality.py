@@ -50,6 +50,7 @@ AUDIT_CHECKS = (
 INFO_CHECKS = ("raw_rows", "raw_columns", "id_surplus", "final_rows")
 
 HOURS_MIN, HOURS_MAX = 0, 72
+FIRST_ROWS = 1000
 RATING_MIN, RATING_MAX = 1, 5
 
 # Per-row checks on typed values, each true when the row fails it.
@@ -85,11 +86,17 @@ def numeric_source_columns(raw: DataFrame, columns: Sequence[str] = SOURCE_COLUM
 
     The names of the others are the only result of the audit that the Spark driver
     reads. All columns go through one check, cell by cell: a check written out per
-    column makes a method that is too long for the JVM to compile.
+    column makes a method that is too long for the JVM to compile. One text is enough to
+    settle a column, and most show it in their first rows; only the others are read in full.
     """
-    cells = raw.select(F.inline(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).alias("cell")) for c in columns])))
-    texts = {row["name"] for row in cells.where(~is_na_token("cell") & ~is_plain_number("cell")).select("name").distinct().collect()}
-    return [c for c in columns if c not in texts]
+
+    def wholly_numeric(rows: DataFrame, names: Sequence[str]) -> list[str]:
+        cells = rows.select(F.inline(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).alias("cell")) for c in names])))
+        texts = {row["name"] for row in cells.where(~is_na_token("cell") & ~is_plain_number("cell")).select("name").distinct().collect()}
+        return [c for c in names if c not in texts]
+
+    candidates = wholly_numeric(raw.limit(FIRST_ROWS), columns)
+    return wholly_numeric(raw, candidates) if candidates else []
 
 
 def dedup_keys(numeric: Sequence[str], columns: Sequence[str] = SOURCE_COLUMNS) -> list[Column]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 
-from fleetscore.operators import metrics, selection
+from fleetscore.operators import metrics, quality, selection
 from fleetscore.plans import batch
 from fleetscore.plans.common import clean_records, raw_deliveries
 
@@ -151,3 +151,24 @@ def test_cost_matrix_matches_long_form(spark, odd):
     matrix = batch.partner_mode_cost_matrix(spark, odd).collect()
     cells = {(r["delivery_partner"], mode): cost for r in matrix for mode, cost in r["avg_cost_by_mode"].items()}
     assert cells == pytest.approx(long_form)
+
+
+@pytest.mark.parametrize("late_text", [False, True])
+def test_a_text_in_any_row_settles_a_column(spark, late_text):
+    ids = F.when((F.col("id") == 4999) & F.lit(late_text), "a-17").otherwise(F.col("id").cast("string"))
+    rows = spark.range(0, 5000, 1, 1).select(ids.alias("delivery_id"), F.lit("north").alias("region"))
+    wanted = [] if late_text else ["delivery_id"]
+    assert quality.numeric_source_columns(rows, ["delivery_id", "region"]) == wanted
+
+
+def test_full_read_leaves_out_columns_that_show_text_at_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        seen.add(1)
+        return text
+
+    rows = spark.range(0, 5000, 1, 1).select(F.col("id").cast("string").alias("delivery_id"), counted(F.concat(F.lit("north "), "id")).alias("region"))
+    assert quality.numeric_source_columns(rows, ["delivery_id", "region"]) == ["delivery_id"]
+    assert seen.value < 5000
