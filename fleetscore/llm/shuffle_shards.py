@@ -9,18 +9,17 @@ keyed bijections on the row numbers, so a task that runs again places its rows t
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fleetscore.llm.common import ensure_checkpoints, row_of_file
 
 # More partitions than this share rows of the matrix, which keeps it small enough to broadcast.
 MATRIX_ROWS = 4096
+# Ranges of fewer rows are not worth a task of their own.
+RANGE_ROWS = 1000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -97,24 +96,27 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 42, from_files
     sizes = np.full(shards, total // shards) + (np.arange(shards) < total % shards)
     matrix = communication_matrix(sent, sizes, seed)
     plan = rows.sparkSession.sparkContext.broadcast((begin, sent, sizes, matrix, np.cumsum(matrix, axis=0) - matrix))
-    names = kept.columns
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.pandas_udf("shard int, slot long")
+    def deal(origins: pd.Series, numbers: pd.Series) -> pd.DataFrame:
         begin, sent, sizes, matrix, before = plan.value
-        for batch in batches:
-            origins, numbers = (batch.column(c).to_numpy() for c in (origin, number))
-            shard, slot = np.zeros(len(origins), np.int32), np.zeros(len(origins), np.int64)
-            for p in np.unique(origins).tolist():
-                here, (row, first) = np.flatnonzero(origins == p), begin[p]
-                place = permute(numbers[here] + first, int(sent[row]), seed * 1_000_003 + row)
-                ends = np.cumsum(matrix[row])
-                shard[here] = np.searchsorted(ends, place, "right")
-                slot[here] = place - (ends - matrix[row])[shard[here]] + before[row, shard[here]]
-            for s in np.unique(shard).tolist():
-                here = shard == s
-                slot[here] = permute(slot[here], int(sizes[s]), seed * 1_000_003 + MATRIX_ROWS + s)
-            yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(shard), pa.array(slot)], [*names, "shard", "slot"])
-
-    schema = T.StructType([*kept.schema, T.StructField("shard", T.IntegerType()), T.StructField("slot", T.LongType())])
-    dealt = fixed.mapInArrow(deal, schema)
-    return dealt.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+        shard, slot = np.zeros(len(origins), np.int32), np.zeros(len(origins), np.int64)
+        origins, numbers = origins.to_numpy(), numbers.to_numpy()
+        for p in np.unique(origins).tolist():
+            here, (row, first) = np.flatnonzero(origins == p), begin[p]
+            place = permute(numbers[here] + first, int(sent[row]), seed * 1_000_003 + row)
+            ends = np.cumsum(matrix[row])
+            shard[here] = np.searchsorted(ends, place, "right")
+            slot[here] = place - (ends - matrix[row])[shard[here]] + before[row, shard[here]]
+        for s in np.unique(shard).tolist():
+            here = shard == s
+            slot[here] = permute(slot[here], int(sizes[s]), seed * 1_000_003 + MATRIX_ROWS + s)
+        return pd.DataFrame({"shard": shard, "slot": slot})
+
+    # Only the row numbers go to Python. All places are known, so no sample of the rows has to find the ranges.
+    dealt = fixed.withColumn(origin, deal(origin, number)).withColumns({"shard": F.col(origin)["shard"], "slot": F.col(origin)["slot"]}).drop(origin, number)
+    parts = max(1, min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // RANGE_ROWS)))
+    larger = total % shards
+    place = F.col("shard") * F.lit(total // shards) + F.least("shard", F.lit(larger)) + F.col("slot")
+    ranged = dealt.repartitionById(parts, F.floor(place * F.lit(parts) / F.lit(max(1, total))).cast("int"))
+    return ranged.sortWithinPartitions("shard", "slot")

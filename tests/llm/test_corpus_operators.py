@@ -179,3 +179,11 @@ def test_texts_with_a_common_footer_share_no_key(texts):
     hashes = ngram_join.WordHashes()
     keys = [ngram_join.segment_keys(ngram_join.shingles(body.encode(), 4, hashes), 85, commonness) for body in bodies]
     assert len(np.unique(np.concatenate(keys))) == sum(map(len, keys))
+
+
+def test_shuffle_sends_no_text_to_python_and_samples_no_rows(spark, tmp_path, capsys):
+    spark.range(50).selectExpr("id", "'text' as text").write.parquet(f"{tmp_path}/rows")
+    shuffle_shards.shuffle_into_shards(spark.read.parquet(f"{tmp_path}/rows"), 10, from_files=True).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" not in plan and "rangepartitioning" not in plan
+    assert plan.count("ArrowEvalPython") == 1
