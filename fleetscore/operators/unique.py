@@ -19,6 +19,8 @@ from fleetscore.sources import snapshots
 
 UNIQUE_COLUMNS = (*SOURCE_COLUMNS, "source_file", "recorded_at", "received_at", "last_received_at", "copies")
 NO_DAY = "none"
+# Days of more rows are merged and written in several parts.
+PART_ROWS = 500_000
 
 
 def as_deliveries(landed: DataFrame) -> DataFrame:
@@ -39,10 +41,18 @@ def merge_copies(deliveries: DataFrame) -> DataFrame:
     """One row per identity: first arrival, last arrival and all copies. The order of rows does not matter."""
     same = F.first(F.struct(*SOURCE_COLUMNS, "recorded_at")).alias("same")
     first = F.min(F.struct("received_at", "source_file")).alias("first")
-    merged = deliveries.groupBy("day", "identity").agg(same, first, F.max("last_received_at").alias("last_received_at"), F.sum("copies").alias("copies"))
+    merged = deliveries.groupBy(*[c for c in ("day", "part", "identity") if c in deliveries.columns]).agg(same, first, F.max("last_received_at").alias("last_received_at"), F.sum("copies").alias("copies"))
     return merged.select("same.*", "first.*", "last_received_at", "copies", "identity", "day")
 
 
+def dealt_by_day(deliveries: DataFrame) -> DataFrame:
+    """The rows laid out by day and part of a day, all copies of a row together, so that merging and writing move no row again."""
+    sizes = [(r["day"], -(-r["count"] // PART_ROWS)) for r in deliveries.groupBy("day").count().collect()]
+    parts = deliveries.sparkSession.createDataFrame(sizes, "day string, parts long")
+    part = F.pmod(F.xxhash64("identity"), "parts").alias("part")
+    return deliveries.join(F.broadcast(parts), "day").select(*deliveries.columns, part).repartition("day", "part")
+
+
 def merge_landed(spark: SparkSession, landed: DataFrame, table: str) -> None:
     """Merge landed rows into the table at ``table``, which is made if there is none.
 
@@ -58,7 +68,7 @@ def merge_landed(spark: SparkSession, landed: DataFrame, table: str) -> None:
             new = new.unionByName(spark.read.parquet(*held).withColumn("day", F.coalesce(utc_day("recorded_at").cast("string"), F.lit(NO_DAY))))
         days = days.where(~touched)
     folder = f"{table}/rows/{uuid.uuid4().hex}"
-    merge_copies(new).hint("rebalance", "day").write.partitionBy("day").parquet(folder)
+    merge_copies(dealt_by_day(new)).write.partitionBy("day").parquet(folder)
     written = [f.getPath().getName() for f in snapshots.children(spark, folder) if f.isDirectory()]
     own = spark.createDataFrame([(name.partition("=")[2], f"{folder}/{name}") for name in written], "day string, folder string")
     snapshots.publish((own if days is None else own.unionByName(days)).coalesce(1), f"{table}/days")

@@ -113,3 +113,15 @@ def test_split_needs_no_sort(spark, sf0001, tmp_path, monkeypatch):
     quarantine.write_split(clean_records(spark, sf0001), f"{tmp_path}/split")
     assert during == ["2"]  # one open file for each table, so no task sorts
     assert spark.conf.get(key) == usual
+
+
+def test_merge_moves_rows_once_and_splits_large_days(spark, sf0001, monkeypatch, capsys):
+    landed = read_delivery_records(spark, sf0001)
+    monkeypatch.setattr(unique, "PART_ROWS", 100)
+    dealt = unique.dealt_by_day(unique.as_deliveries(landed))
+    assert dealt.groupBy("day").agg(F.count_distinct("part").alias("parts")).agg(F.max("parts")).first()[0] > 1
+    merged = unique.merge_copies(dealt)
+    merged.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert merged.agg(F.sum("copies")).first()[0] == landed.count()
+    assert merged.select("identity").distinct().count() == merged.count()
