@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscore.operators.quality import HOURS_MAX, HOURS_MIN, RATING_MAX, RATING_MIN
@@ -23,21 +23,20 @@ def failed_checks() -> Column:
 
 
 def write_split(clean: DataFrame, folder: str) -> dict[str, int]:
-    """Write both tables under ``folder`` in one pass; returns how many rows each got, counted while they were written.
+    """Write both tables under ``folder`` in one pass; returns how many rows each got, as the written files tell.
 
     Every task keeps a file open for each table, so it need not sort its rows by table first.
     """
-    rows, counts = clean.withColumn("failed_checks", failed_checks()), Observation()
-    bad = F.size("failed_checks") > 0
-    counted = rows.observe(counts, F.count_if(~bad).alias("accepted"), F.count_if(bad).alias("quarantined"))
-    conf, key = clean.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
-    usual = conf.get(key)
-    conf.set(key, 2)
+    rows = clean.withColumn("failed_checks", failed_checks()).withColumn("quarantined", F.size("failed_checks") > 0)
+    spark, key = clean.sparkSession, "spark.sql.maxConcurrentOutputFileWriters"
+    usual = spark.conf.get(key)
+    spark.conf.set(key, 2)
     try:
-        counted.withColumn("quarantined", bad).write.partitionBy("quarantined").parquet(folder)
+        rows.write.partitionBy("quarantined").parquet(folder)
     finally:
-        conf.set(key, usual)
-    return counts.get
+        spark.conf.set(key, usual)
+    written = spark.read.schema("delivery_id double, quarantined boolean").parquet(folder)
+    return written.agg(F.count_if(~F.col("quarantined")).alias("accepted"), F.count_if("quarantined").alias("quarantined")).first().asDict()
 
 
 def read_split(spark: SparkSession, folder: str, like: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -117,7 +117,7 @@ def test_split_needs_no_sort(spark, sf0001, tmp_path, monkeypatch):
 
 def test_merge_moves_rows_once_and_splits_large_days(spark, sf0001, monkeypatch, capsys):
     landed = read_delivery_records(spark, sf0001)
-    monkeypatch.setattr(unique, "PART_ROWS", 100)
+    monkeypatch.setattr(unique, "PART_ROWS", 10)
     dealt = unique.dealt_by_day(unique.as_deliveries(landed))
     assert dealt.groupBy("day").agg(F.count_distinct("part").alias("parts")).agg(F.max("parts")).first()[0] > 1
     merged = unique.merge_copies(dealt)
@@ -125,3 +125,8 @@ def test_merge_moves_rows_once_and_splits_large_days(spark, sf0001, monkeypatch,
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
     assert merged.agg(F.sum("copies")).first()[0] == landed.count()
     assert merged.select("identity").distinct().count() == merged.count()
+
+
+def test_split_leaves_the_session_fit_for_models(spark, sf0001):
+    batch.delivery_quarantine(spark, sf0001)
+    assert batch.delay_risk_model(spark, sf0001).limit(1).count() == 1
