@@ -10,7 +10,7 @@ import pytest
 
 from fleetscore.operators import quality, selection
 from fleetscore.plans import batch
-from fleetscore.plans.common import clean_records, raw_deliveries
+from fleetscore.plans.common import clean_records, feature_rows, raw_deliveries
 
 
 def plan_of(df) -> str:
@@ -73,3 +73,9 @@ def test_steps_over_all_rows_are_short_enough_to_compile(spark, odd):
             assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8000
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_feature_rows_are_short_enough_to_compile(spark, odd):
+    debug = getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$")
+    code = getattr(debug, "MODULE$").codegenString(feature_rows(spark, odd)._jdf.queryExecution().executedPlan())
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8000
